@@ -47,26 +47,53 @@ def with_global_position(df: DataFrame, order: list, position: str = "posicao_gl
     )
 
 
-def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str], prefix: str = "anterior_") -> DataFrame:
-    """Attach, to every row, columns ``carry`` of the previous row of the same
-    ``keys`` in ``order`` (null for a key's first row).
+def with_neighbors(
+    df: DataFrame,
+    keys: list[str],
+    order: list,
+    carry: list[str],
+    previous: str | None = "anterior_",
+    following: str | None = "seguinte_",
+    position: str = "posicao_global",
+) -> DataFrame:
+    """Attach columns ``carry`` of the previous and/or next row of the same
+    ``keys`` in ``order`` (null at a key's first/last row), plus the row's
+    global position.
 
     ``keys + order`` must identify rows uniquely, which makes positions
-    deterministic.  Equivalent to ``lag(c) over (partition by keys order by
-    order)`` but a key with a huge history is spread over many tasks: rows are
-    numbered in one global order and joined to the row numbered one less.
+    deterministic.  Equivalent to ``lag``/``lead`` over ``partition by keys``,
+    but a key with a huge history is spread over many tasks: rows are
+    numbered in one global order and joined to the rows numbered one less
+    and one more (equi-joins on a unique number, so no join key is hot).
     """
-    numbered = with_global_position(df, keys + order, "_prev_pos")
-    previous = numbered.select(
-        (F.col("_prev_pos") + F.lit(1)).alias("_prev_pos"),
-        *[F.col(k).alias(f"_prev_key_{k}") for k in keys],
-        *[F.col(c).alias(f"{prefix}{c}") for c in carry],
-    )
-    joined = numbered.join(previous, "_prev_pos", "left")
-    same_key = F.lit(True)
-    for k in keys:
-        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_prev_key_{k}"))
-    return joined.select(
-        *df.columns,
-        *[F.when(same_key, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in carry],
-    )
+    numbered = with_global_position(df, [*keys, *order], position)
+    out = numbered
+    for prefix, step in ((previous, 1), (following, -1)):
+        if prefix is None:
+            continue
+        other = numbered.select(
+            (F.col(position) + F.lit(step)).alias(position),
+            *[F.col(k).alias(f"_nb_{k}") for k in keys],
+            *[F.col(c).alias(f"_nb_{c}") for c in carry],
+        )
+        joined = out.join(other, position, "left")
+        same_key = F.lit(True)
+        for k in keys:
+            same_key = same_key & F.col(k).eqNullSafe(F.col(f"_nb_{k}"))
+        out = joined.select(
+            *out.columns,
+            *[F.when(same_key, F.col(f"_nb_{c}")).alias(f"{prefix}{c}") for c in carry],
+        )
+    return out
+
+
+def pair_in_order(starts: DataFrame, ends: DataFrame, position: str) -> DataFrame:
+    """Pair the i-th start with the i-th end in global position order.
+
+    For runs that are contiguous and disjoint in one global order (sessions,
+    status periods), the i-th run start and the i-th run end belong to the
+    same run, so a join on the rank replaces any per-key window.
+    """
+    s = with_global_position(starts, [F.col(position)], "_par").withColumnRenamed(position, "_pos_inicio")
+    e = with_global_position(ends.select(F.col(position).alias("_pos_fim")), [F.col("_pos_fim")], "_par")
+    return s.join(e, "_par").drop("_par")
