@@ -26,8 +26,7 @@ PARQUET_MULTI = "parquet_multi"
 PARQUET_SINGLE = "parquet_single"
 
 
-def partitioned_layout(column: str) -> str:
-    return f"parquet_by_{column}"
+PARQUET_BY_PREFIX = "parquet_by_"
 
 
 @contextmanager
@@ -63,9 +62,14 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return df.select(*schema.fieldNames())
 
 
-def publish(df: DataFrame, out_dir: str, layouts: list[str], schema: T.StructType) -> dict[str, str]:
+def publish(
+    df: DataFrame, out_dir: str, layouts: list[str], schema: T.StructType, partition_columns: dict[str, str] | None = None
+) -> dict[str, str]:
     """Write ``df`` to each layout under ``out_dir``; returns layout -> path.
 
+    A layout named ``parquet_by_<label>`` is split into one folder per value
+    of ``partition_columns[<layout>]`` (default: the column ``<label>``).
+
     The multi-file Parquet copy is written first from ``df``; every other
     layout is derived from that copy (a columnar, pushdown-capable scan).
     """
@@ -84,8 +88,8 @@ def publish(df: DataFrame, out_dir: str, layouts: list[str], schema: T.StructTyp
             dialect.write_csv(base.coalesce(1), path, header=True)
         elif name == PARQUET_SINGLE:
             write_parquet(base.coalesce(1), path)
-        elif name.startswith("parquet_by_"):
-            column = name[len("parquet_by_") :]
+        elif name.startswith(PARQUET_BY_PREFIX):
+            column = (partition_columns or {}).get(name, name[len(PARQUET_BY_PREFIX) :])
             # No repartition by the column: a dominant value would funnel into
             # one task.  Each task writes its own rows into the value folders.
             write_parquet(base, path, partition_by=column)
