@@ -1,0 +1,53 @@
+"""Counting per key until the key's deadline has passed, then emitting once.
+
+The feed's lateness rule is per event (arrival before a deadline derived
+from the event's own day), while Spark's built-in windowed aggregation
+finalises groups on the event-time watermark.  Here the watermark follows
+*arrival* time, and each group keeps only a counter in state until the
+watermark passes the group's deadline; the count is then emitted once and
+the state dropped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def count_until_deadline(
+    df: DataFrame, keys: list[str], key_types: T.StructType, deadline: str, count_name: str
+) -> DataFrame:
+    """Streaming count per ``keys``, emitted once the watermark passes ``deadline``.
+
+    ``df`` must carry a watermark on its arrival-time column and a timestamp
+    column ``deadline`` (equal for all rows of one group).  Output mode is
+    append: each group appears exactly once, after its deadline.
+    """
+    out_schema = T.StructType([*key_types.fields, T.StructField(count_name, T.LongType())])
+    state_schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("ate_ms", T.LongType())])
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            (n, _) = state.get
+            state.remove()
+            yield pd.DataFrame([[*key, n]], columns=out_schema.fieldNames())
+            return
+        n, until = state.get if state.exists else (0, None)
+        for pdf in batches:
+            n += len(pdf)
+            if until is None and len(pdf):
+                until = int(pd.Timestamp(pdf["_prazo"].iloc[0]).value // 1_000_000)
+        state.update((n, until))
+        state.setTimeoutTimestamp(until)
+
+    return (
+        df.withColumn("_prazo", F.col(deadline).cast("timestamp"))
+        .select(*keys, "_prazo", "_recebido_ts")
+        .groupBy(*keys)
+        .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+    )
