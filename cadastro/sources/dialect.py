@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 SEPARATOR = ";"
 QUOTE = '"'
+# Null marker of the reader: a control character that export text never holds.
+NULL_MARKER = "\u0000"
 
 
 def read_options(multi_line: bool = False, header: bool = False) -> dict:
@@ -29,7 +31,10 @@ def read_options(multi_line: bool = False, header: bool = False) -> dict:
         "mode": "PERMISSIVE",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "",
+        # An empty unquoted field is null; a quoted "" is the empty string.
+        # The parser reports the former as its null marker and the latter as
+        # the empty value, so the null marker must differ from "".
+        "nullValue": NULL_MARKER,
         "emptyValue": "",
         "multiLine": str(multi_line).lower(),
         "dateFormat": "yyyy-MM-dd",
@@ -38,14 +43,19 @@ def read_options(multi_line: bool = False, header: bool = False) -> dict:
 
 
 def write_options(header: bool = False) -> dict:
-    """Writer options of the dialect (every non-null field quoted)."""
+    """Writer options of the dialect.
+
+    Fields holding the separator, a quote or a line break are quoted; an empty
+    string is written as ``""`` and a null as an empty unquoted field, so the
+    reader tells them apart.
+    """
     return {
         "sep": SEPARATOR,
         "quote": QUOTE,
         "escape": QUOTE,
         "header": str(header).lower(),
         "encoding": "UTF-8",
-        "quoteAll": "true",
+        "quoteAll": "false",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "nullValue": "",
