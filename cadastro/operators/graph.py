@@ -50,8 +50,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", d
     e = _canonical(edges, src, dst).checkpoint()
     signature = None
     for _ in range(max_rounds):
-        e = _large_star(e).checkpoint()
-        e = _small_star(e).checkpoint()
+        e = _small_star(_large_star(e)).checkpoint()
         current = tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
         if current == signature:
             break

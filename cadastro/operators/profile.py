@@ -6,7 +6,7 @@ so the work is spread over every task and only a row of counters is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastro.functions.text import is_blank
@@ -37,14 +37,25 @@ def null_blank_profile(df: DataFrame, table: str) -> DataFrame:
     return one.select(F.inline(F.array(*entries)))
 
 
-# Value classes for type inference, most specific first.
-_INT32 = r"^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+$"
+_DECIMAL = r"^([0-9]+\.[0-9]*|\.[0-9]+)$"
+# Value classes ordered from most to least specific numeric type.
+_CLASS_NAMES = {1: "int", 2: "bigint", 3: "double"}
 
 
-def _fits(c, low: int, high: int):
-    """Digit text within [low, high], compared without overflow."""
-    as_dec = F.col(c).try_cast("decimal(38,0)")
-    return F.col(c).rlike(_INT32) & as_dec.isNotNull() & (as_dec >= F.lit(low)) & (as_dec <= F.lit(high))
+def _unpivot(df: DataFrame) -> DataFrame:
+    """One row per (column index, value): a narrow stream that a handful of
+    aggregates per column can summarise, instead of hundreds of aggregates
+    side by side."""
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).alias("v")) for i, c in enumerate(df.columns)])
+    return df.select(F.inline(cells))
+
+
+def _fits(digits: Column, negative: Column, positive_limit: str, negative_limit: str) -> Column:
+    """Digit text (no sign, no leading zeros) within a signed range, compared
+    as text: shorter numbers fit, equally long ones compare digit by digit."""
+    limit = F.when(negative, F.lit(negative_limit)).otherwise(F.lit(positive_limit))
+    return (F.length(digits) < F.length(limit)) | ((F.length(digits) == F.length(limit)) & (digits <= limit))
 
 
 def inferred_types(df: DataFrame, table: str) -> DataFrame:
@@ -56,37 +67,43 @@ def inferred_types(df: DataFrame, table: str) -> DataFrame:
     there is no value).  ``perde_zeros`` flags numeric columns with a value
     like ``0001`` whose leading zero a number would drop.
     """
-    aggs = []
-    for i, c in enumerate(df.columns):
-        v = F.col(c)
-        present = v.isNotNull()
-        aggs += [
-            F.count_if(present).alias(f"_p{i}"),
-            F.count_if(present & _fits(c, -(2**31), 2**31 - 1)).alias(f"_i{i}"),
-            F.count_if(present & _fits(c, -(2**63), 2**63 - 1)).alias(f"_l{i}"),
-            F.count_if(present & (v.rlike(_INT32) | v.rlike(r"^([0-9]+\.[0-9]*|\.[0-9]+)$"))).alias(f"_d{i}"),
-            F.count_if(present & F.lower(v).isin("true", "false")).alias(f"_t{i}"),
-            F.count_if(present & v.rlike(r"^0[0-9]")).alias(f"_z{i}"),
-        ]
-    one = df.agg(*aggs)
-    entries = []
-    for i, c in enumerate(df.columns):
-        p = F.col(f"_p{i}")
-        tipo = (
-            F.when(p == 0, F.lit("string"))
-            .when(F.col(f"_i{i}") == p, F.lit("int"))
-            .when(F.col(f"_l{i}") == p, F.lit("bigint"))
-            .when(F.col(f"_d{i}") == p, F.lit("double"))
-            .when(F.col(f"_t{i}") == p, F.lit("boolean"))
-            .otherwise(F.lit("string"))
+    v = F.col("v")
+    is_int = v.rlike(_INTEGER)
+    negative = v.startswith("-")
+    digits = F.regexp_replace(v, "^-?0*(?=[0-9])", "")
+    value_class = (
+        F.when(is_int & _fits(digits, negative, str(2**31 - 1), str(2**31)), F.lit(1))
+        .when(is_int & _fits(digits, negative, str(2**63 - 1), str(2**63)), F.lit(2))
+        .when(is_int | v.rlike(_DECIMAL), F.lit(3))
+        .otherwise(F.lit(9))
+    )
+    per_column = (
+        _unpivot(df)
+        .where(v.isNotNull())
+        .groupBy("i")
+        .agg(
+            F.max(value_class).alias("classe"),
+            F.bool_and(v.rlike("^(?i)(true|false)$")).alias("booleano"),
+            F.bool_or(v.rlike("^0[0-9]")).alias("zeros"),
         )
-        numeric = tipo.isin("int", "bigint", "double")
-        entries.append(
-            F.struct(
-                F.lit(table).alias("tabela"),
-                F.lit(c).alias("coluna"),
-                tipo.alias("tipo"),
-                (numeric & (F.col(f"_z{i}") > 0)).alias("perde_zeros"),
-            )
+    )
+    names = F.create_map(*[x for i, c in enumerate(df.columns) for x in (F.lit(i), F.lit(c))])
+    numeric = F.col("classe") <= 3
+    tipo = (
+        F.when(numeric, F.element_at(F.create_map(*[x for k, n in _CLASS_NAMES.items() for x in (F.lit(k), F.lit(n))]), F.col("classe")))
+        .when(F.col("booleano"), F.lit("boolean"))
+        .otherwise(F.lit("string"))
+    )
+    columns = df.sparkSession.createDataFrame([(i,) for i in range(len(df.columns))], "i int")
+    return (
+        columns.join(F.broadcast(per_column), "i", "left")
+        .select(
+            F.lit(table).alias("tabela"),
+            F.element_at(names, F.col("i")).alias("coluna"),
+            F.coalesce(tipo, F.lit("string")).alias("tipo"),
+            F.coalesce(numeric & F.col("zeros"), F.lit(False)).alias("perde_zeros"),
+            "i",
         )
-    return one.select(F.inline(F.array(*entries)))
+        .orderBy("i")
+        .drop("i")
+    )

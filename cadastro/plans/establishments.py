@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastro.functions.cnpj import expected_check_digits
+from cadastro.functions.cnpj import with_expected_check_digits
 from cadastro.functions.contacts import clean_cep, clean_email, clean_phone
 from cadastro.functions.text import squeeze_upper
 from cadastro.operators.lookup import join_reference
@@ -272,7 +272,7 @@ HEAD_OFFICE_CHECK_SQL = (
 def cnpj_check_digits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Establishment numbers whose check digits are wrong or cannot be computed."""
     e = tables.read_table(spark, base_dir, "estabelecimentos").select(*KEY, "cnpj_dv").distinct()
-    expected = e.withColumn("dv_esperado", expected_check_digits("cnpj_basico", "cnpj_ordem"))
+    expected = with_expected_check_digits(e, "cnpj_basico", "cnpj_ordem")
     return expected.where(F.col("dv_esperado").isNull() | ~F.col("cnpj_dv").eqNullSafe(F.col("dv_esperado")))
 
 

@@ -178,3 +178,75 @@ def test_upsert_prefers_latest_line(spark):
     assert got == {"1": ("NEW B", 6.0, "exportacao"), "2": ("KEEP", 2.0, "tabela"), "3": ("INSERTED", 7.0, "exportacao")}
     again = exports.upsert_companies(merged.drop("origem"), exports.export_company_rows(lines))
     assert {r[0]: r[1] for r in again.collect()} == {k: v[0] for k, v in got.items()}
+
+
+def dv_py(basico, ordem):
+    if not (isinstance(basico, str) and re.fullmatch("[0-9]{8}", basico) and isinstance(ordem, str) and re.fullmatch("[0-9]{4}", ordem)):
+        return None
+    digits = [int(c) for c in basico + ordem]
+    out = []
+    for weights in ([5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2], [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2]):
+        r = sum(d * w for d, w in zip(digits, weights)) % 11
+        d = 0 if r < 2 else 11 - r
+        digits.append(d)
+        out.append(str(d))
+    return "".join(out)
+
+
+def test_check_digits_against_python(spark, data_root):
+    from cadastro.plans import establishments
+
+    base = f"{data_root}/odd"
+    est = pd.read_parquet(f"{base}/estabelecimentos.parquet")[["cnpj_basico", "cnpj_ordem", "cnpj_dv"]].drop_duplicates()
+    want = set()
+    for b, o, dv in est.itertuples(index=False):
+        expected = dv_py(b, o)
+        if expected is None or dv != expected:
+            want.add((b, o, dv, expected))
+    got = {tuple(r) for r in establishments.cnpj_check_digits(spark, base).collect()}
+    assert got == want
+
+
+def infer_py(values):
+    vals = [v for v in values if v is not None]
+    if not vals:
+        return "string", False
+
+    def integer(v):
+        return re.fullmatch(r"-?[0-9]+", v) is not None
+
+    if all(integer(v) and -(2**31) <= int(v) < 2**31 for v in vals):
+        tipo = "int"
+    elif all(integer(v) and -(2**63) <= int(v) < 2**63 for v in vals):
+        tipo = "bigint"
+    elif all(integer(v) or re.fullmatch(r"[0-9]+\.[0-9]*|\.[0-9]+", v) for v in vals):
+        tipo = "double"
+    elif all(v.lower() in ("true", "false") for v in vals):
+        tipo = "boolean"
+    else:
+        tipo = "string"
+    zeros = tipo in ("int", "bigint", "double") and any(re.match("0[0-9]", v) for v in vals)
+    return tipo, zeros
+
+
+def test_type_inference_against_python(spark, data_root):
+    from cadastro.operators.profile import inferred_types
+
+    df = spark.createDataFrame(
+        [(a, b, c, d, e) for a, b, c, d, e in [
+            ("1", "2147483648", "1.5", "TRUE", "x"),
+            ("-2147483648", "-9223372036854775808", "7", "false", "00"),
+            ("0001", "9223372036854775807", ".5", None, " 1"),
+            (None, "12", "99999999999999999999", "False", "1"),
+        ]],
+        "a string, b string, c string, d string, e string",
+    )
+    got = {r[1]: (r[2], r[3]) for r in inferred_types(df, "t").collect()}
+    pdf = df.toPandas()
+    assert got == {c: infer_py([None if pd.isna(v) else v for v in pdf[c]]) for c in df.columns}
+    base = f"{data_root}/sf0.01"
+    for t in ("empresas", "socios"):
+        raw = spark.read.parquet(f"{base}/{t}.parquet")
+        got = {r[1]: (r[2], r[3]) for r in inferred_types(raw, t).collect()}
+        pdf = pd.read_parquet(f"{base}/{t}.parquet")
+        assert got == {c: infer_py([None if pd.isna(v) else v for v in pdf[c]]) for c in raw.columns}
