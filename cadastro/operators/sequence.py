@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadastro.session import ensure_checkpoint_dir
+
 _PID = "_seq_pid"
 _MID = "_seq_mid"
 
@@ -29,8 +31,11 @@ def with_global_position(df: DataFrame, order: list, position: str = "posicao_gl
     consecutive positions in unspecified order, so results that depend only
     on the values at given positions (quantiles) are deterministic.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.repartitionByRange(*_cols(order)).sortWithinPartitions(*_cols(order))
-    tagged = ordered.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
+    # Materialised once in the shared checkpoint folder: the sort runs a single
+    # time, and every later use (offsets, neighbour joins) reads the same rows.
+    tagged = ordered.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id()).checkpoint()
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_seq_n"))
     # One row per partition: bounded by the partition count, safe to broadcast.
     offsets = counts.select(

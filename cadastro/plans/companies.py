@@ -156,14 +156,20 @@ CAPITAL_PARSE_FAILURES_SQL = (
 )
 
 
-def one_per_company(companies: DataFrame) -> DataFrame:
-    """One row per company root (rows sharing a root are copies)."""
-    return companies.dropDuplicates(["cnpj_basico"])
+def one_per_company(companies: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per company root, keeping ``columns`` (default all).
+
+    Rows sharing a root are copies, so distinct rows of the projection are
+    distinct companies; the hash aggregation combines copies inside each
+    task before the shuffle.
+    """
+    keep = [c for c in (columns or companies.columns) if c != "cnpj_basico"]
+    return companies.select("cnpj_basico", *keep).distinct()
 
 
 def capital_by_legal_nature(spark: SparkSession, base_dir: str) -> DataFrame:
     """Companies, companies with capital, total and mean capital per legal form."""
-    comp = one_per_company(tables.companies(spark, base_dir))
+    comp = one_per_company(tables.companies(spark, base_dir), ["natureza_juridica", CAPITAL])
     return comp.groupBy("natureza_juridica").agg(
         F.count(F.lit(1)).alias("empresas"),
         F.count(CAPITAL).alias("com_capital"),
@@ -188,7 +194,7 @@ def approx_capital_quantiles_by_size(spark: SparkSession, base_dir: str) -> Data
     Mergeable quantile sketches: each task summarises its rows, so a size
     class holding most companies costs no more than the others.
     """
-    comp = one_per_company(tables.companies(spark, base_dir)).where(F.col(CAPITAL).isNotNull())
+    comp = one_per_company(tables.companies(spark, base_dir), ["porte_da_empresa", CAPITAL]).where(F.col(CAPITAL).isNotNull())
     q = F.percentile_approx(CAPITAL, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         comp.groupBy("porte_da_empresa")
@@ -199,10 +205,8 @@ def approx_capital_quantiles_by_size(spark: SparkSession, base_dir: str) -> Data
 
 def name_search_frame(companies: DataFrame, term: str) -> DataFrame:
     needle = fold_accents_upper_py(term)
-    return (
-        one_per_company(companies)
-        .where(fold_accents_upper("razao_social_nome_empresarial").contains(needle))
-        .select("cnpj_basico", "razao_social_nome_empresarial")
+    return one_per_company(companies, ["razao_social_nome_empresarial"]).where(
+        fold_accents_upper("razao_social_nome_empresarial").contains(needle)
     )
 
 
@@ -223,12 +227,12 @@ def company_size_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     Both sides are reduced to one row per root before the join, so a root
     with many branches does not skew it.
     """
-    comp = one_per_company(tables.companies(spark, base_dir)).select("cnpj_basico", "porte_da_empresa", CAPITAL)
+    comp = one_per_company(tables.companies(spark, base_dir), ["porte_da_empresa", CAPITAL])
     head = (
         tables.read_table(spark, base_dir, "estabelecimentos")
         .where(F.col("cnpj_ordem") == "0001")
         .select("cnpj_basico", "uf")
-        .dropDuplicates(["cnpj_basico"])
+        .distinct()
     )
     return (
         comp.join(head, "cnpj_basico", "left")

@@ -21,17 +21,20 @@ CLOSED = "08"
 _D = f"WITH {ESTABELECIMENTOS_T}, {ESTABELECIMENTOS_D} "
 
 
-def distinct_frame(establishments: DataFrame) -> DataFrame:
-    """One row per establishment number; rows sharing it are copies, so any one will do.
+def distinct_frame(establishments: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per establishment number, keeping ``columns`` (default all).
 
-    The aggregation keeps one row per key and task before shuffling, so
-    repeated rows of a busy key cost little.
+    Rows sharing an establishment number are copies, so distinct rows of the
+    projection are distinct establishments.  Projecting first keeps the scan
+    narrow, and a plain ``distinct`` is a hash aggregation that combines
+    repeated rows inside each task before the shuffle.
     """
-    return establishments.dropDuplicates(KEY)
+    keep = [c for c in (columns or establishments.columns) if c not in KEY]
+    return establishments.select(*KEY, *keep).distinct()
 
 
-def distinct_establishments_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_frame(tables.establishments(spark, base_dir))
+def distinct_establishments_frame(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return distinct_frame(tables.establishments(spark, base_dir), columns)
 
 
 def distinct_establishments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,7 +68,7 @@ ESTABLISHMENT_START_DATES_SQL = (
 
 def active_establishments_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Establishments, active and closed ones, and the active share per state."""
-    d = distinct_establishments_frame(spark, base_dir)
+    d = distinct_establishments_frame(spark, base_dir, ["uf", "situacao_cadastral"])
     sit = F.col("situacao_cadastral")
     return (
         d.groupBy("uf")
@@ -88,7 +91,7 @@ ACTIVE_ESTABLISHMENTS_BY_STATE_SQL = _D + (
 
 def top_municipalities_per_state(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Per state, the ``k`` municipalities with most active establishments, ties kept."""
-    d = distinct_establishments_frame(spark, base_dir).where(
+    d = distinct_establishments_frame(spark, base_dir, ["uf", "municipio", "situacao_cadastral"]).where(
         (F.col("situacao_cadastral") == ACTIVE) & F.col("uf").isNotNull() & F.col("municipio").isNotNull()
     )
     counts = d.groupBy("uf", "municipio").agg(F.count(F.lit(1)).alias("ativos"))
@@ -104,7 +107,7 @@ TOP_MUNICIPALITIES_PER_STATE_SQL = _D + (
 
 def main_activity_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active establishments per state and main activity, with its description."""
-    d = distinct_establishments_frame(spark, base_dir).where(
+    d = distinct_establishments_frame(spark, base_dir, ["uf", "cnae_fiscal_principal", "situacao_cadastral"]).where(
         (F.col("situacao_cadastral") == ACTIVE) & F.col("cnae_fiscal_principal").isNotNull()
     )
     counts = d.groupBy("uf", "cnae_fiscal_principal").agg(F.count(F.lit(1)).alias("ativos"))
@@ -129,7 +132,7 @@ def secondary_activity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     Each list is split and de-duplicated inside its own row, so the only
     shuffle carries (code, partial count) pairs.
     """
-    d = distinct_establishments_frame(spark, base_dir)
+    d = distinct_establishments_frame(spark, base_dir, ["cnae_fiscal_secundaria"])
     items = F.transform(
         F.split(F.col("cnae_fiscal_secundaria"), ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", "")
     )
@@ -154,7 +157,9 @@ SECONDARY_ACTIVITY_COUNTS_SQL = _D + (
 
 def openings_closures_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per calendar month, establishments opened and establishments closed."""
-    d = distinct_establishments_frame(spark, base_dir)
+    d = distinct_establishments_frame(
+        spark, base_dir, ["situacao_cadastral", "data_situacao_cadastral", "data_de_inicio_atividade"]
+    )
     opened = d.where(F.col("data_de_inicio_atividade").isNotNull()).select(
         F.trunc("data_de_inicio_atividade", "month").alias("mes"), F.lit(1).alias("a"), F.lit(0).alias("b")
     )
@@ -179,7 +184,9 @@ OPENINGS_CLOSURES_MONTHLY_SQL = _D + (
 
 def survival_by_start_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per start year, establishments and the share still active."""
-    d = distinct_establishments_frame(spark, base_dir).where(F.col("data_de_inicio_atividade").isNotNull())
+    d = distinct_establishments_frame(spark, base_dir, ["situacao_cadastral", "data_de_inicio_atividade"]).where(
+        F.col("data_de_inicio_atividade").isNotNull()
+    )
     return (
         d.groupBy(F.year("data_de_inicio_atividade").alias("ano_inicio"))
         .agg(F.count(F.lit(1)).alias("estabelecimentos"), F.count_if(F.col("situacao_cadastral") == ACTIVE).alias("ativos"))
@@ -197,7 +204,9 @@ SURVIVAL_BY_START_COHORT_SQL = _D + (
 
 def closure_age_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per state, closed establishments and their mean and longest life in days."""
-    d = distinct_establishments_frame(spark, base_dir)
+    d = distinct_establishments_frame(
+        spark, base_dir, ["uf", "situacao_cadastral", "data_situacao_cadastral", "data_de_inicio_atividade"]
+    )
     start, end = F.col("data_de_inicio_atividade"), F.col("data_situacao_cadastral")
     closed = d.where((F.col("situacao_cadastral") == CLOSED) & start.isNotNull() & end.isNotNull() & (end >= start))
     return (
@@ -216,7 +225,7 @@ CLOSURE_AGE_BY_STATE_SQL = _D + (
 
 
 def contacts_frame(establishments_raw: DataFrame) -> DataFrame:
-    d = establishments_raw.select(*KEY, "correio_eletronico", "ddd_1", "telefone_1", "cep").dropDuplicates(KEY)
+    d = distinct_frame(establishments_raw, ["correio_eletronico", "ddd_1", "telefone_1", "cep"])
     return d.select(
         *KEY,
         clean_email("correio_eletronico").alias("email"),
@@ -251,7 +260,7 @@ def shared_phone_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def head_office_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Companies whose establishments do not include exactly one head office."""
-    e = tables.read_table(spark, base_dir, "estabelecimentos").select(*KEY, "identificador_matriz_filial").dropDuplicates(KEY)
+    e = distinct_frame(tables.read_table(spark, base_dir, "estabelecimentos"), ["identificador_matriz_filial"])
     return (
         e.groupBy("cnpj_basico")
         .agg(
@@ -293,7 +302,7 @@ def frequent_trade_names(spark: SparkSession, base_dir: str, support: float = 0.
     task before the shuffle; the total comes from the same counts.  Counts
     are exact, which is within any allowed approximation.
     """
-    d = tables.read_table(spark, base_dir, "estabelecimentos").select(*KEY, "nome_fantasia").dropDuplicates(KEY)
+    d = distinct_frame(tables.read_table(spark, base_dir, "estabelecimentos"), ["nome_fantasia"])
     names = d.select(squeeze_upper("nome_fantasia").alias("nome")).where(
         F.col("nome").isNotNull() & (F.col("nome") != "")
     )
@@ -332,5 +341,5 @@ def stratified_sample_establishments(
     spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
     """One-percent sample of establishments within each state."""
-    d = tables.read_table(spark, base_dir, "estabelecimentos").select(*KEY, "uf").dropDuplicates(KEY)
+    d = distinct_frame(tables.read_table(spark, base_dir, "estabelecimentos"), ["uf"])
     return stratified_sample_frame(d, "uf", fraction, seed)

@@ -67,7 +67,7 @@ def upsert_companies(target: DataFrame, source: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*EMPRESAS_COLUMNS[1:]), F.struct("arquivo", "numero_linha")).alias("_s"))
         .select("cnpj_basico", "_s.*", F.lit("exportacao").alias("origem"))
     )
-    current = target.dropDuplicates(["cnpj_basico"]).select(*EMPRESAS_COLUMNS, F.lit("tabela").alias("origem"))
+    current = target.select(*EMPRESAS_COLUMNS).distinct().withColumn("origem", F.lit("tabela"))
     kept = current.join(winner.select("cnpj_basico"), "cnpj_basico", "left_anti")
     return winner.unionByName(kept)
 

@@ -25,9 +25,14 @@ ALLOWANCE_DAYS = 3
 SESSION_GAP_DAYS = 30
 
 
-def events_frame(feed: DataFrame) -> DataFrame:
-    """One row per event id (resent copies are identical)."""
-    return feed.dropDuplicates(["id_evento"])
+def events_frame(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event id, keeping ``columns`` (default all).
+
+    Resent copies are identical rows, so distinct rows of the projection are
+    distinct events (a hash aggregation that drops copies inside each task).
+    """
+    keep = [c for c in (columns or feed.columns) if c != "id_evento"]
+    return feed.select("id_evento", *keep).distinct()
 
 
 def micros_between(start: str, end: str):
@@ -44,9 +49,9 @@ def on_time(evento_em: str = "evento_em", recebido_em: str = "recebido_em"):
 
 def status_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often establishments move from one status to the next (equal ones included)."""
-    ev = events_frame(tables.read_table(spark, base_dir, "atualizacoes_cadastrais")).where(
+    ev = events_frame(tables.read_table(spark, base_dir, "atualizacoes_cadastrais"), [*KEY, *ORDER, "situacao_cadastral"]).where(
         F.col("situacao_cadastral").isNotNull()
-    ).select(*KEY, *ORDER, "situacao_cadastral")
+    )
     pairs = with_neighbors(ev, KEY, ORDER, ["situacao_cadastral"], previous="de_", following=None)
     return (
         pairs.where(F.col("de_situacao_cadastral").isNotNull())
@@ -67,8 +72,8 @@ STATUS_TRANSITION_COUNTS_SQL = (
 
 
 def status_history_frame(feed: DataFrame) -> DataFrame:
-    ev = events_frame(feed).where(F.col("situacao_cadastral").isNotNull()).select(
-        *KEY, *ORDER, "situacao_cadastral", "motivo_situacao_cadastral"
+    ev = events_frame(feed, [*KEY, *ORDER, "situacao_cadastral", "motivo_situacao_cadastral"]).where(
+        F.col("situacao_cadastral").isNotNull()
     )
     marked = with_neighbors(ev, KEY, ORDER, ["situacao_cadastral"], previous="ant_", following=None, position="_pos")
     openings = marked.where(
@@ -109,7 +114,7 @@ def establishment_event_sessions(spark: SparkSession, base_dir: str, gap_days: i
     global order sessions are contiguous and disjoint, so the i-th start
     pairs with the i-th end and the event count is the position difference.
     """
-    ev = events_frame(tables.read_table(spark, base_dir, "atualizacoes_cadastrais")).select(*KEY, *ORDER)
+    ev = events_frame(tables.read_table(spark, base_dir, "atualizacoes_cadastrais"), [*KEY, *ORDER])
     gap = F.lit(gap_days * 24 * 3600 * 1_000_000)
     nb = with_neighbors(ev, KEY, ORDER, ["evento_em"], previous="ant_", following="prox_", position="_pos")
     starts = nb.where(
@@ -136,7 +141,7 @@ ESTABLISHMENT_EVENT_SESSIONS_SQL = (
 
 
 def late_events_frame(feed: DataFrame) -> DataFrame:
-    ev = events_frame(feed)
+    ev = events_frame(feed, [*KEY, "evento_em", "recebido_em"])
     motivo = F.when(~on_time(), F.lit("atrasado")).when(F.col("recebido_em") < F.col("evento_em"), F.lit("antecipado"))
     return (
         ev.withColumn("motivo", motivo)
@@ -170,7 +175,7 @@ LATE_EVENTS_QUARANTINE_SQL = (
 
 def feed_orphan_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events about establishments the establishment table does not hold."""
-    ev = events_frame(tables.read_table(spark, base_dir, "atualizacoes_cadastrais")).select("id_evento", *KEY, "evento_em")
+    ev = events_frame(tables.read_table(spark, base_dir, "atualizacoes_cadastrais"), [*KEY, "evento_em"])
     known = tables.read_table(spark, base_dir, "estabelecimentos").select(*KEY).distinct()
     return ev.join(known, KEY, "left_anti").select("id_evento", *KEY, "evento_em")
 
@@ -186,7 +191,7 @@ LAG_ACCURACY = 1000
 
 def feed_arrival_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 50/95/99th percentile of arrival delay (seconds) per event month."""
-    ev = events_frame(tables.read_table(spark, base_dir, "atualizacoes_cadastrais"))
+    ev = events_frame(tables.read_table(spark, base_dir, "atualizacoes_cadastrais"), ["evento_em", "recebido_em"])
     lag = (micros_between("evento_em", "recebido_em") / F.lit(1e6)).alias("atraso")
     q = F.percentile_approx("atraso", [0.5, 0.95, 0.99], LAG_ACCURACY)
     return (
@@ -203,7 +208,9 @@ def latest_status_frame(feed: DataFrame) -> DataFrame:
     A combinable ``max_by``: each task keeps one candidate per key, so an
     establishment with a long history costs no more than any other.
     """
-    ev = events_frame(feed).where(F.col("situacao_cadastral").isNotNull())
+    ev = events_frame(
+        feed, [*KEY, "cnpj_dv", "situacao_cadastral", "motivo_situacao_cadastral", "data_situacao_cadastral", "evento_em"]
+    ).where(F.col("situacao_cadastral").isNotNull())
     rank = F.struct("evento_em", "id_evento")
     last = F.max_by(
         F.struct("cnpj_dv", "situacao_cadastral", "motivo_situacao_cadastral", "data_situacao_cadastral", "evento_em", "id_evento"),
@@ -258,7 +265,9 @@ def apply_status_events(target: DataFrame, feed: DataFrame) -> DataFrame:
 
 def status_table_from_establishments(establishments: DataFrame) -> DataFrame:
     """Initial status table: one typed row per establishment, never updated yet."""
-    return establishments.dropDuplicates(KEY).select(
+    return establishments.select(
+        *KEY, "cnpj_dv", "situacao_cadastral", "data_situacao_cadastral", "motivo_situacao_cadastral"
+    ).distinct().select(
         *KEY,
         "cnpj_dv",
         "situacao_cadastral",

@@ -96,7 +96,7 @@ def company_name_near_duplicates(spark: SparkSession, base_dir: str) -> DataFram
         tables.read_table(spark, base_dir, "empresas")
         .where(F.col("razao_social_nome_empresarial").isNotNull())
         .select("cnpj_basico", "razao_social_nome_empresarial")
-        .dropDuplicates(["cnpj_basico"])
+        .distinct()
         .withColumn("chave", company_name_key("razao_social_nome_empresarial"))
         .where(F.col("chave") != "")
     )

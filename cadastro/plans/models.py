@@ -48,7 +48,12 @@ def porte_imputation_model(spark: SparkSession, base_dir: str) -> DataFrame:
     random forest.  Returns held-out companies with their true class and
     companies with unknown size ('00' or null), each with a predicted class.
     """
-    comp = size_features(one_per_company(tables.companies(spark, base_dir)))
+    comp = size_features(
+        one_per_company(
+            tables.companies(spark, base_dir),
+            ["porte_da_empresa", "capital_social_da_empresa", "natureza_juridica", "qualificacao_do_responsavel"],
+        )
+    )
     labelled = comp.where(F.col("porte_da_empresa").isin(SIZE_LABELS) & (F.col("sem_capital") == 0.0))
     held = F.col("cnpj_basico").rlike("[01]$")
     train = labelled.where(~held)
@@ -84,12 +89,23 @@ def closure_features(spark: SparkSession, base_dir: str) -> DataFrame:
     closures (suspensions, unfit status, reactivations), so the label does
     not leak into them.
     """
-    est = distinct_frame(tables.establishments(spark, base_dir)).where(F.col("situacao_cadastral").isin("02", "08"))
-    comp = one_per_company(tables.companies(spark, base_dir)).select(
-        "cnpj_basico", "capital_social_da_empresa", "porte_da_empresa", "natureza_juridica"
+    est = distinct_frame(
+        tables.establishments(spark, base_dir),
+        [
+            "uf",
+            "situacao_cadastral",
+            "data_de_inicio_atividade",
+            "identificador_matriz_filial",
+            "cnae_fiscal_secundaria",
+            "correio_eletronico",
+            "cnae_fiscal_principal",
+        ],
+    ).where(F.col("situacao_cadastral").isin("02", "08"))
+    comp = one_per_company(
+        tables.companies(spark, base_dir), ["capital_social_da_empresa", "porte_da_empresa", "natureza_juridica"]
     )
     ev = (
-        events_frame(tables.read_table(spark, base_dir, "atualizacoes_cadastrais"))
+        events_frame(tables.read_table(spark, base_dir, "atualizacoes_cadastrais"), ["cnpj_basico", "cnpj_ordem", "situacao_cadastral"])
         .where(F.col("situacao_cadastral").isNotNull() & (F.col("situacao_cadastral") != "08"))
         .groupBy("cnpj_basico", "cnpj_ordem")
         .agg(

@@ -15,11 +15,11 @@ def company_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     joining, so every join meets at most one row per key on each side.
     """
     comp = tables.read_table(spark, base_dir, "empresas").select("cnpj_basico", "razao_social_nome_empresarial")
-    comp = comp.dropDuplicates(["cnpj_basico"])
+    comp = comp.distinct()
     est = (
         tables.read_table(spark, base_dir, "estabelecimentos")
         .select("cnpj_basico", "cnpj_ordem", "situacao_cadastral", "uf")
-        .dropDuplicates(["cnpj_basico", "cnpj_ordem"])
+        .distinct()
         .groupBy("cnpj_basico")
         .agg(
             F.count(F.lit(1)).alias("estabelecimentos"),

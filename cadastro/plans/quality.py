@@ -81,7 +81,7 @@ def companies_without_establishments(spark: SparkSession, base_dir: str) -> Data
     """Companies with no establishment row at all."""
     c = tables.read_table(spark, base_dir, "empresas").select("cnpj_basico", "razao_social_nome_empresarial")
     roots = tables.read_table(spark, base_dir, "estabelecimentos").select("cnpj_basico").distinct()
-    return c.join(roots, "cnpj_basico", "left_anti").dropDuplicates(["cnpj_basico"])
+    return c.join(roots, "cnpj_basico", "left_anti").distinct()
 
 
 COMPANIES_WITHOUT_ESTABLISHMENTS_SQL = (

@@ -89,7 +89,7 @@ def start_closures_sliding_by_state(
     A window is emitted once the allowance of its last day has passed.
     """
     key = ["cnpj_basico", "cnpj_ordem"]
-    states = establishments.select(*key, "uf").dropDuplicates(key)
+    states = establishments.select(*key, "uf").distinct()
     ev = unique_events(read_feed(spark, landing_dir, files_per_batch)).where(
         (F.col("situacao_cadastral") == "08") & on_time()
     )
