@@ -34,7 +34,7 @@ def _digit(total: Column) -> Column:
 def with_expected_check_digits(df, basico: str, ordem: str, out: str = "dv_esperado"):
     """Add ``out`` (see :func:`expected_check_digits`) in stages: the digits
     are split once and the first check digit feeds the second."""
-    well_formed = F.col(basico).rlike("^[0-9]{8}$") & F.col(ordem).rlike("^[0-9]{4}$")
+    well_formed = F.col(basico).rlike("^[0-9]{8}\\z") & F.col(ordem).rlike("^[0-9]{4}\\z")
     number = F.concat(F.col(basico), F.col(ordem))
     staged = df.withColumn("_dv_digitos", F.when(well_formed, F.slice(F.split(number, ""), 1, 12)))
     staged = staged.withColumn("_dv1", _digit(_weighted_sum(F.col("_dv_digitos"), FIRST_DIGIT_WEIGHTS)))
@@ -54,7 +54,7 @@ def expected_check_digits(basico, ordem) -> Column:
     (root not 8 digits or establishment number not 4 digits)."""
     b = F.col(basico) if isinstance(basico, str) else basico
     o = F.col(ordem) if isinstance(ordem, str) else ordem
-    well_formed = b.rlike("^[0-9]{8}$") & o.rlike("^[0-9]{4}$")
+    well_formed = b.rlike("^[0-9]{8}\\z") & o.rlike("^[0-9]{4}\\z")
     number = F.concat(b, o)
     digits = [F.substring(number, i + 1, 1).cast("int") for i in range(12)]
     first = _check_digit(digits, FIRST_DIGIT_WEIGHTS)

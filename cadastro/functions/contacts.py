@@ -17,9 +17,9 @@ def clean_email(c) -> Column:
     it, and a domain holding a ``.`` that is neither its first nor last
     character; otherwise null.
     """
-    text = F.lower(F.regexp_replace(_col(c), r"^\s+|[\s;]+$", ""))
+    text = F.lower(F.regexp_replace(_col(c), r"^\s+|[\s;]+\z", ""))
     domain = F.substring_index(text, "@", -1)
-    valid = text.rlike(r"^[^@\s]+@[^@\s]+$") & domain.rlike(r"^.+[.].+$")
+    valid = text.rlike(r"^[^@\s]+@[^@\s]+\z") & domain.rlike(r"^.+[.].+\z")
     return F.when(valid, text)
 
 
@@ -27,7 +27,7 @@ def clean_phone(ddd, numero) -> Column:
     """Area code followed by number: two-digit code and an 8- or 9-digit
     number that is not all zeros, else null."""
     d, n = _col(ddd), _col(numero)
-    ok = d.rlike("^[0-9]{2}$") & n.rlike("^[0-9]{8,9}$") & ~n.rlike("^0+$")
+    ok = d.rlike("^[0-9]{2}\\z") & n.rlike("^[0-9]{8,9}\\z") & ~n.rlike("^0+\\z")
     return F.when(ok, F.concat(d, n))
 
 
@@ -36,4 +36,4 @@ def clean_cep(c) -> Column:
     or for ``00000000``."""
     text = _col(c)
     padded = F.lpad(text, 8, "0")
-    return F.when(text.rlike("^[0-9]{1,8}$") & (padded != F.lit("00000000")), padded)
+    return F.when(text.rlike("^[0-9]{1,8}\\z") & (padded != F.lit("00000000")), padded)

@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, at most one point.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_COMPACT_DATE = r"^[0-9]{8}$"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+_COMPACT_DATE = r"^[0-9]{8}\z"
 # First day of the Gregorian calendar; earlier days count as ancient.
 GREGORIAN_START = _dt.date(1582, 10, 15)
 
@@ -20,7 +20,7 @@ def _col(c) -> Column:
 
 def strip_surrounding_space(c) -> Column:
     """Remove leading and trailing white space (not only the space character)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
 
 
 def decimal_comma_double(c) -> Column:
@@ -50,7 +50,7 @@ def compact_date_class(c) -> Column:
     parsed = compact_date(text)
     return (
         F.when(text.isNull(), F.lit("nulo"))
-        .when(text.rlike("^0+$"), F.lit("zero"))
+        .when(text.rlike("^0+\\z"), F.lit("zero"))
         .when(parsed.isNull(), F.lit("invalido"))
         .when(parsed < F.lit(GREGORIAN_START), F.lit("antigo"))
         .otherwise(F.lit("valido"))

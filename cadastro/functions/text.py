@@ -65,10 +65,10 @@ def squeeze_upper(c) -> Column:
     Accents are kept.  Used to compare person and trade names written with
     odd spacing or case.
     """
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
     return F.upper(F.regexp_replace(trimmed, r"\s+", " "))
 
 
 def is_blank(c) -> Column:
     """Not null, but empty or made only of white space (including no-break space)."""
-    return _col(c).isNotNull() & _col(c).rlike("^[\\s\\u00A0]*$")
+    return _col(c).isNotNull() & _col(c).rlike("^[\\s\\u00A0]*\\z")

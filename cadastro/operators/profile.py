@@ -37,8 +37,8 @@ def null_blank_profile(df: DataFrame, table: str) -> DataFrame:
     return one.select(F.inline(F.array(*entries)))
 
 
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^([0-9]+\.[0-9]*|\.[0-9]+)$"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^([0-9]+\.[0-9]*|\.[0-9]+)\z"
 # Value classes ordered from most to least specific numeric type.
 _CLASS_NAMES = {1: "int", 2: "bigint", 3: "double"}
 
@@ -83,7 +83,7 @@ def inferred_types(df: DataFrame, table: str) -> DataFrame:
         .groupBy("i")
         .agg(
             F.max(value_class).alias("classe"),
-            F.bool_and(v.rlike("^(?i)(true|false)$")).alias("booleano"),
+            F.bool_and(v.rlike("^(?i)(true|false)\\z")).alias("booleano"),
             F.bool_or(v.rlike("^0[0-9]")).alias("zeros"),
         )
     )

@@ -134,7 +134,7 @@ def secondary_activity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     d = distinct_establishments_frame(spark, base_dir, ["cnae_fiscal_secundaria"])
     items = F.transform(
-        F.split(F.col("cnae_fiscal_secundaria"), ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", "")
+        F.split(F.col("cnae_fiscal_secundaria"), ","), lambda x: F.regexp_replace(x, r"^\s+|\s+\z", "")
     )
     codes = F.array_distinct(F.filter(items, lambda x: x != F.lit("")))
     per_code = (

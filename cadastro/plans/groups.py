@@ -14,7 +14,7 @@ def holdings(partners_raw: DataFrame) -> DataFrame:
     14-digit number; the holder root is its first 8 digits."""
     return (
         partners_raw.where(
-            (F.col("identificador_de_socio") == "1") & F.col("cnpj_ou_cpf_do_socio").rlike("^[0-9]{14}$")
+            (F.col("identificador_de_socio") == "1") & F.col("cnpj_ou_cpf_do_socio").rlike("^[0-9]{14}\\z")
         )
         .select(F.col("cnpj_basico").alias("src"), F.substring("cnpj_ou_cpf_do_socio", 1, 8).alias("dst"))
         .distinct()

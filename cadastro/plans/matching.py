@@ -77,7 +77,7 @@ def company_name_key(c) -> Column:
     """Name key: accent-free upper-case words without legal-form words and
     numbers, in sorted order (word order and punctuation do not matter)."""
     words = F.filter(
-        name_tokens(c), lambda w: ~w.isin(*[x for x in LEGAL_FORM_WORDS if " " not in x and "/" not in x]) & ~w.rlike("^[0-9]+$")
+        name_tokens(c), lambda w: ~w.isin(*[x for x in LEGAL_FORM_WORDS if " " not in x and "/" not in x]) & ~w.rlike("^[0-9]+\\z")
     )
     # "S A" and "S/A" become the single letters S and A after cleaning.
     words = F.filter(words, lambda w: ~w.isin("S", "A"))

@@ -55,7 +55,7 @@ def porte_imputation_model(spark: SparkSession, base_dir: str) -> DataFrame:
         )
     )
     labelled = comp.where(F.col("porte_da_empresa").isin(SIZE_LABELS) & (F.col("sem_capital") == 0.0))
-    held = F.col("cnpj_basico").rlike("[01]$")
+    held = F.col("cnpj_basico").rlike("[01]\\z")
     train = labelled.where(~held)
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")

@@ -74,6 +74,8 @@ def test_export_parse_matches_scanner(spark, data_root):
             ("socios_x.csv", 5, ""),
             ("estabelecimentos_x.csv", 6, '"ok";"�"'),
             ("outro_x.csv", 7, "a;b"),
+            ("empresas_x.csv", 8, '"a"\r\r'),
+            ("empresas_x.csv", 9, 'a;b\r\n'),
         ],
         lines.schema,
     )

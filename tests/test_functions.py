@@ -61,3 +61,11 @@ def test_name_normalisation(spark):
     assert one_column(spark, ["Ação", "AÇÃO", "acao", "Ré sumé", None], fold_accents_upper) == ["ACAO", "ACAO", "ACAO", "RE SUME", None]
     assert fold_accents_upper_py("ação") == "ACAO"
     assert one_column(spark, [" Lorena  Dias ", "LORENA\tDIAS", "LORENADIAS"], squeeze_upper) == ["LORENA DIAS", "LORENA DIAS", "LORENADIAS"]
+
+
+def test_trailing_line_breaks_are_not_ignored(spark):
+    # A line terminator at the very end must not be read as "end of text".
+    assert one_column(spark, ["20200101\n"], compact_date) == [None]
+    assert one_column(spark, ["1234567\n", "12\r"], clean_cep) == [None, None]
+    assert one_column(spark, ["50,00\n"], decimal_comma_double) == [50.0]
+    assert one_column(spark, ["x@y.com\n"], clean_email) == ["x@y.com"]
