@@ -9,6 +9,7 @@ that copy.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from cadastro.functions.parse import format_thousands
 from cadastro.plans.exports import TYPERS
 from cadastro.plans.reports import registry_reports
 from cadastro.schemas import RAW_COLUMNS, TYPED_SCHEMAS, raw_schema
+from cadastro.session import run_concurrently
 from cadastro.sources import dialect
 from cadastro.sources.layouts import (
     CSV_MULTI,
@@ -24,9 +26,9 @@ from cadastro.sources.layouts import (
     PARQUET_MULTI,
     PARQUET_SINGLE,
     count_layouts,
+    proleptic_parquet_dates,
     publish,
     read_parquet,
-    write_parquet,
 )
 
 LOG = logging.getLogger(__name__)
@@ -77,15 +79,21 @@ def run_registry_batch(spark: SparkSession, inputs: dict[str, str], out_dir: str
     row per output with the number of rows read back from it.
     """
     out = out_dir.rstrip("/")
-    typed, counts = {}, []
-    for kind in ("empresas", "estabelecimentos", "socios"):
+    kinds = ("empresas", "estabelecimentos", "socios")
+
+    def load(kind: str):
         raw = load_export(spark, kind, inputs[kind])
         n = raw.agg(format_thousands(F.count(F.lit(1))).alias("n")).first()["n"]
         LOG.warning("%s: %s linhas carregadas", kind, n)
-        typed[kind], paths = etl_table(spark, kind, inputs[kind], out)
-        counts.append(count_layouts(spark, paths, TYPED_SCHEMAS[kind], kind))
-    for name, report in registry_reports(spark, typed["empresas"], typed["estabelecimentos"], typed["socios"]).items():
-        write_parquet(report, f"{out}/relatorios/{name}")
+        return etl_table(spark, kind, inputs[kind], out)
+
+    # The three tables are independent: load and publish them side by side.
+    loaded = run_concurrently({kind: partial(load, kind) for kind in kinds})
+    typed = {kind: loaded[kind][0] for kind in kinds}
+    reports = registry_reports(spark, typed["empresas"], typed["estabelecimentos"], typed["socios"])
+    with proleptic_parquet_dates(spark):
+        run_concurrently({name: partial(report.write.mode("overwrite").parquet, f"{out}/relatorios/{name}") for name, report in reports.items()})
+    counts = [count_layouts(spark, loaded[kind][1], TYPED_SCHEMAS[kind], kind) for kind in kinds]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

@@ -68,6 +68,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions (callables) from driver threads at once.
+
+    Each action is its own Spark job; jobs submitted together share the
+    executors, so several small writes finish in the time of the largest.
+    Returns name -> result; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use a local path."""
     if path.startswith("file://"):
@@ -81,4 +97,12 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-__all__ = ["build_session", "checkpoint_root", "work_dir", "ensure_checkpoint_dir", "local_path", "is_local_path"]
+__all__ = [
+    "build_session",
+    "checkpoint_root",
+    "work_dir",
+    "ensure_checkpoint_dir",
+    "run_concurrently",
+    "local_path",
+    "is_local_path",
+]

@@ -13,11 +13,13 @@ CSV input is parsed once, not once per layout.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadastro.session import run_concurrently
 from cadastro.sources import dialect
 
 CSV_MULTI = "csv_multi"
@@ -79,22 +81,26 @@ def publish(
     base_path = paths.get(PARQUET_MULTI, f"{out}/{PARQUET_MULTI}")
     write_parquet(df, base_path)
     base = read_parquet(spark, base_path, schema)
+    writers = {}
     for name, path in paths.items():
         if name == PARQUET_MULTI:
             continue
         if name == CSV_MULTI:
-            dialect.write_csv(base, path, header=True)
+            writers[name] = partial(dialect.write_csv, base, path, header=True)
         elif name == CSV_SINGLE:
-            dialect.write_csv(base.coalesce(1), path, header=True)
+            writers[name] = partial(dialect.write_csv, base.coalesce(1), path, header=True)
         elif name == PARQUET_SINGLE:
-            write_parquet(base.coalesce(1), path)
+            writers[name] = partial(write_parquet, base.coalesce(1), path)
         elif name.startswith(PARQUET_BY_PREFIX):
             column = (partition_columns or {}).get(name, name[len(PARQUET_BY_PREFIX) :])
             # No repartition by the column: a dominant value would funnel into
             # one task.  Each task writes its own rows into the value folders.
-            write_parquet(base, path, partition_by=column)
+            writers[name] = partial(write_parquet, base, path, partition_by=column)
         else:
             raise ValueError(f"unknown layout {name}")
+    # The derived layouts only read the Parquet copy: write them side by side.
+    with proleptic_parquet_dates(spark):
+        run_concurrently(writers)
     return paths
 
 
