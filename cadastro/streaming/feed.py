@@ -7,6 +7,7 @@ sink's commit log makes the output exactly-once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,9 +88,20 @@ def start_closures_sliding_by_state(
     Each event is enriched with its state by a stream-static join against one
     row per establishment, then counted in the seven windows that contain it.
     A window is emitted once the allowance of its last day has passed.
+
+    The static side is deduplicated once, hash-partitioned by the join key
+    into the session's shuffle partitions and kept (memory, then disk), so a
+    micro-batch shuffles only its own events, never the establishment table.
+    It reflects the table at start; restart the job to pick up a new table.
     """
     key = ["cnpj_basico", "cnpj_ordem"]
-    states = establishments.select(*key, "uf").distinct()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    states = (
+        establishments.select(*key, "uf")
+        .distinct()
+        .repartition(partitions, *key)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     ev = unique_events(read_feed(spark, landing_dir, files_per_batch)).where(
         (F.col("situacao_cadastral") == "08") & on_time()
     )
