@@ -41,10 +41,14 @@ def partner_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assign a person id to natural-person partner rows across companies.
 
     Rows with the same masked tax number are the same person when their
-    names agree once accents, case and spacing are removed ("LORENA DIAS" =
-    "LorenaDias"), or when first and last names agree (middle names
-    abbreviated or dropped).  Rows without a tax number stay on their own.
-    Returns each distinct partner row with ``pessoa_id`` and the group size.
+    names agree once accents, case, spacing and punctuation are removed
+    ("LORENA DIAS" = "LorenaDias"), or when first and last names agree
+    (middle names abbreviated or dropped: "LORENA C. SILVA" = "Lorena
+    Silva" = "LORENASILVA").  Each row emits its keys (number plus joined
+    words, number plus first and last word joined); rows sharing a key are
+    linked, and persons are the connected groups.  Rows without a tax number
+    stay on their own.  Returns each distinct partner row with ``pessoa_id``
+    and the number of rows of that person.
     """
     s = (
         tables.read_table(spark, base_dir, "socios")
@@ -56,7 +60,9 @@ def partner_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     tokens = name_tokens("nome_do_socio_ou_razao_social")
     doc = F.col("cnpj_ou_cpf_do_socio")
     compact = F.concat_ws("|", doc, F.array_join(tokens, ""))
-    first_last = F.when(F.size(tokens) >= 2, F.concat_ws("|", doc, F.element_at(tokens, 1), F.element_at(tokens, -1)))
+    first_last = F.when(
+        F.size(tokens) >= 2, F.concat_ws("|", doc, F.concat(F.element_at(tokens, 1), F.element_at(tokens, -1)))
+    )
     keys = s.where(doc.isNotNull()).select("_id", F.explode(F.array_compact(F.array(compact, first_last))).alias("chave"))
     groups = _resolve(s, "_id", keys)
     sizes = groups.groupBy("grupo").agg(F.count(F.lit(1)).alias("linhas_da_pessoa"))

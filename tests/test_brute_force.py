@@ -252,3 +252,92 @@ def test_type_inference_against_python(spark, data_root):
         got = {r[1]: (r[2], r[3]) for r in inferred_types(raw, t).collect()}
         pdf = pd.read_parquet(f"{base}/{t}.parquet")
         assert got == {c: infer_py([None if pd.isna(v) else v for v in pdf[c]]) for c in raw.columns}
+
+
+def test_partner_resolution_links_name_variants(spark, tmp_path):
+    from cadastro.plans import matching
+    from cadastro.schemas import SOCIOS_COLUMNS, raw_schema
+
+    # Made-up partners: variants of one person share a masked number.
+    people = [
+        ("00000001", "2", "LORENA CUNHA SILVA", "***024035**"),
+        ("00000002", "2", "LORENASILVA", "***024035**"),
+        ("00000003", "2", "Lorena  Silva ", "***024035**"),
+        ("00000004", "2", "LORENA SILVA", "***999999**"),
+        ("00000005", "2", "MARIA SILVA", "***024035**"),
+        ("00000006", "2", "Lorena Vieira", "***018368**"),
+        ("00000007", "2", "LORENA ARAÚJO VIEIRA", "***018368**"),
+        ("00000008", "2", "LORENA VIEIRA", None),
+    ]
+    rows = [p + (None,) * (len(SOCIOS_COLUMNS) - 4) for p in people]
+    spark.createDataFrame(rows, raw_schema(SOCIOS_COLUMNS)).write.parquet(str(tmp_path / "socios.parquet"))
+    got = {r[0]: r[3] for r in matching.partner_entity_resolution(spark, str(tmp_path)).collect()}
+    assert got["00000001"] == got["00000002"] == got["00000003"]
+    assert got["00000006"] == got["00000007"]
+    others = [got["00000004"], got["00000005"], got["00000006"], got["00000008"], got["00000001"]]
+    assert len(set(others)) == len(others)
+
+
+def test_partner_resolution_matches_pairwise_union(spark, data_root):
+    from cadastro.plans import matching
+
+    base = f"{data_root}/sf0.01"
+    out = matching.partner_entity_resolution(spark, base).collect()
+    rows = [(r[0], r[1], r[2]) for r in out]
+
+    def words(name):
+        import unicodedata
+
+        folded = "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c)).upper()
+        return [w for w in re.sub("[^A-Z0-9]+", " ", folded).split(" ") if w]
+
+    keys = {}
+    for r in rows:
+        ks = set()
+        if r[2] is not None:
+            w = words(r[1])
+            ks.add(r[2] + "|" + "".join(w))
+            if len(w) >= 2:
+                ks.add(r[2] + "|" + w[0] + w[-1])
+        keys[r] = ks
+    parent = {r: r for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_key = collections.defaultdict(list)
+    for r, ks in keys.items():
+        for k in ks:
+            by_key[k].append(r)
+    for members in by_key.values():
+        for m in members[1:]:
+            parent[find(m)] = find(members[0])
+    want = collections.defaultdict(set)
+    for r in rows:
+        want[find(r)].add(r)
+    got = collections.defaultdict(set)
+    for r in out:
+        got[r[3]].add((r[0], r[1], r[2]))
+    assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
+
+
+def test_company_near_duplicates_group_by_name_key(spark, tmp_path):
+    from cadastro.plans import matching
+    from cadastro.schemas import EMPRESAS_COLUMNS, raw_schema
+
+    # Made-up companies: four spellings of one name, one different business.
+    names = [
+        ("00000005", " ACADEMIA PEDRA BRANCA LTDA.  "),
+        ("00000002", "Academia Pedra Branca S/A"),
+        ("00000009", "ACADEMIA PEDRA BRANCA LTDA - ME"),
+        ("00000003", "AÇADEMIA PEDRA BRANCA 12345678901"),
+        ("00000004", "PADARIA PEDRA BRANCA LTDA"),
+        ("00000006", None),
+    ]
+    rows = [(k, n) + (None,) * (len(EMPRESAS_COLUMNS) - 2) for k, n in names]
+    spark.createDataFrame(rows, raw_schema(EMPRESAS_COLUMNS)).write.parquet(str(tmp_path / "empresas.parquet"))
+    got = {r[0]: (r[2], r[4]) for r in matching.company_name_near_duplicates(spark, str(tmp_path)).collect()}
+    assert got == {k: ("00000002", 4) for k in ("00000005", "00000002", "00000009", "00000003")}
