@@ -70,5 +70,6 @@ def squeeze_upper(c) -> Column:
 
 
 def is_blank(c) -> Column:
-    """Not null, but empty or made only of white space (including no-break space)."""
-    return _col(c).isNotNull() & _col(c).rlike("^[\\s\\u00A0]*\\z")
+    """Not null, but empty or made only of spaces, tabs, carriage returns,
+    line feeds and no-break spaces."""
+    return _col(c).isNotNull() & _col(c).rlike("^[ \\t\\r\\n\\u00A0]*\\z")

@@ -239,6 +239,21 @@ def establishment_contacts_clean(spark: SparkSession, base_dir: str) -> DataFram
     return contacts_frame(tables.read_table(spark, base_dir, "estabelecimentos"))
 
 
+_CONTACTS = (
+    "c AS (SELECT cnpj_basico, cnpj_ordem, "
+    "lower(regexp_replace(correio_eletronico, '^\\s+|[\\s;]+$', '', 'g')) AS e, ddd_1, telefone_1, cep "
+    "FROM (SELECT DISTINCT cnpj_basico, cnpj_ordem, correio_eletronico, ddd_1, telefone_1, cep FROM estabelecimentos)), "
+    "k AS (SELECT cnpj_basico, cnpj_ordem, "
+    "CASE WHEN regexp_full_match(e, '[^@\\s]+@[^@\\s]+') AND regexp_full_match(split_part(e, '@', 2), '.+[.].+') "
+    "THEN e END AS email, "
+    "CASE WHEN regexp_full_match(ddd_1, '[0-9]{2}') AND regexp_full_match(telefone_1, '[0-9]{8,9}') "
+    "AND NOT regexp_full_match(telefone_1, '0+') THEN ddd_1 || telefone_1 END AS telefone, "
+    "CASE WHEN regexp_full_match(cep, '[0-9]{1,8}') AND lpad(cep, 8, '0') <> '00000000' THEN lpad(cep, 8, '0') END AS cep "
+    "FROM c)"
+)
+ESTABLISHMENT_CONTACTS_CLEAN_SQL = f"WITH {_CONTACTS} SELECT * FROM k"
+
+
 def email_domains_top(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` e-mail domains used by most establishments, ties kept."""
     c = establishment_contacts_clean(spark, base_dir).where(F.col("email").isNotNull())
@@ -248,6 +263,13 @@ def email_domains_top(spark: SparkSession, base_dir: str, k: int = 20) -> DataFr
     return top_k_with_ties(counts, "estabelecimentos", k).select("dominio", "estabelecimentos", "posicao")
 
 
+EMAIL_DOMAINS_TOP_SQL = (
+    f"WITH {_CONTACTS}, d AS (SELECT split_part(email, '@', 2) AS dominio, count(*) AS estabelecimentos FROM k "
+    "WHERE email IS NOT NULL GROUP BY 1) SELECT * FROM (SELECT dominio, estabelecimentos, "
+    "CAST(rank() OVER (ORDER BY estabelecimentos DESC) AS INTEGER) AS posicao FROM d) WHERE posicao <= 20"
+)
+
+
 def shared_phone_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Phones used by establishments of two or more companies."""
     c = establishment_contacts_clean(spark, base_dir).where(F.col("telefone").isNotNull())
@@ -258,6 +280,12 @@ def shared_phone_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+SHARED_PHONE_NUMBERS_SQL = (
+    f"WITH {_CONTACTS} SELECT telefone, count(DISTINCT cnpj_basico) AS empresas, count(*) AS estabelecimentos "
+    "FROM k WHERE telefone IS NOT NULL GROUP BY telefone HAVING count(DISTINCT cnpj_basico) >= 2"
+)
+
+
 def head_office_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Companies whose establishments do not include exactly one head office."""
     e = distinct_frame(tables.read_table(spark, base_dir, "estabelecimentos"), ["identificador_matriz_filial"])
@@ -285,6 +313,22 @@ def cnpj_check_digits(spark: SparkSession, base_dir: str) -> DataFrame:
     return expected.where(F.col("dv_esperado").isNull() | ~F.col("cnpj_dv").eqNullSafe(F.col("dv_esperado")))
 
 
+def _dv_sql(weights: list[int], digits: str) -> str:
+    terms = " + ".join(f"CAST(substr({digits}, {i + 1}, 1) AS INTEGER) * {w}" for i, w in enumerate(weights))
+    return f"(CASE WHEN ({terms}) % 11 < 2 THEN 0 ELSE 11 - ({terms}) % 11 END)"
+
+
+_N12 = "(cnpj_basico || cnpj_ordem)"
+_DV1 = _dv_sql([5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2], _N12)
+_DV2 = _dv_sql([6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2], f"({_N12} || CAST({_DV1} AS VARCHAR))")
+CNPJ_CHECK_DIGITS_SQL = (
+    "WITH t AS (SELECT DISTINCT cnpj_basico, cnpj_ordem, cnpj_dv FROM estabelecimentos), "
+    "x AS (SELECT *, CASE WHEN regexp_full_match(cnpj_basico, '[0-9]{8}') AND regexp_full_match(cnpj_ordem, '[0-9]{4}') "
+    f"THEN CAST({_DV1} AS VARCHAR) || CAST({_DV2} AS VARCHAR) END AS dv_esperado FROM t) "
+    "SELECT * FROM x WHERE dv_esperado IS NULL OR cnpj_dv IS DISTINCT FROM dv_esperado"
+)
+
+
 def approx_distinct_companies_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct companies per state (about 1% error).
 

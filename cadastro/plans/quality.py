@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cadastro.functions.parse import compact_date_class, format_thousands
 from cadastro.operators.profile import inferred_types, null_blank_profile
-from cadastro.schemas import ESTABELECIMENTO_DATE_COLUMNS, SOCIO_DATE_COLUMNS
+from cadastro.plans.oracle import date_sql
+from cadastro.schemas import ESTABELECIMENTO_DATE_COLUMNS, RAW_COLUMNS, SOCIO_DATE_COLUMNS
 from cadastro.sources import tables
 
 REGISTRY_TABLES = ["empresas", "estabelecimentos", "socios"]
@@ -29,11 +30,27 @@ def load_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union(parts).withColumn("linhas_formatadas", format_thousands("linhas"))
 
 
+LOAD_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS tabela, count(*) AS linhas, replace(format('{{:,}}', count(*)), ',', '.') AS linhas_formatadas FROM {t}"
+    for t in REGISTRY_TABLES
+)
+
+
 def null_profile_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null and blank counts for every raw column of the three tables (48 rows)."""
     return _union([null_blank_profile(tables.read_table(spark, base_dir, t), t) for t in REGISTRY_TABLES])
 
 
+# Blank: only spaces, tabs, carriage returns, line feeds and no-break spaces.
+_BLANK = "regexp_full_match({c}, '[ \\t\\r\\n\\x{{00A0}}]*')"
+NULL_PROFILE_RAW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS tabela, '{c}' AS coluna, count(*) AS linhas, count(*) - count({c}) AS nulos, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {_BLANK.format(c=c)}) AS vazios FROM {t}"
+    for t in REGISTRY_TABLES
+    for c in RAW_COLUMNS[t]
+)
+
+
 def _date_validity(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     aggs = []
     for i, c in enumerate(columns):
@@ -64,6 +81,22 @@ def compact_date_validity(spark: SparkSession, base_dir: str) -> DataFrame:
     ).unionByName(_date_validity(tables.read_table(spark, base_dir, "socios"), "socios", SOCIO_DATE_COLUMNS))
 
 
+def _validity_sql(table: str, c: str) -> str:
+    d = date_sql(c)
+    return (
+        f"SELECT '{table}' AS tabela, '{c}' AS coluna, count(*) - count({c}) AS nulos, "
+        f"count(*) FILTER (WHERE regexp_full_match({c}, '0+')) AS zeros, "
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '0+') AND ({d}) IS NULL) AS invalidos, "
+        f"count({d}) AS validos, count(*) FILTER (WHERE ({d}) < DATE '1582-10-15') AS antigos FROM {table}"
+    )
+
+
+COMPACT_DATE_VALIDITY_SQL = " UNION ALL ".join(
+    [_validity_sql("estabelecimentos", c) for c in ESTABELECIMENTO_DATE_COLUMNS]
+    + [_validity_sql("socios", c) for c in SOCIO_DATE_COLUMNS]
+)
+
+
 def orphan_establishments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Establishment rows whose root has no company row (null roots included)."""
     e = tables.read_table(spark, base_dir, "estabelecimentos").select("cnpj_basico", "cnpj_ordem", "cnpj_dv", "uf")

@@ -69,3 +69,10 @@ def test_trailing_line_breaks_are_not_ignored(spark):
     assert one_column(spark, ["1234567\n", "12\r"], clean_cep) == [None, None]
     assert one_column(spark, ["50,00\n"], decimal_comma_double) == [50.0]
     assert one_column(spark, ["x@y.com\n"], clean_email) == ["x@y.com"]
+
+
+def test_blank_is_spaces_tabs_breaks_and_no_break_space(spark):
+    from cadastro.functions.text import is_blank
+
+    values = ["", " ", "\t\r\n", " ", "\f", "0", "null", None, " a "]
+    assert one_column(spark, values, is_blank) == [True, True, True, True, False, False, False, False, False]

@@ -43,6 +43,13 @@ CASES = [
     (quality.orphan_establishments, quality.ORPHAN_ESTABLISHMENTS_SQL),
     (quality.companies_without_establishments, quality.COMPANIES_WITHOUT_ESTABLISHMENTS_SQL),
     (quality.duplicate_rows_report, quality.DUPLICATE_ROWS_REPORT_SQL),
+    (quality.load_row_counts, quality.LOAD_ROW_COUNTS_SQL),
+    (quality.null_profile_raw_tables, quality.NULL_PROFILE_RAW_TABLES_SQL),
+    (quality.compact_date_validity, quality.COMPACT_DATE_VALIDITY_SQL),
+    (establishments.establishment_contacts_clean, establishments.ESTABLISHMENT_CONTACTS_CLEAN_SQL),
+    (establishments.email_domains_top, establishments.EMAIL_DOMAINS_TOP_SQL),
+    (establishments.shared_phone_numbers, establishments.SHARED_PHONE_NUMBERS_SQL),
+    (establishments.cnpj_check_digits, establishments.CNPJ_CHECK_DIGITS_SQL),
     (feed.status_transition_counts, feed.STATUS_TRANSITION_COUNTS_SQL),
     (feed.status_history_periods, feed.STATUS_HISTORY_PERIODS_SQL),
     (feed.establishment_event_sessions, feed.ESTABLISHMENT_EVENT_SESSIONS_SQL),
