@@ -8,7 +8,6 @@ that copy.
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +30,6 @@ from cadastro.sources.layouts import (
     read_parquet,
 )
 
-LOG = logging.getLogger(__name__)
-
 BY_SIZE = "parquet_by_porte"
 PARTITION_COLUMNS = {BY_SIZE: "porte_da_empresa"}
 LAYOUTS = {
@@ -73,7 +70,7 @@ def run_registry_batch(spark: SparkSession, inputs: dict[str, str], out_dir: str
     """The whole batch from one entry point.
 
     ``inputs`` maps ``empresas``, ``estabelecimentos`` and ``socios`` to their
-    export files.  Loads each table (logging its row count with thousands
+    export files.  Loads each table (printing its row count with thousands
     separators), writes the thirteen outputs, then writes every report under
     ``<out_dir>/relatorios``.  Every output is replaced on rerun.  Returns one
     row per output with the number of rows read back from it.
@@ -84,7 +81,7 @@ def run_registry_batch(spark: SparkSession, inputs: dict[str, str], out_dir: str
     def load(kind: str):
         raw = load_export(spark, kind, inputs[kind])
         n = raw.agg(format_thousands(F.count(F.lit(1))).alias("n")).first()["n"]
-        LOG.warning("%s: %s linhas carregadas", kind, n)
+        print(f"{kind}: {n} linhas carregadas", flush=True)
         return etl_table(spark, kind, inputs[kind], out)
 
     # The three tables are independent: load and publish them side by side.

@@ -91,3 +91,17 @@ def test_raw_schema_reads_headerless_lines(spark):
         ("00000002", 'BAR "X"; LTDA', "2062", "49", "0000150,00", "01", None),
         ("00000006", None, "1244", "05", None, "05", "UNIAO"),
     ]
+
+
+def test_state_folders_prune_and_match_the_input(spark, data_root):
+    from cadastro.plans.establishments import distinct_establishments_frame
+
+    base = f"{data_root}/sf0.01"
+    out = tempfile.mkdtemp(prefix="cadastro-uf-") + "/t"
+    counts = {r[0]: r[1] for r in exports.establishments_by_state_partitions(spark, base, out).collect()}
+    d = distinct_establishments_frame(spark, base)
+    assert counts == {r[0]: r[1] for r in d.groupBy("uf").count().collect()}
+    one = exports.read_state_folder(spark, out, d.schema, "SP")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(uf" in plan and "= SP" in plan
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, d.where(F.col("uf") == "SP").select(*one.columns).collect()))
