@@ -341,3 +341,20 @@ def test_company_near_duplicates_group_by_name_key(spark, tmp_path):
     spark.createDataFrame(rows, raw_schema(EMPRESAS_COLUMNS)).write.parquet(str(tmp_path / "empresas.parquet"))
     got = {r[0]: (r[2], r[4]) for r in matching.company_name_near_duplicates(spark, str(tmp_path)).collect()}
     assert got == {k: ("00000002", 4) for k in ("00000005", "00000002", "00000009", "00000003")}
+
+
+def test_status_merge_is_order_and_batch_independent(spark, data_root):
+    from cadastro.plans import feed as feed_plans
+    from cadastro.sources import tables
+
+    base = f"{data_root}/odd"
+    target = feed_plans.status_table_from_establishments(tables.establishments(spark, base))
+    events = tables.feed(spark, base)
+    once = feed_plans.apply_status_events(target, events)
+    twice = feed_plans.apply_status_events(once, events)
+    late_half = events.where(F.col("id_evento") % 2 == 1)
+    early_half = events.where(F.col("id_evento") % 2 == 0)
+    batched = feed_plans.apply_status_events(feed_plans.apply_status_events(target, late_half), early_half)
+    want = sorted(map(tuple, once.collect()), key=repr)
+    assert sorted(map(tuple, twice.collect()), key=repr) == want
+    assert sorted(map(tuple, batched.collect()), key=repr) == want
