@@ -1,7 +1,7 @@
 """Column names and Spark schemas of the registry tables.
 
-The export files carry no header, so the column order below is the contract
-with the files: the i-th field of a line is the i-th name.  Every raw column is
+The export files carry no header, so the column order below is what names
+their fields: the i-th field of a line is the i-th name.  Every raw column is
 text; typed tables convert only share capital (to double) and the compact
 ``yyyyMMdd`` dates (to date).
 """
