@@ -47,3 +47,25 @@ def ultimate_controllers(spark: SparkSession, base_dir: str) -> DataFrame:
     return tops.select(
         F.col("origem").alias("cnpj_basico"), F.col("node").alias("controlador_final"), F.col("niveis").cast("int")
     )
+
+
+_LINKS = (
+    "links AS (SELECT DISTINCT cnpj_basico AS a, substr(cnpj_ou_cpf_do_socio, 1, 8) AS b FROM socios "
+    "WHERE identificador_de_socio = '1' AND regexp_full_match(cnpj_ou_cpf_do_socio, '[0-9]{14}'))"
+)
+CORPORATE_GROUPS_SQL = (
+    f"WITH RECURSIVE {_LINKS}, edges AS (SELECT a, b FROM links WHERE a <> b UNION SELECT b, a FROM links WHERE a <> b), "
+    "nodes AS (SELECT cnpj_basico AS n FROM empresas UNION SELECT a FROM links UNION SELECT b FROM links), "
+    "reach(n, m) AS (SELECT n, n FROM nodes UNION SELECT r.n, e.b FROM reach r JOIN edges e ON e.a = r.m) "
+    "SELECT n AS cnpj_basico, min(m) AS grupo, count(*) AS tamanho FROM reach GROUP BY n"
+)
+# Walks keep their path, so a loop is never entered twice; the shortest walk
+# to each top gives the number of levels.
+ULTIMATE_CONTROLLERS_SQL = (
+    f"WITH RECURSIVE {_LINKS}, h AS (SELECT a AS x, b AS y FROM links WHERE a <> b), "
+    "walk(o, n, d, p) AS (SELECT DISTINCT cnpj_basico, cnpj_basico, 0, [cnpj_basico] FROM empresas "
+    "UNION ALL SELECT w.o, h.y, w.d + 1, list_append(w.p, h.y) FROM walk w JOIN h ON h.x = w.n "
+    "WHERE NOT list_contains(w.p, h.y)) "
+    "SELECT o AS cnpj_basico, n AS controlador_final, CAST(min(d) AS INTEGER) AS niveis FROM walk "
+    "WHERE n NOT IN (SELECT x FROM h) GROUP BY o, n"
+)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cadastro.plans import companies, establishments, feed, joined, partners, profiles, quality
+from cadastro.plans import companies, establishments, feed, groups, joined, partners, profiles, quality
 from tests.conftest import duck, multiset
 
 CASES = [
@@ -56,6 +56,8 @@ CASES = [
     (feed.late_events_quarantine, feed.LATE_EVENTS_QUARANTINE_SQL),
     (feed.feed_orphan_events, feed.FEED_ORPHAN_EVENTS_SQL),
     (feed.status_current_merge, feed.STATUS_CURRENT_MERGE_SQL),
+    (groups.corporate_groups, groups.CORPORATE_GROUPS_SQL),
+    (groups.ultimate_controllers, groups.ULTIMATE_CONTROLLERS_SQL),
 ]
 
 
