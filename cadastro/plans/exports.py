@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cadastro.functions.parse import GREGORIAN_START
 from cadastro.operators.typed import type_companies, type_establishments, type_partners
 from cadastro.plans.establishments import distinct_establishments_frame
+from cadastro.plans.oracle import EMPRESAS_T, capital_sql
 from cadastro.schemas import EMPRESAS_COLUMNS, EMPRESAS_TYPED, RAW_COLUMNS
 from cadastro.session import work_dir
 from cadastro.sources import dialect, tables
@@ -47,6 +48,25 @@ def raw_export_parse(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return stored
 
 
+# The dialect in DuckDB's regular expressions: one field after its ';', and a
+# whole line made only of well-formed fields.
+_FIELD_SQL = """';("(?:[^"]|"")*"|[^;"][^;]*|)'"""
+_LINE_SQL = """'(?:;(?:"(?:[^"]|"")*"|[^;"][^;]*)?)*'"""
+PARSED_LINES_SQL = (
+    "parsed AS (SELECT arquivo, numero_linha, split_part(arquivo, '_', 1) AS tipo, t, "
+    f"CASE WHEN regexp_full_match(';' || t, {_LINE_SQL}) THEN list_transform(regexp_extract_all(';' || t, {_FIELD_SQL}, 1), "
+    "lambda f: CASE WHEN f = '' THEN NULL WHEN f[1] = '\"' THEN replace(f[2:-2], '\"\"', '\"') ELSE f END) END AS campos "
+    "FROM (SELECT arquivo, numero_linha, regexp_replace(linha, '\r$', '') AS t FROM linhas_exportacao) WHERE t <> ''), "
+    "checked AS (SELECT *, CASE WHEN campos IS NULL THEN 'aspas' WHEN contains(t, chr(65533)) THEN 'codificacao' "
+    "WHEN len(campos) IS DISTINCT FROM (CASE tipo WHEN 'empresas' THEN 7 WHEN 'estabelecimentos' THEN 30 "
+    "WHEN 'socios' THEN 11 END) THEN 'campos' END AS motivo FROM parsed)"
+)
+RAW_EXPORT_PARSE_SQL = (
+    f"WITH {PARSED_LINES_SQL} SELECT arquivo, numero_linha, tipo, CAST(len(campos) AS INTEGER) AS n_campos, campos, "
+    "motivo IS NULL AS valido, motivo FROM checked"
+)
+
+
 def export_company_rows(lines: DataFrame) -> DataFrame:
     """Typed company rows from valid ``empresas`` lines with a non-empty root,
     keeping the file and line they came from."""
@@ -80,6 +100,17 @@ def companies_upsert_from_export(spark: SparkSession, base_dir: str, out_dir: st
     return read_parquet(spark, target, merged.schema)
 
 
+COMPANIES_UPSERT_FROM_EXPORT_SQL = (
+    f"WITH {PARSED_LINES_SQL}, src AS (SELECT arquivo, numero_linha, campos[1] AS cnpj_basico, campos[2] AS r, "
+    "campos[3] AS n, campos[4] AS q, campos[5] AS c, campos[6] AS p, campos[7] AS e FROM checked "
+    "WHERE motivo IS NULL AND tipo = 'empresas' AND campos[1] IS NOT NULL AND campos[1] <> ''), "
+    "win AS (SELECT DISTINCT ON (cnpj_basico) * FROM src ORDER BY cnpj_basico, arquivo DESC, numero_linha DESC), "
+    f"{EMPRESAS_T}, cur AS (SELECT DISTINCT * FROM empresas_t) "
+    f"SELECT cnpj_basico, r, n, q, {capital_sql('c')}, p, e, 'exportacao' FROM win "
+    "UNION ALL SELECT *, 'tabela' FROM cur WHERE cnpj_basico NOT IN (SELECT cnpj_basico FROM win)"
+)
+
+
 def csv_roundtrip_companies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write typed companies as headerless ``;`` CSV and read them back unchanged."""
     target = out_dir or work_dir(spark, "empresas-csv")

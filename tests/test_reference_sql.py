@@ -2,7 +2,7 @@
 
 import pytest
 
-from cadastro.plans import companies, establishments, feed, groups, joined, partners, profiles, quality
+from cadastro.plans import companies, establishments, exports, feed, groups, joined, partners, profiles, quality
 from tests.conftest import duck, multiset
 
 CASES = [
@@ -58,6 +58,8 @@ CASES = [
     (feed.status_current_merge, feed.STATUS_CURRENT_MERGE_SQL),
     (groups.corporate_groups, groups.CORPORATE_GROUPS_SQL),
     (groups.ultimate_controllers, groups.ULTIMATE_CONTROLLERS_SQL),
+    (exports.raw_export_parse, exports.RAW_EXPORT_PARSE_SQL),
+    (exports.companies_upsert_from_export, exports.COMPANIES_UPSERT_FROM_EXPORT_SQL),
 ]
 
 
