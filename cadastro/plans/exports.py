@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadastro.functions.parse import GREGORIAN_START
 from cadastro.operators.typed import type_companies, type_establishments, type_partners
 from cadastro.plans.establishments import distinct_establishments_frame
-from cadastro.plans.oracle import EMPRESAS_T, capital_sql
+from cadastro.plans.oracle import EMPRESAS_T, ESTABELECIMENTOS_D, ESTABELECIMENTOS_T, capital_sql
 from cadastro.schemas import EMPRESAS_COLUMNS, EMPRESAS_TYPED, RAW_COLUMNS
 from cadastro.session import work_dir
 from cadastro.sources import dialect, tables
@@ -118,6 +118,9 @@ def csv_roundtrip_companies(spark: SparkSession, base_dir: str, out_dir: str | N
     return dialect.read_csv(spark, target, EMPRESAS_TYPED, multi_line=True, header=False)
 
 
+CSV_ROUNDTRIP_COMPANIES_SQL = f"WITH {EMPRESAS_T} SELECT * FROM empresas_t"
+
+
 def companies_by_size_partitions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish companies split by size class, read the folders back, count rows per folder."""
     target = out_dir or work_dir(spark, "empresas-por-porte")
@@ -126,6 +129,9 @@ def companies_by_size_partitions(spark: SparkSession, base_dir: str, out_dir: st
     return back.groupBy("porte_da_empresa").agg(F.count(F.lit(1)).alias("linhas"))
 
 
+COMPANIES_BY_SIZE_PARTITIONS_SQL = "SELECT porte_da_empresa, count(*) AS linhas FROM empresas GROUP BY porte_da_empresa"
+
+
 def ancient_dates_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows with a date before 1582-10-15, as read back from Parquet (never shifted)."""
     typed = tables.establishments(spark, base_dir)
@@ -139,6 +145,14 @@ def ancient_dates_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | N
     return back.where(old).select("cnpj_basico", "cnpj_ordem", "cnpj_dv", *dates)
 
 
+ANCIENT_DATES_ROUNDTRIP_SQL = (
+    f"WITH {ESTABELECIMENTOS_T} SELECT cnpj_basico, cnpj_ordem, cnpj_dv, data_situacao_cadastral, "
+    "data_de_inicio_atividade, data_da_situacao_especial FROM estabelecimentos_t "
+    "WHERE data_situacao_cadastral < DATE '1582-10-15' OR data_de_inicio_atividade < DATE '1582-10-15' "
+    "OR data_da_situacao_especial < DATE '1582-10-15'"
+)
+
+
 def establishments_by_state_partitions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish deduplicated establishments split by state and count rows per state folder."""
     d = distinct_establishments_frame(spark, base_dir)
@@ -148,6 +162,11 @@ def establishments_by_state_partitions(spark: SparkSession, base_dir: str, out_d
     return back.groupBy("uf").agg(F.count(F.lit(1)).alias("linhas"))
 
 
+ESTABLISHMENTS_BY_STATE_PARTITIONS_SQL = (
+    f"WITH {ESTABELECIMENTOS_T}, {ESTABELECIMENTOS_D} SELECT uf, count(*) AS linhas FROM estabelecimentos_d GROUP BY uf"
+)
+
+
 def read_state_folder(spark: SparkSession, path: str, schema, uf: str) -> DataFrame:
     """Rows of one state from the split layout; the filter prunes the other folders."""
     return read_parquet(spark, path, schema).where(F.col("uf") == uf)

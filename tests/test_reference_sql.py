@@ -60,6 +60,10 @@ CASES = [
     (groups.ultimate_controllers, groups.ULTIMATE_CONTROLLERS_SQL),
     (exports.raw_export_parse, exports.RAW_EXPORT_PARSE_SQL),
     (exports.companies_upsert_from_export, exports.COMPANIES_UPSERT_FROM_EXPORT_SQL),
+    (exports.csv_roundtrip_companies, exports.CSV_ROUNDTRIP_COMPANIES_SQL),
+    (exports.companies_by_size_partitions, exports.COMPANIES_BY_SIZE_PARTITIONS_SQL),
+    (exports.ancient_dates_roundtrip, exports.ANCIENT_DATES_ROUNDTRIP_SQL),
+    (exports.establishments_by_state_partitions, exports.ESTABLISHMENTS_BY_STATE_PARTITIONS_SQL),
 ]
 
 
