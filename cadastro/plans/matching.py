@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadastro.functions.text import fold_accents_upper
 from cadastro.operators.graph import connected_components
+from cadastro.session import ensure_checkpoint_dir
 from cadastro.sources import tables
 
 # Legal-form words that do not distinguish one company name from another.
@@ -26,15 +27,25 @@ def name_tokens(c) -> Column:
 
 
 def _resolve(records: DataFrame, record_id: str, keys: DataFrame) -> DataFrame:
-    """Connected components over record -> key edges; returns record id -> group id."""
-    edges = keys.select(F.concat(F.lit("r:"), F.col(record_id)).alias("src"), F.concat(F.lit("k:"), "chave").alias("dst"))
-    nodes = records.select(F.concat(F.lit("r:"), F.col(record_id)).alias("node"))
+    """Connected components over record -> key edges; returns record id -> group id.
+
+    Only keys held by two or more records can link anything, so the graph is
+    built from those alone (a combinable count per key finds them); every
+    other record is a group of its own.
+    """
+    shared = keys.groupBy("chave").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("chave")
+    linking = keys.join(shared, "chave", "left_semi")
+    edges = linking.select(F.concat(F.lit("r:"), F.col(record_id)).alias("src"), F.concat(F.lit("k:"), "chave").alias("dst"))
+    nodes = edges.select(F.col("src").alias("node"))
     labels = connected_components(nodes, edges).where(F.col("node").startswith("r:"))
     # Group id: the smallest record id of the component.
     first = labels.groupBy("component").agg(F.min("node").alias("_grupo"))
-    return labels.join(first, "component").select(
+    linked = labels.join(first, "component").select(
         F.substring("node", 3, 1_000_000).alias(record_id), F.substring("_grupo", 3, 1_000_000).alias("grupo")
     )
+    return records.select(record_id).join(linked, record_id, "left").select(
+        record_id, F.coalesce("grupo", F.col(record_id)).alias("grupo")
+    )
 
 
 def partner_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,6 +68,9 @@ def partner_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
         .distinct()
         .withColumn("_id", F.sha2(F.concat_ws("\u0001", "cnpj_basico", "nome_do_socio_ou_razao_social", F.coalesce("cnpj_ou_cpf_do_socio", F.lit(""))), 256))
     )
+    # Keys, the graph and the final join all start from these rows: store them once.
+    ensure_checkpoint_dir(spark)
+    s = s.checkpoint()
     tokens = name_tokens("nome_do_socio_ou_razao_social")
     doc = F.col("cnpj_ou_cpf_do_socio")
     compact = F.concat_ws("|", doc, F.array_join(tokens, ""))
