@@ -387,3 +387,43 @@ def stratified_sample_establishments(
     """One-percent sample of establishments within each state."""
     d = distinct_frame(tables.read_table(spark, base_dir, "estabelecimentos"), ["uf"])
     return stratified_sample_frame(d, "uf", fraction, seed)
+
+
+def activity_concentration_by_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How concentrated each municipality's economy is in few main activities.
+
+    Over active establishments with a main activity code: per (uf,
+    municipio), the number of establishments, of distinct activities, the
+    largest activity's share and the Herfindahl index (sum of squared
+    activity shares, 1 when one activity holds everything).  Counts per
+    (municipality, activity) are combined inside each task, so a dominant
+    municipality costs no more than the others.
+    """
+    d = distinct_establishments_frame(spark, base_dir, ["uf", "municipio", "situacao_cadastral", "cnae_fiscal_principal"])
+    per_activity = (
+        d.where((F.col("situacao_cadastral") == ACTIVE) & F.col("cnae_fiscal_principal").isNotNull())
+        .groupBy("uf", "municipio", "cnae_fiscal_principal")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = per_activity.groupBy("uf", "municipio").agg(
+        F.sum("n").alias("ativos"),
+        F.count(F.lit(1)).alias("atividades"),
+        F.max("n").alias("_maior"),
+        F.sum(F.col("n") * F.col("n")).alias("_quadrados"),
+    )
+    return totals.select(
+        "uf",
+        "municipio",
+        F.col("ativos").cast("long").alias("ativos"),
+        F.col("atividades").cast("long").alias("atividades"),
+        (F.col("_maior") / F.col("ativos")).alias("maior_participacao"),
+        (F.col("_quadrados") / (F.col("ativos") * F.col("ativos"))).alias("indice_herfindahl"),
+    )
+
+
+ACTIVITY_CONCENTRATION_BY_MUNICIPALITY_SQL = _D + (
+    "SELECT uf, municipio, sum(n)::BIGINT AS ativos, count(*)::BIGINT AS atividades, max(n) / sum(n) AS maior_participacao, "
+    "sum(n * n) / (sum(n) * sum(n)) AS indice_herfindahl FROM (SELECT uf, municipio, cnae_fiscal_principal, count(*) AS n "
+    "FROM estabelecimentos_d WHERE situacao_cadastral = '02' AND cnae_fiscal_principal IS NOT NULL "
+    "GROUP BY uf, municipio, cnae_fiscal_principal) GROUP BY uf, municipio"
+)

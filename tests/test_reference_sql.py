@@ -50,6 +50,7 @@ CASES = [
     (establishments.email_domains_top, establishments.EMAIL_DOMAINS_TOP_SQL),
     (establishments.shared_phone_numbers, establishments.SHARED_PHONE_NUMBERS_SQL),
     (establishments.cnpj_check_digits, establishments.CNPJ_CHECK_DIGITS_SQL),
+    (establishments.activity_concentration_by_municipality, establishments.ACTIVITY_CONCENTRATION_BY_MUNICIPALITY_SQL),
     (feed.status_transition_counts, feed.STATUS_TRANSITION_COUNTS_SQL),
     (feed.status_history_periods, feed.STATUS_HISTORY_PERIODS_SQL),
     (feed.establishment_event_sessions, feed.ESTABLISHMENT_EVENT_SESSIONS_SQL),
