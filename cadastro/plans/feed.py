@@ -43,7 +43,7 @@ def micros_between(start: str, end: str):
 
 def on_time(evento_em: str = "evento_em", recebido_em: str = "recebido_em"):
     """Arrived before the event's day plus the allowance, at 00:00."""
-    deadline = F.to_timestamp_ntz(F.date_add(F.to_date(F.col(evento_em)), ALLOWANCE_DAYS).cast("string"))
+    deadline = F.date_add(F.to_date(F.col(evento_em)), ALLOWANCE_DAYS).cast("timestamp_ntz")
     return F.col(recebido_em) < deadline
 
 

@@ -55,7 +55,7 @@ def start_feed_ingest(
 
 
 def _day_start(col) -> F.Column:
-    return F.to_timestamp_ntz(F.to_date(col).cast("string"))
+    return F.to_date(col).cast("timestamp_ntz")
 
 
 def start_daily_status_counts(
@@ -67,7 +67,7 @@ def start_daily_status_counts(
         F.col("situacao_cadastral").isNotNull() & on_time()
     )
     ev = ev.withColumn("dia", F.to_date("evento_em")).withColumn(
-        "_deadline", F.to_timestamp_ntz(F.date_add("dia", ALLOWANCE_DAYS).cast("string"))
+        "_deadline", F.date_add("dia", ALLOWANCE_DAYS).cast("timestamp_ntz")
     )
     keys = T.StructType([T.StructField("dia", T.DateType()), T.StructField("situacao_cadastral", T.StringType())])
     counts = count_until_deadline(ev, ["dia", "situacao_cadastral"], keys, "_deadline", "eventos")
