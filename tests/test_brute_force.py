@@ -358,3 +358,45 @@ def test_status_merge_is_order_and_batch_independent(spark, data_root):
     want = sorted(map(tuple, once.collect()), key=repr)
     assert sorted(map(tuple, twice.collect()), key=repr) == want
     assert sorted(map(tuple, batched.collect()), key=repr) == want
+
+
+def test_components_on_long_chains_and_loops(spark):
+    from cadastro.operators.graph import connected_components
+
+    # Made-up graph: a 300-node chain in shuffled labels, a loop, a star and isolated nodes.
+    import random
+
+    rnd = random.Random(7)
+    labels = [f"n{i:04d}" for i in range(600)]
+    rnd.shuffle(labels)
+    edges = [(labels[i], labels[i + 1]) for i in range(299)]
+    edges += [(labels[300 + i], labels[300 + (i + 1) % 50]) for i in range(50)]
+    edges += [(labels[400], labels[401 + i]) for i in range(60)]
+    nodes = spark.createDataFrame([(x,) for x in labels], "node string")
+    got = {r[0]: r[1] for r in connected_components(nodes, spark.createDataFrame(edges, "src string, dst string")).collect()}
+    parent = {x: x for x in labels}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = collections.defaultdict(list)
+    for x in labels:
+        members[find(x)].append(x)
+    want = {x: min(group) for group in members.values() for x in group}
+    assert got == want
+
+
+def test_reachability_stops_on_loops(spark):
+    from cadastro.operators.graph import reachable
+
+    # Made-up holdings: a -> b -> c -> a loop with an exit c -> d.
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "src string, dst string")
+    starts = spark.createDataFrame([("a", "a"), ("d", "d")], "origem string, node string")
+    got = sorted(tuple(r) for r in reachable(starts, edges).collect())
+    assert got == [("a", "a", 0), ("a", "b", 1), ("a", "c", 2), ("a", "d", 3), ("d", "d", 0)]
