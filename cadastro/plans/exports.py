@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from cadastro.operators.typed import type_companies, type_establishments, type_p
 from cadastro.plans.establishments import distinct_establishments_frame
 from cadastro.plans.oracle import EMPRESAS_T, ESTABELECIMENTOS_D, ESTABELECIMENTOS_T, capital_sql
 from cadastro.schemas import EMPRESAS_COLUMNS, EMPRESAS_TYPED, RAW_COLUMNS
-from cadastro.session import work_dir
+from cadastro.session import run_concurrently, work_dir
 from cadastro.sources import dialect, tables
 from cadastro.sources.export_lines import fields_to_columns, parse_export_lines
 from cadastro.sources.layouts import read_parquet, write_parquet
@@ -21,16 +23,17 @@ TYPERS = {"empresas": type_companies, "estabelecimentos": type_establishments, "
 def publish_parsed_lines(parsed: DataFrame, out_dir: str) -> dict[str, str]:
     """Write valid lines as typed rows per file kind and invalid ones to quarantine."""
     out = out_dir.rstrip("/")
-    paths = {}
+    outputs = {}
     for kind, columns in RAW_COLUMNS.items():
         rows = fields_to_columns(parsed.where(F.col("valido") & (F.col("tipo") == kind)), columns)
-        paths[kind] = f"{out}/validas/{kind}"
-        write_parquet(TYPERS[kind](rows), paths[kind])
-    paths["quarentena"] = f"{out}/quarentena"
-    write_parquet(
-        parsed.where(~F.col("valido")).select("arquivo", "numero_linha", "tipo", "motivo"), paths["quarentena"]
+        outputs[kind] = (TYPERS[kind](rows), f"{out}/validas/{kind}")
+    outputs["quarentena"] = (
+        parsed.where(~F.col("valido")).select("arquivo", "numero_linha", "tipo", "motivo"),
+        f"{out}/quarentena",
     )
-    return paths
+    # Independent writes over the same stored parse: run them side by side.
+    run_concurrently({name: partial(write_parquet, df, path) for name, (df, path) in outputs.items()})
+    return {name: path for name, (_, path) in outputs.items()}
 
 
 def raw_export_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
