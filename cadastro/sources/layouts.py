@@ -12,6 +12,7 @@ CSV input is parsed once, not once per layout.
 
 from __future__ import annotations
 
+import threading
 from contextlib import contextmanager
 from functools import partial
 
@@ -31,19 +32,33 @@ PARQUET_SINGLE = "parquet_single"
 PARQUET_BY_PREFIX = "parquet_by_"
 
 
+_REBASE_KEY = "spark.sql.parquet.datetimeRebaseModeInWrite"
+_rebase_lock = threading.Lock()
+_rebase_users = 0
+_rebase_previous: str | None = None
+
+
 @contextmanager
 def proleptic_parquet_dates(spark: SparkSession):
     """Write Parquet dates as written (proleptic Gregorian), so days before
-    1582 are never shifted, whatever the session's default; restores the
-    previous setting afterwards."""
-    key = "spark.sql.parquet.datetimeRebaseModeInWrite"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "CORRECTED")
+    1582 are never shifted, whatever the session's default.
+
+    Writes may run from several threads at once: the setting is switched by
+    the first writer and restored when the last one finishes.
+    """
+    global _rebase_users, _rebase_previous
+    with _rebase_lock:
+        if _rebase_users == 0:
+            _rebase_previous = spark.conf.get(_REBASE_KEY, None)
+            spark.conf.set(_REBASE_KEY, "CORRECTED")
+        _rebase_users += 1
     try:
         yield
     finally:
-        if previous is not None:
-            spark.conf.set(key, previous)
+        with _rebase_lock:
+            _rebase_users -= 1
+            if _rebase_users == 0 and _rebase_previous is not None:
+                spark.conf.set(_REBASE_KEY, _rebase_previous)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
