@@ -105,3 +105,18 @@ def test_state_folders_prune_and_match_the_input(spark, data_root):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(uf" in plan and "= SP" in plan
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, d.where(F.col("uf") == "SP").select(*one.columns).collect()))
+
+
+def test_concurrent_writes_keep_ancient_dates(spark):
+    from cadastro.session import run_concurrently
+
+    spark.conf.set("spark.sql.parquet.datetimeRebaseModeInWrite", "LEGACY")
+    try:
+        df = spark.createDataFrame([(dt.date(1200, 3, 1),)], "d date")
+        root = tempfile.mkdtemp(prefix="cadastro-conc-")
+        paths = [f"{root}/t{i}" for i in range(6)]
+        run_concurrently({p: (lambda p=p: write_parquet(df, p)) for p in paths})
+        assert all(read_parquet(spark, p, df.schema).first()[0] == dt.date(1200, 3, 1) for p in paths)
+        assert spark.conf.get("spark.sql.parquet.datetimeRebaseModeInWrite") == "LEGACY"
+    finally:
+        spark.conf.set("spark.sql.parquet.datetimeRebaseModeInWrite", "CORRECTED")
