@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files of datasets that are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (deduplication ids, open days and windows) lives in
+    # RocksDB on local disk instead of the JVM heap, so it can grow large.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
