@@ -44,6 +44,15 @@ def compact_date(c) -> Column:
     return F.when(text.rlike(_COMPACT_DATE), F.try_to_date(text, "yyyyMMdd"))
 
 
+def compact_date_from_year(c, year: int) -> Column:
+    """Text-level condition implied by "the compact date parses to a year >=
+    ``year``" (a four-digit year): the text compares at or above the year's
+    digits.  It is a plain string comparison, so Parquet scans can use it
+    against row-group statistics; the exact test on the parsed date still
+    follows."""
+    return _col(c) >= F.lit(f"{year:04d}")
+
+
 def compact_date_class(c) -> Column:
     """Quality class of a compact date: nulo, zero, invalido, antigo or valido."""
     text = _col(c)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastro.functions.parse import compact_date, compact_date_from_year
 from cadastro.plans.oracle import EMPRESAS_T, ESTABELECIMENTOS_T
 from cadastro.schemas import EMPRESAS_COLUMNS, ESTABELECIMENTOS_COLUMNS
 from cadastro.sources import tables
@@ -19,6 +20,12 @@ COMPANIES_VIEW = "empresas_tipadas"
 FROM_YEAR = 2010
 
 
+def type_establishments_dates(df: DataFrame) -> DataFrame:
+    """Parse whichever compact date columns ``df`` carries."""
+    dates = [c for c in ("data_situacao_cadastral", "data_de_inicio_atividade", "data_da_situacao_especial") if c in df.columns]
+    return df.withColumns({c: compact_date(c) for c in dates})
+
+
 def with_company_frame(establishments: DataFrame, companies: DataFrame) -> DataFrame:
     """Inner join on the root number: the key once and first, then the other
     29 establishment columns, then the other 6 company columns.
@@ -63,10 +70,9 @@ def starts_per_year_frame(establishments: DataFrame, companies: DataFrame, from_
 
 def establishment_starts_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joined establishment rows per activity start year from 2010 on."""
-    return starts_per_year_frame(
-        tables.establishments(spark, base_dir).select("cnpj_basico", "data_de_inicio_atividade"),
-        tables.read_table(spark, base_dir, "empresas").select("cnpj_basico"),
-    )
+    raw = tables.read_table(spark, base_dir, "estabelecimentos").select("cnpj_basico", "data_de_inicio_atividade")
+    started = type_establishments_dates(raw.where(compact_date_from_year("data_de_inicio_atividade", FROM_YEAR)))
+    return starts_per_year_frame(started, tables.read_table(spark, base_dir, "empresas").select("cnpj_basico"))
 
 
 ESTABLISHMENT_STARTS_PER_YEAR_SQL = _JOINED + (

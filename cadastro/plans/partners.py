@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastro.functions.parse import compact_date_from_year
 from cadastro.functions.text import squeeze_upper
+from cadastro.operators.typed import type_partners
 from cadastro.operators.profile import null_counts
 from cadastro.plans.oracle import SOCIOS_T
 from cadastro.sources import tables
@@ -89,8 +91,9 @@ PARTNER_NAME_PREFIX_SUFFIX_SQL = (
 
 def partner_entries_per_year(spark: SparkSession, base_dir: str, from_year: int = 2010) -> DataFrame:
     """Partner rows per entry year from ``from_year`` on, ascending."""
+    raw = tables.read_table(spark, base_dir, "socios").where(compact_date_from_year("data_de_entrada_sociedade", from_year))
     return (
-        entry_years_frame(tables.partners(spark, base_dir))
+        entry_years_frame(type_partners(raw))
         .where(F.col("ano_de_entrada") >= from_year)
         .groupBy("ano_de_entrada")
         .count()

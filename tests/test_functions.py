@@ -76,3 +76,17 @@ def test_blank_is_spaces_tabs_breaks_and_no_break_space(spark):
 
     values = ["", " ", "\t\r\n", " ", "\f", "0", "null", None, " a "]
     assert one_column(spark, values, is_blank) == [True, True, True, True, False, False, False, False, False]
+
+
+def test_year_prefilter_never_drops_a_qualifying_date(spark):
+    import random
+
+    from cadastro.functions.parse import compact_date_from_year
+
+    rnd = random.Random(3)
+    values = [f"{rnd.randrange(0, 10**8):08d}" for _ in range(3000)]
+    values += ["20100101", "20091231", "2010", "201", "0", "", "99991231", "10000101", "x2010101"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    parsed = compact_date(F.col("v"))
+    bad = df.where((F.year(parsed) >= 2010) & ~compact_date_from_year("v", 2010)).count()
+    assert bad == 0

@@ -32,3 +32,11 @@ def test_prefix_filter_and_projection_reach_the_scan(spark, data_root):
     text = plan(df)
     assert "StringStartsWith(nome_do_socio_ou_razao_social,LORENA)" in text
     assert "ReadSchema: struct<nome_do_socio_ou_razao_social:string>" in text
+
+
+def test_year_filters_reach_the_scan(spark, data_root):
+    for query, column in [
+        (joined.establishment_starts_per_year, "data_de_inicio_atividade"),
+        (partners.partner_entries_per_year, "data_de_entrada_sociedade"),
+    ]:
+        assert f"GreaterThanOrEqual({column},2010)" in plan(query(spark, f"{data_root}/sf0.01"))
