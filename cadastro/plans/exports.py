@@ -142,9 +142,11 @@ def ancient_dates_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | N
     write_parquet(typed, target)
     back = read_parquet(spark, target, typed.schema)
     dates = ["data_situacao_cadastral", "data_de_inicio_atividade", "data_da_situacao_especial"]
-    old = F.lit(False)
-    for c in dates:
-        old = old | F.coalesce(F.col(c) < F.lit(GREGORIAN_START), F.lit(False))
+    # A plain disjunction of comparisons: Parquet can test it against each
+    # row group's date statistics (a null date compares to null and drops out).
+    old = (F.col(dates[0]) < F.lit(GREGORIAN_START)) | (F.col(dates[1]) < F.lit(GREGORIAN_START)) | (
+        F.col(dates[2]) < F.lit(GREGORIAN_START)
+    )
     return back.where(old).select("cnpj_basico", "cnpj_ordem", "cnpj_dv", *dates)
 
 
