@@ -8,4 +8,4 @@ stream.  Everything is expressed with Spark DataFrames and Spark SQL so the
 same code runs on a laptop and on a large cluster.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
