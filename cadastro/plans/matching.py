@@ -104,13 +104,30 @@ def company_name_key(c) -> Column:
     return F.array_join(F.array_sort(words), " ")
 
 
-def company_name_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Companies whose legal names are the same up to case, accents,
-    punctuation, word order, legal-form words and embedded numbers.
+def deletion_variants(key) -> Column:
+    """The key itself and every string obtained by deleting one character."""
+    k = F.col(key) if isinstance(key, str) else key
+    deleted = F.transform(
+        F.sequence(F.lit(1), F.length(k)),
+        lambda i: F.concat(F.substring(k, F.lit(1), i - 1), F.substring(k, i + 1, F.length(k))),
+    )
+    return F.array_distinct(F.concat(F.array(k), deleted))
 
-    Candidates are grouped, not paired: each company of a group of two or
-    more is listed with the group's representative (its smallest root) and
-    the group size, so a common name never explodes into all pairs.
+
+def company_name_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of distinct companies whose legal names are nearly the same.
+
+    Names are compared by their key: accent-free upper-case words without
+    punctuation, legal-form words and numbers, in sorted order.  Two
+    companies are near when deleting at most one character from each key
+    makes the keys equal (one typo, a plural "S", a merged word), and groups
+    are the connected companies.  Companies with equal keys are grouped
+    first (one aggregation); then each distinct key emits itself and its
+    one-character deletions, and keys sharing any of them are linked through
+    that shared string, so no pair is ever enumerated and the graph has one
+    node per distinct name, not per company.  Every company of a group of
+    two or more is listed with the group's representative (its smallest
+    root) and the group size.
     """
     c = (
         tables.read_table(spark, base_dir, "empresas")
@@ -120,14 +137,17 @@ def company_name_near_duplicates(spark: SparkSession, base_dir: str) -> DataFram
         .withColumn("chave", company_name_key("razao_social_nome_empresarial"))
         .where(F.col("chave") != "")
     )
-    groups = c.groupBy("chave").agg(F.min("cnpj_basico").alias("representante"), F.count(F.lit(1)).alias("tamanho_grupo"))
+    names = c.select(F.col("chave").alias("nome_chave")).distinct()
+    variants = names.select("nome_chave", F.explode(deletion_variants("nome_chave")).alias("chave"))
+    name_groups = _resolve(names, "nome_chave", variants).withColumnRenamed("nome_chave", "chave")
+    groups = (
+        c.join(name_groups, "chave")
+        .groupBy("grupo")
+        .agg(F.min("cnpj_basico").alias("cnpj_basico_semelhante"), F.count(F.lit(1)).alias("tamanho_grupo"))
+        .where(F.col("tamanho_grupo") >= 2)
+    )
     return (
-        c.join(groups.where(F.col("tamanho_grupo") >= 2), "chave")
-        .select(
-            "cnpj_basico",
-            "razao_social_nome_empresarial",
-            F.col("representante").alias("cnpj_basico_semelhante"),
-            "chave",
-            "tamanho_grupo",
-        )
+        c.join(name_groups, "chave")
+        .join(groups, "grupo")
+        .select("cnpj_basico", "razao_social_nome_empresarial", "cnpj_basico_semelhante", "chave", "tamanho_grupo")
     )

@@ -336,11 +336,15 @@ def test_company_near_duplicates_group_by_name_key(spark, tmp_path):
         ("00000003", "AÇADEMIA PEDRA BRANCA 12345678901"),
         ("00000004", "PADARIA PEDRA BRANCA LTDA"),
         ("00000006", None),
+        ("00000007", "RESTAURANTE SOL NASCENTE LTDA"),
+        ("00000008", "RESTAURANTES SOL NASCENTE"),
     ]
     rows = [(k, n) + (None,) * (len(EMPRESAS_COLUMNS) - 2) for k, n in names]
     spark.createDataFrame(rows, raw_schema(EMPRESAS_COLUMNS)).write.parquet(str(tmp_path / "empresas.parquet"))
     got = {r[0]: (r[2], r[4]) for r in matching.company_name_near_duplicates(spark, str(tmp_path)).collect()}
-    assert got == {k: ("00000002", 4) for k in ("00000005", "00000002", "00000009", "00000003")}
+    want = {k: ("00000002", 4) for k in ("00000005", "00000002", "00000009", "00000003")}
+    want.update({k: ("00000007", 2) for k in ("00000007", "00000008")})
+    assert got == want
 
 
 def test_status_merge_is_order_and_batch_independent(spark, data_root):
@@ -400,3 +404,42 @@ def test_reachability_stops_on_loops(spark):
     starts = spark.createDataFrame([("a", "a"), ("d", "d")], "origem string, node string")
     got = sorted(tuple(r) for r in reachable(starts, edges).collect())
     assert got == [("a", "a", 0), ("a", "b", 1), ("a", "c", 2), ("a", "d", 3), ("d", "d", 0)]
+
+
+def test_company_near_duplicates_match_the_deletion_rule(spark, data_root):
+    from cadastro.plans import matching
+
+    base = f"{data_root}/sf0.01"
+    comp = spark.read.parquet(f"{base}/empresas.parquet").where("razao_social_nome_empresarial IS NOT NULL")
+    keyed = {
+        r[0]: r[1]
+        for r in comp.select("cnpj_basico", matching.company_name_key("razao_social_nome_empresarial").alias("k")).distinct().collect()
+        if r[1] != ""
+    }
+
+    def variants(k):
+        return {k} | {k[:i] + k[i + 1 :] for i in range(len(k))}
+
+    parent = {x: x for x in keyed}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owners = collections.defaultdict(list)
+    for root, k in keyed.items():
+        for v in variants(k):
+            owners[v].append(root)
+    for roots in owners.values():
+        for r in roots[1:]:
+            a, b = find(r), find(roots[0])
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = collections.defaultdict(set)
+    for x in keyed:
+        groups[find(x)].add(x)
+    want = {x: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for x in g}
+    got = {r[0]: (r[2], r[4]) for r in matching.company_name_near_duplicates(spark, base).collect()}
+    assert got == want
