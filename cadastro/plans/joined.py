@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastro.functions.parse import compact_date, compact_date_from_year
+from cadastro.operators.skew import join_splitting_hot_keys
 from cadastro.plans.oracle import EMPRESAS_T, ESTABELECIMENTOS_T
 from cadastro.schemas import EMPRESAS_COLUMNS, ESTABELECIMENTOS_COLUMNS
 from cadastro.sources import tables
@@ -30,11 +31,13 @@ def with_company_frame(establishments: DataFrame, companies: DataFrame) -> DataF
     """Inner join on the root number: the key once and first, then the other
     29 establishment columns, then the other 6 company columns.
 
-    Both sides grow with the registry, so no broadcast is forced; adaptive
-    execution splits the partitions of roots with very many branches.
+    Both sides grow with the registry, so nothing is broadcast wholesale.
+    Roots with a very large share of the establishments (a company with
+    branches everywhere) are found from a sample and joined against their
+    few company rows by broadcast; the remaining roots are shuffled.
     """
     columns = ESTABELECIMENTOS_COLUMNS + [c for c in EMPRESAS_COLUMNS if c != "cnpj_basico"]
-    return establishments.join(companies, "cnpj_basico", "inner").select(*columns)
+    return join_splitting_hot_keys(establishments, companies, "cnpj_basico", "inner").select(*columns)
 
 
 def establishments_with_company(spark: SparkSession, base_dir: str) -> DataFrame:

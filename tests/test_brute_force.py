@@ -443,3 +443,19 @@ def test_company_near_duplicates_match_the_deletion_rule(spark, data_root):
     want = {x: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for x in g}
     got = {r[0]: (r[2], r[4]) for r in matching.company_name_near_duplicates(spark, base).collect()}
     assert got == want
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from cadastro.operators.skew import join_splitting_hot_keys
+
+    # Made-up skew: one root holds most establishment rows; some keys are null or unmatched.
+    big_rows = [("H", i) for i in range(20000)] + [(f"k{i % 500}", i) for i in range(5000)] + [(None, 1), ("zz", 2)]
+    small_rows = [("H", "hot-a"), ("H", "hot-b")] + [(f"k{i}", f"v{i}") for i in range(0, 500, 2)] + [(None, "n")]
+    big = spark.createDataFrame(big_rows, "k string, x int").repartition(6)
+    small = spark.createDataFrame(small_rows, "k string, v string")
+    for how in ("inner", "left"):
+        got = join_splitting_hot_keys(big, small, "k", how, share=0.01, min_rows=1000)
+        want = big.join(small, "k", how)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    text = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in text and "Union" in text
