@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastro.operators.skew import join_splitting_hot_keys
 from cadastro.session import ensure_checkpoint_dir
 
 
@@ -21,17 +22,19 @@ def _canonical(edges: DataFrame, src: str, dst: str) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, rows: int | None = None) -> DataFrame:
     # Every edge (hi, lo) becomes (hi, m(lo)), m(u) the least of u and its neighbours.
-    smaller = e.groupBy("hi").agg(F.min("lo").alias("_m")).withColumnRenamed("hi", "_u")
-    j = e.join(smaller, e["lo"] == smaller["_u"], "left")
+    # A hub (a node on very many edges) is a hot join key; its single
+    # minimum is broadcast instead of shuffling the hub's edges together.
+    smaller = e.groupBy("hi").agg(F.min("lo").alias("_m")).withColumnRenamed("hi", "lo")
+    j = join_splitting_hot_keys(e, smaller, "lo", "left", rows=rows)
     return j.select("hi", F.coalesce(F.least("lo", "_m"), F.col("lo")).alias("lo")).distinct()
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, rows: int | None = None) -> DataFrame:
     # Each node's smaller neighbours (and the node) attach to the least of them.
     smaller = e.groupBy("hi").agg(F.min("lo").alias("_m"))
-    j = e.join(smaller, "hi")
+    j = join_splitting_hot_keys(e, smaller, "hi", "inner", rows=rows)
     to_min = j.select("hi", F.col("_m").alias("lo"))
     others = j.where(F.col("lo") != F.col("_m")).select(F.col("lo").alias("hi"), F.col("_m").alias("lo"))
     return to_min.unionByName(others).distinct()
@@ -49,12 +52,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", d
     ensure_checkpoint_dir(nodes.sparkSession)
     e = _canonical(edges, src, dst).checkpoint()
     signature = None
+    edges_now = e.count()
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        # Large-star never adds edges, so this round's count bounds both steps.
+        e = _small_star(_large_star(e, edges_now), edges_now).checkpoint()
         current = tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
         if current == signature:
             break
         signature = current
+        edges_now = current[0]
     else:
         raise RuntimeError("connected components did not converge")
     label = e.groupBy("hi").agg(F.min("lo").alias("component")).withColumnRenamed("hi", "node")
@@ -79,8 +85,10 @@ def reachable(starts: DataFrame, edges: DataFrame, max_rounds: int = 10_000) ->
     visited = starts.select("origem", "node", F.lit(0).alias("niveis")).distinct().checkpoint()
     frontier = visited
     for depth in range(1, max_rounds + 1):
+        # Many origins can reach the same node (a holder of many companies):
+        # such hot nodes meet their few outgoing edges by broadcast.
         step = (
-            frontier.join(edges, frontier["node"] == edges["src"])
+            join_splitting_hot_keys(frontier, edges.withColumnRenamed("src", "node"), "node", "inner")
             .select("origem", F.col("dst").alias("node"), F.lit(depth).alias("niveis"))
             .distinct()
             .join(visited, ["origem", "node"], "left_anti")

@@ -25,15 +25,22 @@ SAMPLE_ROWS = 200_000
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int = HOT_ROWS, seed: int = 17) -> list:
+def hot_keys(
+    df: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int = HOT_ROWS, seed: int = 17, rows: int | None = None
+) -> list:
     """Keys estimated to hold at least ``share`` of ``df`` and ``min_rows`` rows.
 
-    The row count needs no column data; when the table is smaller than
-    ``min_rows`` no key can qualify and nothing else runs.  Otherwise about
-    ``SAMPLE_ROWS`` key values are sampled (a seeded Bernoulli sample of the
-    key column) and counted; at most 1/share keys are returned.
+    The row count needs no column data (``rows`` may pass a known upper
+    bound instead); when the table is smaller than ``min_rows`` no key can
+    qualify and nothing else runs.  Otherwise about ``SAMPLE_ROWS`` key
+    values are sampled (a seeded Bernoulli sample of the key column) and
+    counted; at most 1/share keys are returned.
     """
-    n = df.count()
+    n = df.count() if rows is None else rows
+    if n < min_rows:
+        return []
+    if rows is not None:
+        n = df.count()
     if n < min_rows:
         return []
     fraction = min(1.0, SAMPLE_ROWS / n)
@@ -52,12 +59,14 @@ def join_splitting_hot_keys(
     share: float = HOT_SHARE,
     min_rows: int = HOT_ROWS,
     row_limit: int = BROADCAST_ROW_LIMIT,
+    rows: int | None = None,
 ) -> DataFrame:
     """``big.join(small, key, how)`` (inner or left) with hot keys of ``big``
-    joined by broadcasting ``small``'s rows for those keys."""
+    joined by broadcasting ``small``'s rows for those keys.  ``rows`` may
+    give a known upper bound of ``big``'s row count."""
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins keep every row when split this way")
-    hot = hot_keys(big, key, share, min_rows)
+    hot = hot_keys(big, key, share, min_rows, rows=rows)
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)

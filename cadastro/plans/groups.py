@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastro.operators.graph import connected_components, reachable
+from cadastro.operators.skew import join_splitting_hot_keys
 from cadastro.sources import tables
 
 
@@ -27,7 +28,8 @@ def corporate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     links = holdings(tables.read_table(spark, base_dir, "socios"))
     labels = connected_components(nodes, links)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("tamanho"))
-    return labels.join(sizes, "component").select(
+    # A giant group makes its label a hot key; its single size row is broadcast.
+    return join_splitting_hot_keys(labels, sizes, "component", "inner").select(
         F.col("node").alias("cnpj_basico"), F.col("component").alias("grupo"), "tamanho"
     )
 
