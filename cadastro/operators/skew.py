@@ -26,7 +26,7 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def hot_keys(
-    df: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int = HOT_ROWS, seed: int = 17, rows: int | None = None
+    df: DataFrame, key: str, share: float | None = None, min_rows: int | None = None, seed: int = 17, rows: int | None = None
 ) -> list:
     """Keys estimated to hold at least ``share`` of ``df`` and ``min_rows`` rows.
 
@@ -36,6 +36,8 @@ def hot_keys(
     values are sampled (a seeded Bernoulli sample of the key column) and
     counted; at most 1/share keys are returned.
     """
+    share = HOT_SHARE if share is None else share
+    min_rows = HOT_ROWS if min_rows is None else min_rows
     n = df.count() if rows is None else rows
     if n < min_rows:
         return []
@@ -56,8 +58,8 @@ def join_splitting_hot_keys(
     small: DataFrame,
     key: str,
     how: str = "inner",
-    share: float = HOT_SHARE,
-    min_rows: int = HOT_ROWS,
+    share: float | None = None,
+    min_rows: int | None = None,
     row_limit: int = BROADCAST_ROW_LIMIT,
     rows: int | None = None,
 ) -> DataFrame:

@@ -459,3 +459,22 @@ def test_hot_key_join_equals_plain_join(spark):
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     text = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in text and "Union" in text
+
+
+def test_graph_jobs_split_hub_nodes(spark, monkeypatch):
+    from cadastro.operators import skew
+    from cadastro.operators.graph import connected_components, reachable
+
+    # Made-up graph: one hub holds 3000 companies, plus a few small chains.
+    monkeypatch.setattr(skew, "HOT_ROWS", 500)
+    monkeypatch.setattr(skew, "HOT_SHARE", 0.05)
+    edges = [(f"c{i:05d}", "HUB") for i in range(3000)] + [(f"x{i}", f"x{i + 1}") for i in range(20)]
+    edf = spark.createDataFrame(edges, "src string, dst string")
+    nodes = spark.createDataFrame([("lonely",)], "node string")
+    got = {r[0]: r[1] for r in connected_components(nodes, edf).collect()}
+    assert {got[f"c{i:05d}"] for i in range(3000)} == {"HUB"} and got["HUB"] == "HUB"
+    assert {got[f"x{i}"] for i in range(21)} == {"x0"} and got["lonely"] == "lonely"
+    starts = spark.createDataFrame([(f"c{i:05d}", f"c{i:05d}") for i in range(3000)], "origem string, node string")
+    up = spark.createDataFrame([("HUB", "TOP")] + edges[:3000], "src string, dst string")
+    reached = {(r[0], r[1]): r[2] for r in reachable(starts, up).collect()}
+    assert all(reached[(f"c{i:05d}", "TOP")] == 2 for i in range(3000))
