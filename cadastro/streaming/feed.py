@@ -31,10 +31,16 @@ def read_feed(spark: SparkSession, landing_dir: str, files_per_batch: int | None
     return reader.parquet(landing_dir)
 
 
+def arrival_clock(col: str = "recebido_em") -> F.Column:
+    """The zone-less arrival time as an instant that reads the same wall clock
+    in UTC, whatever the session time zone (watermarks need an instant)."""
+    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {col})"))
+
+
 def unique_events(feed: DataFrame) -> DataFrame:
     """Drop resent copies: one row per ``id_evento`` (state bounded by the arrival watermark)."""
     return (
-        feed.withColumn("_recebido_ts", F.col("recebido_em").cast("timestamp"))
+        feed.withColumn("_recebido_ts", arrival_clock())
         .withWatermark("_recebido_ts", DEDUP_DELAY)
         .dropDuplicates(["id_evento", "_recebido_ts"])
     )

@@ -24,8 +24,10 @@ def count_until_deadline(
 ) -> DataFrame:
     """Streaming count per ``keys``, emitted once the watermark passes ``deadline``.
 
-    ``df`` must carry a watermark on its arrival-time column and a timestamp
-    column ``deadline`` (equal for all rows of one group).  Output mode is
+    ``df`` must carry a watermark on its arrival-time column and a zone-less
+    timestamp column ``deadline`` (equal for all rows of one group).  The
+    deadline travels as milliseconds of its wall-clock value, the same scale
+    as the arrival watermark, so no session time zone enters.  Output mode is
     append: each group appears exactly once, after its deadline.
     """
     out_schema = T.StructType([*key_types.fields, T.StructField(count_name, T.LongType())])
@@ -41,13 +43,13 @@ def count_until_deadline(
         for pdf in batches:
             n += len(pdf)
             if until is None and len(pdf):
-                until = int(pd.Timestamp(pdf["_prazo"].iloc[0]).value // 1_000_000)
+                until = int(pdf["_prazo_ms"].iloc[0])
         state.update((n, until))
         state.setTimeoutTimestamp(until)
 
     return (
-        df.withColumn("_prazo", F.col(deadline).cast("timestamp"))
-        .select(*keys, "_prazo", "_recebido_ts")
+        df.withColumn("_prazo_ms", F.expr(f"timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {deadline})"))
+        .select(*keys, "_prazo_ms", "_recebido_ts")
         .groupBy(*keys)
         .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
     )
