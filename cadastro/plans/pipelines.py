@@ -79,10 +79,12 @@ def run_registry_batch(spark: SparkSession, inputs: dict[str, str], out_dir: str
     kinds = ("empresas", "estabelecimentos", "socios")
 
     def load(kind: str):
-        raw = load_export(spark, kind, inputs[kind])
-        n = raw.agg(format_thousands(F.count(F.lit(1))).alias("n")).first()["n"]
+        typed_rows, paths = etl_table(spark, kind, inputs[kind], out)
+        # Counted on the Parquet copy just written (row-group metadata), not
+        # by parsing the export files a second time.
+        n = typed_rows.agg(format_thousands(F.count(F.lit(1))).alias("n")).first()["n"]
         print(f"{kind}: {n} linhas carregadas", flush=True)
-        return etl_table(spark, kind, inputs[kind], out)
+        return typed_rows, paths
 
     # The three tables are independent: load and publish them side by side.
     loaded = run_concurrently({kind: partial(load, kind) for kind in kinds})
