@@ -47,6 +47,16 @@ SOCIOS = [
 ]
 
 
+@pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi_on", "ansi_off"])
+def ansi_mode(spark, request):
+    """Every fixture check runs with ANSI mode on and off: malformed input
+    must give null either way, never an error."""
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
 @pytest.fixture(scope="module")
 def base(spark):
     folder = tempfile.mkdtemp(prefix="cadastro-fixture-")

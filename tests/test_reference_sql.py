@@ -94,3 +94,18 @@ def test_twins_agree_row_for_row(spark, data_root):
     assert [tuple(r) for r in joined.establishment_starts_per_year(spark, base).collect()] == [
         tuple(r) for r in joined.sql_starts_per_year(spark, base).collect()
     ]
+
+
+def test_all_twins_agree(spark, data_root):
+    base = f"{data_root}/odd"
+    assert multiset(companies.companies_capital_equals_50(spark, base).collect()) == multiset(
+        joined.sql_capital_equals_50(spark, base).collect()
+    )
+    by_size = {r[0]: r[1] for r in companies.capital_by_size(spark, base).collect()}
+    assert {r[0]: r[1] for r in joined.sql_mean_capital_by_size(spark, base).collect()} == by_size
+    assert [tuple(r) for r in joined.establishment_starts_with_total(spark, base).collect()] == [
+        tuple(r) for r in joined.sql_starts_with_total(spark, base).collect()
+    ]
+    assert multiset(joined.sql_companies_all(spark, base).collect()) == multiset(
+        companies.tables.companies(spark, base).collect()
+    )
