@@ -16,19 +16,22 @@ QUOTE = '"'
 NULL_MARKER = "\u0000"
 
 
-def read_options(multi_line: bool = False, header: bool = False) -> dict:
+def read_options(multi_line: bool = False, header: bool = False, mode: str = "PERMISSIVE", encoding: str = "UTF-8") -> dict:
     """Reader options of the dialect.
 
     ``multi_line`` allows line breaks inside quoted fields; it makes each file
-    one task, so deliveries should then be split into many files.
+    one task, so deliveries should then be split into many files.  ``mode``
+    is Spark's handling of malformed lines (``PERMISSIVE`` pads short lines
+    with nulls and drops surplus fields, ``DROPMALFORMED`` skips such lines,
+    ``FAILFAST`` stops); ``encoding`` names the files' character set.
     """
     return {
         "sep": SEPARATOR,
         "quote": QUOTE,
         "escape": QUOTE,
         "header": str(header).lower(),
-        "encoding": "UTF-8",
-        "mode": "PERMISSIVE",
+        "encoding": encoding,
+        "mode": mode,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         # An empty unquoted field is null; a quoted "" is the empty string.
@@ -65,10 +68,16 @@ def write_options(header: bool = False) -> dict:
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], schema: T.StructType, multi_line: bool = False, header: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    schema: T.StructType,
+    multi_line: bool = False,
+    header: bool = False,
+    mode: str = "PERMISSIVE",
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """Read dialect files (a path, glob or list) with an explicit schema; no inference pass."""
-    return spark.read.schema(schema).options(**read_options(multi_line, header)).csv(path)
+    return spark.read.schema(schema).options(**read_options(multi_line, header, mode, encoding)).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:

@@ -120,3 +120,17 @@ def test_concurrent_writes_keep_ancient_dates(spark):
         assert spark.conf.get("spark.sql.parquet.datetimeRebaseModeInWrite") == "LEGACY"
     finally:
         spark.conf.set("spark.sql.parquet.datetimeRebaseModeInWrite", "CORRECTED")
+
+
+def test_reader_modes_for_malformed_lines(spark):
+    from cadastro.schemas import raw_schema
+
+    # Made-up lines: one short, one with a surplus field, one well formed.
+    path = tempfile.mkdtemp(prefix="cadastro-modes-") + "/f.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("a;b\n1;2;3;4\nx;y;z\n")
+    schema = raw_schema(["c1", "c2", "c3"])
+    permissive = [tuple(r) for r in dialect.read_csv(spark, path, schema).collect()]
+    assert permissive == [("a", "b", None), ("1", "2", "3"), ("x", "y", "z")]
+    dropped = [tuple(r) for r in dialect.read_csv(spark, path, schema, mode="DROPMALFORMED").collect()]
+    assert ("x", "y", "z") in dropped and ("a", "b", None) not in dropped
