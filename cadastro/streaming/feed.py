@@ -16,12 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from cadastro.operators.typed import type_feed
 from cadastro.plans.feed import ALLOWANCE_DAYS, on_time
 from cadastro.schemas import FEED_RAW
-from cadastro.streaming.state import count_until_deadline
+from cadastro.streaming.state import PART, combine_parts, count_until_deadline
 
 # Copies of an event share their arrival time, so deduplicating on
 # (id, arrival) with an arrival watermark bounds the state.
 DEDUP_DELAY = "1 hour"
 WINDOW_DAYS = 7
+# Each counted group is split into this many parts (by event id), so a day
+# with a flood of events is counted by many tasks.
+STATE_PARTS = 16
 
 
 def read_feed(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -76,10 +79,17 @@ def start_daily_status_counts(
         "_deadline", F.date_add("dia", ALLOWANCE_DAYS).cast("timestamp_ntz")
     )
     keys = T.StructType([T.StructField("dia", T.DateType()), T.StructField("situacao_cadastral", T.StringType())])
-    counts = count_until_deadline(ev, ["dia", "situacao_cadastral"], keys, "_deadline", "eventos")
+    counts = count_until_deadline(
+        ev, ["dia", "situacao_cadastral"], keys, "_deadline", "eventos", row_id="id_evento", parts=STATE_PARTS
+    )
     return _start(counts, target_dir, checkpoint_dir, available_now)
 
 
+def daily_status_counts(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Final daily counts from the stream's output (its parts added up)."""
+    return combine_parts(spark.read.parquet(target_dir), ["dia", "situacao_cadastral"], "eventos")
+
+
 def start_closures_sliding_by_state(
     spark: SparkSession,
     landing_dir: str,
@@ -115,11 +125,13 @@ def start_closures_sliding_by_state(
     day = _day_start("evento_em")
     windows = ev.select(
         "uf",
+        "id_evento",
         "_recebido_ts",
         F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1))).alias("_k"),
         day.alias("_dia"),
     ).select(
         "uf",
+        "id_evento",
         "_recebido_ts",
         (F.col("_dia") - F.make_dt_interval(F.col("_k"))).alias("inicio"),
     )
@@ -127,7 +139,12 @@ def start_closures_sliding_by_state(
         "_deadline", F.col("inicio") + F.make_dt_interval(F.lit(WINDOW_DAYS - 1 + ALLOWANCE_DAYS))
     )
     keys = T.StructType([T.StructField("inicio", T.TimestampNTZType()), T.StructField("uf", T.StringType())])
-    counts = count_until_deadline(windows, ["inicio", "uf"], keys, "_deadline", "baixas").select(
-        "inicio", (F.col("inicio") + F.make_dt_interval(F.lit(WINDOW_DAYS))).alias("fim"), "uf", "baixas"
-    )
+    counts = count_until_deadline(
+        windows, ["inicio", "uf"], keys, "_deadline", "baixas", row_id="id_evento", parts=STATE_PARTS
+    ).select("inicio", (F.col("inicio") + F.make_dt_interval(F.lit(WINDOW_DAYS))).alias("fim"), "uf", PART, "baixas")
     return _start(counts, target_dir, checkpoint_dir, available_now)
+
+
+def closures_by_state(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Final 7-day closure counts from the stream's output (its parts added up)."""
+    return combine_parts(spark.read.parquet(target_dir), ["inicio", "fim", "uf"], "baixas")

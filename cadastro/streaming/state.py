@@ -6,6 +6,12 @@ finalises groups on the event-time watermark.  Here the watermark follows
 *arrival* time, and each group keeps only a counter in state until the
 watermark passes the group's deadline; the count is then emitted once and
 the state dropped.
+
+A group can be hot (a day on which a great many establishments change
+status), so each group is split into ``parts`` sub-groups by a hash of a row
+id.  Each part counts in its own task and emits its partial count once; all
+parts of a group share the deadline, so they are emitted in the same
+micro-batch, and :func:`combine_parts` adds them up.
 """
 
 from __future__ import annotations
@@ -19,8 +25,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
+PART = "_parte"
+
+
 def count_until_deadline(
-    df: DataFrame, keys: list[str], key_types: T.StructType, deadline: str, count_name: str
+    df: DataFrame,
+    keys: list[str],
+    key_types: T.StructType,
+    deadline: str,
+    count_name: str,
+    row_id: str | None = None,
+    parts: int = 1,
 ) -> DataFrame:
     """Streaming count per ``keys``, emitted once the watermark passes ``deadline``.
 
@@ -28,8 +43,13 @@ def count_until_deadline(
     timestamp column ``deadline`` (equal for all rows of one group).  The
     deadline travels as milliseconds of its wall-clock value, the same scale
     as the arrival watermark, so no session time zone enters.  Output mode is
-    append: each group appears exactly once, after its deadline.
+    append: each group (or each part of it, with ``parts`` > 1 and a
+    ``row_id`` to spread rows by) appears exactly once, after its deadline.
     """
+    if parts > 1:
+        df = df.withColumn(PART, F.pmod(F.xxhash64(F.col(row_id)), F.lit(parts)).cast("int"))
+        keys = [*keys, PART]
+        key_types = T.StructType([*key_types.fields, T.StructField(PART, T.IntegerType())])
     out_schema = T.StructType([*key_types.fields, T.StructField(count_name, T.LongType())])
     state_schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("ate_ms", T.LongType())])
 
@@ -53,3 +73,8 @@ def count_until_deadline(
         .groupBy(*keys)
         .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
     )
+
+
+def combine_parts(partial: DataFrame, keys: list[str], count_name: str) -> DataFrame:
+    """Add up the partial counts of a group's parts (a batch read of the output)."""
+    return partial.groupBy(*keys).agg(F.sum(count_name).cast("long").alias(count_name))
