@@ -23,8 +23,10 @@ from cadastro.streaming.state import PART, combine_parts, count_until_deadline
 DEDUP_DELAY = "1 hour"
 WINDOW_DAYS = 7
 # Each counted group is split into this many parts (by event id), so a day
-# with a flood of events is counted by many tasks.
-STATE_PARTS = 16
+# with a flood of events is counted by several tasks.  The number of groups
+# (days x statuses) does not grow with the data, so the extra per-group
+# work stays fixed while a hot day gains this much parallelism.
+STATE_PARTS = 4
 
 
 def read_feed(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -68,7 +70,13 @@ def _day_start(col) -> F.Column:
 
 
 def start_daily_status_counts(
-    spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str, files_per_batch: int | None = None, available_now: bool = True
+    spark: SparkSession,
+    landing_dir: str,
+    target_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    parts: int = STATE_PARTS,
 ) -> StreamingQuery:
     """Distinct on-time events per day and status; each day is emitted once
     its lateness allowance has passed on the arrival clock."""
@@ -80,7 +88,7 @@ def start_daily_status_counts(
     )
     keys = T.StructType([T.StructField("dia", T.DateType()), T.StructField("situacao_cadastral", T.StringType())])
     counts = count_until_deadline(
-        ev, ["dia", "situacao_cadastral"], keys, "_deadline", "eventos", row_id="id_evento", parts=STATE_PARTS
+        ev, ["dia", "situacao_cadastral"], keys, "_deadline", "eventos", row_id="id_evento", parts=parts
     )
     return _start(counts, target_dir, checkpoint_dir, available_now)
 
@@ -98,6 +106,7 @@ def start_closures_sliding_by_state(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    parts: int = STATE_PARTS,
 ) -> StreamingQuery:
     """Closures ('08') per state in 7-day windows sliding by one day.
 
@@ -140,7 +149,7 @@ def start_closures_sliding_by_state(
     )
     keys = T.StructType([T.StructField("inicio", T.TimestampNTZType()), T.StructField("uf", T.StringType())])
     counts = count_until_deadline(
-        windows, ["inicio", "uf"], keys, "_deadline", "baixas", row_id="id_evento", parts=STATE_PARTS
+        windows, ["inicio", "uf"], keys, "_deadline", "baixas", row_id="id_evento", parts=parts
     ).select("inicio", (F.col("inicio") + F.make_dt_interval(F.lit(WINDOW_DAYS))).alias("fim"), "uf", PART, "baixas")
     return _start(counts, target_dir, checkpoint_dir, available_now)
 
