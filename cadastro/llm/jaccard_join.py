@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cadastro.llm.records import group_count
 from cadastro.llm.signature_tree import connect_similar
-from cadastro.llm.text_blocks import TextBlock, column, mix, ngrams, slices
+from cadastro.llm.text_blocks import TextBlock, column, distinct, mix, ngrams, slices
 from cadastro.operators.graph import connected_components
 from cadastro.session import ensure_checkpoint_dir
 from cadastro.sources.tables import read_table
@@ -53,7 +53,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         grams = ngrams(hashes, words)
         for at, n in zip(block.word_bounds[:-1].tolist(), block.n_words.tolist(), strict=True):
             if n >= words:
-                yield np.unique(grams[at : at + n - words + 1])
+                yield distinct(grams[at : at + n - words + 1])
             else:
                 yield ngrams(hashes[at : at + n], n) if n else np.zeros(0, np.uint64)
 

@@ -79,6 +79,12 @@ def repeated(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(sorted_values)))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values (for large arrays much faster than ``np.unique``)."""
+    ordered = np.sort(values)
+    return ordered[repeated(ordered)[0]]
+
+
 class HashSet:
     """Membership in a set of hashes: a bit table first, then binary search."""
 
