@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text handled together by one call of a grouped function.
-GROUP_BYTES = 12_000_000
+GROUP_BYTES = 4_000_000
 
 
 def packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
