@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastro.llm.text_blocks import TextBlock, ngrams, slices
+from cadastro.llm.text_blocks import TextBlock, slices
 from cadastro.sources.tables import read_table
 
 Q = 8
@@ -32,6 +32,7 @@ EDIT_PERCENT = 10
 LEAST_BYTES = 32
 # Bytes of benchmark text that are searched for in one pass over the documents.
 PASS_BYTES = 2_000_000
+_NEVER = np.int16(20_000)
 
 
 def _plain(data: np.ndarray, white: np.ndarray) -> np.ndarray:
@@ -39,7 +40,12 @@ def _plain(data: np.ndarray, white: np.ndarray) -> np.ndarray:
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
-    return ngrams(data.astype(np.uint64) * np.uint64(0x2545F4914F6CDD1D), Q)
+    """A hash of the Q = 8 bytes from each place on: a bijection, so equal means equal."""
+    code, width = data.astype(np.uint64), 1
+    while width < Q:
+        code = code[:-width] | code[width:] << np.uint64(8 * width)
+        width *= 2
+    return code * np.uint64(0x2545F4914F6CDD1D)
 
 
 class PassageIndex:
@@ -66,7 +72,7 @@ class PassageIndex:
         self.passage = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
         self.place = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, np.int64)])[order]
         self.table = np.zeros(1 << 20, bool)
-        self.table[(self.hashes & np.uint64(0xFFFFF)).astype(np.int64)] = True
+        self.table[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
         # Diagonals of one alignment differ by at most its edits, so they fit a band of
         # this width that starts at a multiple of half the width.
         self.half = int(self.edits.max(initial=0)) + 1
@@ -77,7 +83,7 @@ class PassageIndex:
             return []
         data = _plain(block.data, block.white)
         grams = _grams(data)
-        at = np.flatnonzero(self.table[(grams & np.uint64(0xFFFFF)).astype(np.int64)])
+        at = np.flatnonzero(self.table[(grams >> np.uint64(44)).astype(np.int64)])
         low = np.searchsorted(self.hashes, grams[at])
         counts = np.searchsorted(self.hashes, grams[at], side="right") - low
         at, low, counts = at[counts > 0], low[counts > 0], counts[counts > 0]
@@ -109,24 +115,24 @@ class PassageIndex:
         return found
 
     def _align(self, data: np.ndarray, passage: np.ndarray, start: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Fewest edits between each passage and some stretch of the text whose
-        alignment stays on the band's diagonals (one half-width more on both sides)."""
+        """Fewest edits between each passage and some stretch of the text, aligned on
+        the band's diagonals.  An alignment within the edits allowed leaves half a
+        band's width of diagonals at most, so one of the bands holds it whole."""
         size = self.sizes[passage]
         letters = np.zeros((len(passage), int(size.max())), np.uint8)
         for row, p in enumerate(passage.tolist()):
             letters[row, : size[row]] = self.passages[p]
-        width = 4 * self.half
-        column = np.arange(width)
-        left = start - self.half
-        cost = np.zeros((len(passage), width), np.int64)  # a stretch may begin on any diagonal
-        best = np.full(len(passage), 10**6)
+        column = np.arange(2 * self.half, dtype=np.int16)
+        place = start[:, None] + column
+        cost = np.zeros(place.shape, np.int16)  # a stretch may begin on any diagonal
+        best = np.full(len(passage), _NEVER)
         for i in range(letters.shape[1]):
-            place = left[:, None] + i + column
             inside = (place >= first[:, None]) & (place < end[:, None])
-            same = inside & (data[np.clip(place, 0, len(data) - 1)] == letters[:, i, None])
-            skipped = np.pad(cost[:, 1:], ((0, 0), (0, 1)), constant_values=10**6) + 1
-            cost = np.minimum(np.where(inside, cost + ~same, 10**6), skipped)
-            cost = np.minimum.accumulate(cost - column, axis=1) + column
+            differs = data.take(place, mode="clip") != letters[:, i, None]
+            step = np.where(inside, cost + differs, _NEVER)
+            np.minimum(step[:, :-1], cost[:, 1:] + np.int16(1), out=step[:, :-1])
+            cost = np.minimum(np.minimum.accumulate(step - column, axis=1) + column, _NEVER)
+            place += 1
             done = size == i + 1
             best[done] = cost[done].min(axis=1)
         return best

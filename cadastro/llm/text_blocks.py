@@ -62,8 +62,10 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     m = len(hashes) - n + 1
     if m <= 0:
         return np.zeros(0, np.uint64)
-    starts = np.arange(m)
-    return mix(_span_hashes(hashes, starts, starts + n) ^ np.uint64(n))
+    up, down = _power_tables(len(hashes) + 1)
+    prefix = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=prefix[1:])
+    return mix((prefix[n:] - prefix[:m]) * down[:m] ^ np.uint64(n))
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -82,7 +82,7 @@ def _bags(texts: pa.Array) -> Iterator[tuple[bytes, bytes]]:
 def _fit(buckets: list[np.ndarray], shares: list[np.ndarray], y: np.ndarray, weight: np.ndarray) -> SubwordModel:
     """Embeddings and softmax weights, trained together by full-batch Adam."""
     sizes = np.array([len(b) for b in buckets])
-    column, share, row = np.concatenate(buckets).astype(np.int64), np.concatenate(shares), np.repeat(np.arange(len(y)), sizes)
+    column, share, row = np.concatenate(buckets).astype(np.int32), np.concatenate(shares), np.repeat(np.arange(len(y), dtype=np.int32), sizes)
     common = np.bincount(column, minlength=1 << BUCKET_BITS) >= LEAST_TEXTS
     keep = common[column]
     column, share, row = column[keep], share[keep], row[keep]
