@@ -1,159 +1,133 @@
 """Streaming jobs over the status-change feed landed as Parquet files.
 
-Files land in arrival order.  Every job keeps its progress and state in a
-checkpoint folder, so it can be stopped and restarted at any point; the file
-sink's commit log makes the output exactly-once.
+Each micro-batch adds to a table of unique events the ids that the table does
+not hold yet.  The table is split by micro-batch and by the month of the
+event: a repeated batch replaces its own folders, and only the months that a
+batch touches are searched for its ids.  Nothing depends on the order in which
+files land, and no event is ever dropped for being late.
+
+Counts follow from the new events of each batch.  Their partial sums lie beside
+the events, one folder per batch, and are added up when they are read.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cadastro.operators.typed import type_feed
 from cadastro.plans.feed import ALLOWANCE_DAYS, on_time
 from cadastro.schemas import FEED_RAW
-from cadastro.streaming.state import PART, combine_parts, count_until_deadline
 
-# Copies of an event share their arrival time, so deduplicating on
-# (id, arrival) with an arrival watermark bounds the state.
-DEDUP_DELAY = "1 hour"
 WINDOW_DAYS = 7
-# Each counted group is split into this many parts (by event id), so a day
-# with a flood of events is counted by several tasks.  The number of groups
-# (days x statuses) does not grow with the data, so the extra per-group
-# work stays fixed while a hot day gains this much parallelism.
-STATE_PARTS = 4
+EVENTS, COUNTS = "eventos", "contagens"
+_BATCH, _MONTH = "_lote", "_mes"
+
+
+def _events_schema(spark: SparkSession) -> StructType:
+    typed = type_feed(spark.createDataFrame([], FEED_RAW)).schema
+    return StructType([*typed.fields]).add(_BATCH, "long").add(_MONTH, "string")
 
 
-def read_feed(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def start_feed_ingest(
+    spark: SparkSession,
+    landing_dir: str,
+    target_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    summary: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Store each feed event exactly once, status date typed.
+
+    ``summary`` turns the new events of a batch into partial counts with the
+    column ``n``, which are stored too.  ``landing_dir`` may be a glob.
+    """
+    events_dir, schema = f"{target_dir.rstrip('/')}/{EVENTS}", _events_schema(spark)
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(_BATCH, _MONTH).parquet(events_dir)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        month = F.coalesce(F.date_format("evento_em", "yyyy-MM"), F.lit("-"))
+        events = type_feed(batch).dropDuplicates(["id_evento"]).withColumn(_BATCH, F.lit(batch_id).cast("long")).withColumn(_MONTH, month)
+        months = [r[0] for r in events.select(_MONTH).distinct().collect()]  # copies of an event share its month
+        stored = session.read.schema(schema).parquet(events_dir)
+        known = stored.where((F.col(_BATCH) != batch_id) & F.col(_MONTH).isin(months)).select("id_evento")
+        new = events.join(known, "id_evento", "left_anti").select(schema.names)
+        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH, _MONTH).parquet(events_dir)
+        if summary:
+            written = session.read.schema(schema).parquet(events_dir).where(F.col(_BATCH) == batch_id)
+            summary(written).write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/{COUNTS}/{_BATCH}={batch_id}")
+
     reader = spark.readStream.schema(FEED_RAW)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    writer = reader.parquet(landing_dir).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def arrival_clock(col: str = "recebido_em") -> F.Column:
-    """The zone-less arrival time as an instant that reads the same wall clock
-    in UTC, whatever the session time zone (watermarks need an instant)."""
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {col})"))
+def feed_events(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The events stored so far, one row per id."""
+    return spark.read.schema(_events_schema(spark)).parquet(f"{target_dir.rstrip('/')}/{EVENTS}").drop(_BATCH, _MONTH)
 
 
-def unique_events(feed: DataFrame) -> DataFrame:
-    """Drop resent copies: one row per ``id_evento`` (state bounded by the arrival watermark)."""
-    return (
-        feed.withColumn("_recebido_ts", arrival_clock())
-        .withWatermark("_recebido_ts", DEDUP_DELAY)
-        .dropDuplicates(["id_evento", "_recebido_ts"])
-    )
+def _closed(counts: DataFrame, last_day: F.Column, events: DataFrame, ended: bool) -> DataFrame:
+    """Counts whose last day's lateness allowance has passed on the arrival clock."""
+    if ended:
+        return counts
+    clock = events.agg(F.max("recebido_em").alias("_agora"))  # one row
+    passed = F.date_add(last_day, ALLOWANCE_DAYS).cast("timestamp_ntz") <= F.col("_agora")
+    return counts.join(F.broadcast(clock), passed).drop("_agora")
 
 
-def _start(df: DataFrame, target_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").option("path", target_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def start_daily_status_counts(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str, **options) -> StreamingQuery:
+    """Count distinct on-time events per day and status."""
 
+    def summary(events: DataFrame) -> DataFrame:
+        kept = events.where(F.col("situacao_cadastral").isNotNull() & on_time())
+        return kept.groupBy(F.to_date("evento_em").alias("dia"), "situacao_cadastral").agg(F.count(F.lit(1)).alias("n"))
 
-def start_feed_ingest(
-    spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str, files_per_batch: int | None = None, available_now: bool = True
-) -> StreamingQuery:
-    """Append each feed event exactly once to a Parquet table, status date typed."""
-    events = type_feed(unique_events(read_feed(spark, landing_dir, files_per_batch))).drop("_recebido_ts")
-    return _start(events, target_dir, checkpoint_dir, available_now)
+    return start_feed_ingest(spark, landing_dir, target_dir, checkpoint_dir, summary=summary, **options)
 
 
-def _day_start(col) -> F.Column:
-    return F.to_date(col).cast("timestamp_ntz")
+def daily_status_counts(spark: SparkSession, target_dir: str, ended: bool = False) -> DataFrame:
+    """Counts of the days that are closed, or of all days once the feed has ``ended``."""
+    partial = spark.read.parquet(f"{target_dir.rstrip('/')}/{COUNTS}")
+    counts = partial.groupBy("dia", "situacao_cadastral").agg(F.sum("n").alias("eventos"))
+    return _closed(counts, F.col("dia"), feed_events(spark, target_dir), ended)
 
 
-def start_daily_status_counts(
-    spark: SparkSession,
-    landing_dir: str,
-    target_dir: str,
-    checkpoint_dir: str,
-    files_per_batch: int | None = None,
-    available_now: bool = True,
-    parts: int = STATE_PARTS,
+def start_closures_sliding_by_state(
+    spark: SparkSession, landing_dir: str, establishments: DataFrame, target_dir: str, checkpoint_dir: str, **options
 ) -> StreamingQuery:
-    """Distinct on-time events per day and status; each day is emitted once
-    its lateness allowance has passed on the arrival clock."""
-    ev = unique_events(read_feed(spark, landing_dir, files_per_batch)).where(
-        F.col("situacao_cadastral").isNotNull() & on_time()
-    )
-    ev = ev.withColumn("dia", F.to_date("evento_em")).withColumn(
-        "_deadline", F.date_add("dia", ALLOWANCE_DAYS).cast("timestamp_ntz")
-    )
-    keys = T.StructType([T.StructField("dia", T.DateType()), T.StructField("situacao_cadastral", T.StringType())])
-    counts = count_until_deadline(
-        ev, ["dia", "situacao_cadastral"], keys, "_deadline", "eventos", row_id="id_evento", parts=parts
-    )
-    return _start(counts, target_dir, checkpoint_dir, available_now)
-
-
-def daily_status_counts(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Final daily counts from the stream's output (its parts added up)."""
-    return combine_parts(spark.read.parquet(target_dir), ["dia", "situacao_cadastral"], "eventos")
+    """Count on-time closures ('08') per day and state of the establishment."""
+    key = ["cnpj_basico", "cnpj_ordem"]
 
+    def summary(events: DataFrame) -> DataFrame:
+        closures = events.where((F.col("situacao_cadastral") == "08") & on_time())
+        per_day = closures.groupBy(*key, F.to_date("evento_em").alias("dia")).agg(F.count(F.lit(1)).alias("n"))
+        states = establishments.select(*key, "uf").distinct()
+        return per_day.join(states, key, "left").groupBy("dia", "uf").agg(F.sum("n").alias("n"))
 
-def start_closures_sliding_by_state(
-    spark: SparkSession,
-    landing_dir: str,
-    establishments: DataFrame,
-    target_dir: str,
-    checkpoint_dir: str,
-    files_per_batch: int | None = None,
-    available_now: bool = True,
-    parts: int = STATE_PARTS,
-) -> StreamingQuery:
-    """Closures ('08') per state in 7-day windows sliding by one day.
+    return start_feed_ingest(spark, landing_dir, target_dir, checkpoint_dir, summary=summary, **options)
 
-    Each event is enriched with its state by a stream-static join against one
-    row per establishment, then counted in the seven windows that contain it.
-    A window is emitted once the allowance of its last day has passed.
 
-    The static side is deduplicated once, hash-partitioned by the join key
-    into the session's shuffle partitions and kept (memory, then disk), so a
-    micro-batch shuffles only its own events, never the establishment table.
-    It reflects the table at start; restart the job to pick up a new table.
+def closures_by_state(spark: SparkSession, target_dir: str, ended: bool = False) -> DataFrame:
+    """Closures per state in 7-day windows that slide by one day.
+
+    Days are added up first, so each day's count, not each event, enters its
+    seven windows.  A window appears when its last day is closed, or once the
+    feed has ``ended``.
     """
-    key = ["cnpj_basico", "cnpj_ordem"]
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    states = (
-        establishments.select(*key, "uf")
-        .distinct()
-        .repartition(partitions, *key)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    ev = unique_events(read_feed(spark, landing_dir, files_per_batch)).where(
-        (F.col("situacao_cadastral") == "08") & on_time()
-    )
-    ev = ev.join(states, key, "left")
-    day = _day_start("evento_em")
-    windows = ev.select(
-        "uf",
-        "id_evento",
-        "_recebido_ts",
-        F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1))).alias("_k"),
-        day.alias("_dia"),
-    ).select(
-        "uf",
-        "id_evento",
-        "_recebido_ts",
-        (F.col("_dia") - F.make_dt_interval(F.col("_k"))).alias("inicio"),
-    )
-    windows = windows.withColumn(
-        "_deadline", F.col("inicio") + F.make_dt_interval(F.lit(WINDOW_DAYS - 1 + ALLOWANCE_DAYS))
-    )
-    keys = T.StructType([T.StructField("inicio", T.TimestampNTZType()), T.StructField("uf", T.StringType())])
-    counts = count_until_deadline(
-        windows, ["inicio", "uf"], keys, "_deadline", "baixas", row_id="id_evento", parts=parts
-    ).select("inicio", (F.col("inicio") + F.make_dt_interval(F.lit(WINDOW_DAYS))).alias("fim"), "uf", PART, "baixas")
-    return _start(counts, target_dir, checkpoint_dir, available_now)
-
-
-def closures_by_state(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Final 7-day closure counts from the stream's output (its parts added up)."""
-    return combine_parts(spark.read.parquet(target_dir), ["inicio", "fim", "uf"], "baixas")
+    partial = spark.read.parquet(f"{target_dir.rstrip('/')}/{COUNTS}")
+    days = partial.groupBy("dia", "uf").agg(F.sum("n").alias("n"))
+    first = F.explode(F.sequence(F.date_sub("dia", WINDOW_DAYS - 1), F.col("dia"))).alias("_inicio")
+    windows = days.select("uf", "n", first).groupBy("_inicio", "uf").agg(F.sum("n").alias("baixas"))
+    windows = _closed(windows, F.date_add("_inicio", WINDOW_DAYS - 1), feed_events(spark, target_dir), ended)
+    start = F.col("_inicio").cast("timestamp_ntz")
+    return windows.select(start.alias("inicio"), F.date_add("_inicio", WINDOW_DAYS).cast("timestamp_ntz").alias("fim"), "uf", "baixas")
