@@ -7,6 +7,8 @@ executor cost one round, not the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def _small_star(e: DataFrame, rows: int | None = None) -> DataFrame:
     return to_min.unionByName(others).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the least node of its connected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
@@ -53,7 +55,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", d
     e = _canonical(edges, src, dst).checkpoint()
     signature = None
     edges_now = e.count()
-    for _ in range(max_rounds):
+    while True:
         # Large-star never adds edges, so this round's count bounds both steps.
         e = _small_star(_large_star(e, edges_now), edges_now).checkpoint()
         current = tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
@@ -61,8 +63,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", d
             break
         signature = current
         edges_now = current[0]
-    else:
-        raise RuntimeError("connected components did not converge")
     label = e.groupBy("hi").agg(F.min("lo").alias("component")).withColumnRenamed("hi", "node")
     all_nodes = (
         nodes.select("node")
@@ -73,7 +73,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", d
     return all_nodes.join(label, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
-def reachable(starts: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first reachability from many origins at once.
 
     ``starts`` has ``origem`` and ``node`` (usually equal); ``edges`` has
@@ -84,7 +84,7 @@ def reachable(starts: DataFrame, edges: DataFrame, max_rounds: int = 10_000) ->
     ensure_checkpoint_dir(starts.sparkSession)
     visited = starts.select("origem", "node", F.lit(0).alias("niveis")).distinct().checkpoint()
     frontier = visited
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         # Many origins can reach the same node (a holder of many companies):
         # such hot nodes meet their few outgoing edges by broadcast.
         step = (
@@ -98,4 +98,3 @@ def reachable(starts: DataFrame, edges: DataFrame, max_rounds: int = 10_000) ->
             return visited
         visited = visited.unionByName(step).checkpoint()
         frontier = step
-    raise RuntimeError("reachability did not finish")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastro.functions.parse import decimal_comma_double
 from cadastro.functions.text import fold_accents_upper, fold_accents_upper_py
-from cadastro.operators.sequence import with_global_position
 from cadastro.plans.oracle import EMPRESAS_T, capital_sql
+from cadastro.session import ensure_checkpoint_dir
 from cadastro.sources import tables
 
 CAPITAL = "capital_social_da_empresa"
@@ -115,21 +115,21 @@ def capital_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_quantiles_frame(values: DataFrame, column: str, probabilities: dict[str, float]) -> DataFrame:
     """Smallest value v with at least a share p of all values <= v, per p.
 
-    Exact and distributed: the non-null values are numbered in one global
-    sorted order and the rows at positions ceil(p * n) are kept; no task
-    collects the values.
+    Exact and distributed: equal values are combined before the shuffle, so a
+    value that most rows share is one row.  The distinct values are then put
+    in order over all tasks, and a running count tells which ones hold the
+    wanted positions.
     """
-    vals = values.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
-    positioned = with_global_position(vals, ["_v"], "_pos")
-    n = vals.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    wanted = positioned.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one")
-    picks = []
-    for name, p in probabilities.items():
-        picks.append(F.max(F.when(F.col("_pos") == F.ceil(F.col("_n") * F.lit(p)), F.col("_v"))).alias(name))
-    target = F.lit(False)
-    for p in probabilities.values():
-        target = target | (F.col("_pos") == F.ceil(F.col("_n") * F.lit(p)))
-    return wanted.where(target).agg(*picks)
+    counts = values.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_v").isNotNull())
+    ensure_checkpoint_dir(values.sparkSession)
+    ranged = counts.repartitionByRange("_v").withColumn("_p", F.spark_partition_id()).checkpoint()
+    # One row per partition.
+    parts = ranged.groupBy("_p").agg(F.sum("_c").alias("_s"))
+    every = Window.orderBy("_p")
+    parts = parts.select("_p", (F.sum("_s").over(every) - F.col("_s")).alias("_before"), F.sum("_s").over(Window.partitionBy()).alias("_n"))
+    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy("_p").orderBy("_v"))
+    ordered = ranged.join(F.broadcast(parts), "_p").withColumn("_upto", upto)
+    return ordered.agg(*[F.min(F.when(F.col("_upto") >= F.ceil(F.col("_n") * F.lit(p)), F.col("_v"))).alias(name) for name, p in probabilities.items()])
 
 
 def capital_quartiles_exact(spark: SparkSession, base_dir: str) -> DataFrame:

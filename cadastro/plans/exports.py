@@ -28,7 +28,7 @@ def publish_parsed_lines(parsed: DataFrame, out_dir: str) -> dict[str, str]:
         rows = fields_to_columns(parsed.where(F.col("valido") & (F.col("tipo") == kind)), columns)
         outputs[kind] = (TYPERS[kind](rows), f"{out}/validas/{kind}")
     outputs["quarentena"] = (
-        parsed.where(~F.col("valido")).select("arquivo", "numero_linha", "tipo", "motivo"),
+        parsed.where(~F.col("valido")).select("arquivo", "numero_linha", "tipo", "motivo", "linha"),
         f"{out}/quarentena",
     )
     # Independent writes over the same stored parse: run them side by side.
@@ -44,11 +44,11 @@ def raw_export_parse(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """
     target = out_dir or work_dir(spark, "linhas-exportacao")
     parsed_path = f"{target.rstrip('/')}/linhas"
-    parsed = parse_export_lines(tables.export_lines(spark, base_dir))
+    parsed = parse_export_lines(tables.export_lines(spark, base_dir), keep_line=True)
     write_parquet(parsed, parsed_path)
     stored = read_parquet(spark, parsed_path, parsed.schema)
     publish_parsed_lines(stored, target)
-    return stored
+    return stored.drop("linha")
 
 
 # The dialect in DuckDB's regular expressions: one field after its ';', and a

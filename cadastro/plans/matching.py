@@ -41,7 +41,7 @@ def _resolve(records: DataFrame, record_id: str, keys: DataFrame) -> DataFrame:
     # Group id: the smallest record id of the component.
     first = labels.groupBy("component").agg(F.min("node").alias("_grupo"))
     linked = labels.join(first, "component").select(
-        F.substring("node", 3, 1_000_000).alias(record_id), F.substring("_grupo", 3, 1_000_000).alias("grupo")
+        F.expr("substring(node, 3)").alias(record_id), F.expr("substring(_grupo, 3)").alias("grupo")
     )
     return records.select(record_id).join(linked, record_id, "left").select(
         record_id, F.coalesce("grupo", F.col(record_id)).alias("grupo")

@@ -61,17 +61,19 @@ def porte_imputation_model(spark: SparkSession, base_dir: str) -> DataFrame:
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
         for c in ("natureza_juridica", "qualificacao_do_responsavel")
     ]
+    indexed = Pipeline(stages=indexers).fit(train)
+    # A tree needs a bin for each code, and one for codes it has not seen.
+    bins = max(64, *(len(m.labels) + 1 for m in indexed.stages))
     label = StringIndexer(inputCol="porte_da_empresa", outputCol="label", handleInvalid="error")
     # Indexed (not one-hot) categories: the trees split them as categorical.
     assembler = VectorAssembler(
         inputCols=["log_capital", "natureza_juridica_idx", "qualificacao_do_responsavel_idx"], outputCol="features"
     )
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=100, maxDepth=6, maxBins=64, seed=SEED
+        featuresCol="features", labelCol="label", numTrees=100, maxDepth=6, maxBins=bins, seed=SEED
     )
-    stages = indexers
-    model = Pipeline(stages=[*indexers, label, assembler, forest]).fit(train)
-    back = IndexToString(inputCol="prediction", outputCol="porte_previsto", labels=model.stages[len(stages)].labels)
+    model = Pipeline(stages=[indexed, label, assembler, forest]).fit(train)
+    back = IndexToString(inputCol="prediction", outputCol="porte_previsto", labels=model.stages[1].labels)
     unknown = comp.where(F.col("porte_da_empresa").isNull() | (F.col("porte_da_empresa") == "00"))
     scored_held = back.transform(model.transform(labelled.where(held))).select(
         "cnpj_basico", F.col("porte_da_empresa").alias("porte_real"), "porte_previsto"

@@ -39,8 +39,13 @@ LAYOUTS = {
 }
 
 
-def load_export(spark: SparkSession, kind: str, path: str | list[str], multi_line: bool = False) -> DataFrame:
-    """Read one table's export files and name its columns (all text)."""
+def load_export(spark: SparkSession, kind: str, path: str | list[str], multi_line: bool = True) -> DataFrame:
+    """Read one table's export files and name its columns (all text).
+
+    Quoted fields may hold line breaks, so a file cannot be split and each is
+    read by one task.  ``multi_line=False`` splits large files of deliveries
+    that are known to have none.
+    """
     return dialect.read_csv(spark, path, raw_schema(RAW_COLUMNS[kind]), multi_line=multi_line)
 
 

@@ -40,6 +40,8 @@ def read_options(multi_line: bool = False, header: bool = False, mode: str = "PE
         "nullValue": NULL_MARKER,
         "emptyValue": "",
         "multiLine": str(multi_line).lower(),
+        # Only a line feed ends a row, so \r\n inside a quoted field stays as it is.
+        "lineSep": "\n",
         "dateFormat": "yyyy-MM-dd",
         "enforceSchema": "true",
     }
