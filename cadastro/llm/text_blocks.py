@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes worked on at once; a longer document makes one block by itself.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True

@@ -17,7 +17,7 @@ import pyarrow as pa
 from cadastro.llm.text_blocks import TextBlock, ranges, repeated
 
 # Pieces a worker remembers; beyond that it starts anew.
-MEMORY_PIECES = 1_500_000
+MEMORY_PIECES = 900_000
 
 _STOP, _ASCII_LETTER = np.zeros(256, bool), np.zeros(256, bool)
 _STOP[list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~")] = True  # not the apostrophe ('s) nor the bar of special tokens
@@ -38,8 +38,8 @@ class _Places:
     """Numbers of 64-bit hashes, looked up for whole arrays at once."""
 
     def __init__(self):
-        self.mask = np.uint64(4 * 1024 * 1024 - 1)  # over twice as many slots as pieces
-        self.keys = np.zeros(4 * 1024 * 1024, np.uint64)
+        self.mask = np.uint64(2 * 1024 * 1024 - 1)  # over twice as many slots as pieces
+        self.keys = np.zeros(2 * 1024 * 1024, np.uint64)
         self.numbers = np.full(len(self.keys), -1, np.int32)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
