@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -79,10 +80,18 @@ def _bags(texts: pa.Array) -> Iterator[tuple[bytes, bytes]]:
             yield (keys[first[i:j]] & ((1 << BUCKET_BITS) - 1)).astype("<u4").tobytes(), share.astype("<f4").tobytes()
 
 
-def _fit(buckets: list[np.ndarray], shares: list[np.ndarray], y: np.ndarray, weight: np.ndarray) -> SubwordModel:
+def _sums(index: np.ndarray, share: np.ndarray, factor: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """Sums of ``share * factor[at]`` by ``index``, a million at a time to spare memory."""
+    total = np.zeros(n)
+    for i in range(0, len(index), 1_000_000):
+        part = slice(i, i + 1_000_000)
+        total += np.bincount(index[part], share[part] * factor[at[part]], n)
+    return total
+
+
+def _fit(column: np.ndarray, share: np.ndarray, sizes: np.ndarray, y: np.ndarray, weight: np.ndarray) -> SubwordModel:
     """Embeddings and softmax weights, trained together by full-batch Adam."""
-    sizes = np.array([len(b) for b in buckets])
-    column, share, row = np.concatenate(buckets).astype(np.int32), np.concatenate(shares), np.repeat(np.arange(len(y), dtype=np.int32), sizes)
+    row = np.repeat(np.arange(len(y), dtype=np.int32), sizes)
     common = np.bincount(column, minlength=1 << BUCKET_BITS) >= LEAST_TEXTS
     keep = common[column]
     column, share, row = column[keep], share[keep], row[keep]
@@ -94,9 +103,9 @@ def _fit(buckets: list[np.ndarray], shares: list[np.ndarray], y: np.ndarray, wei
     for step in range(1, EPOCHS + 1):
         embeddings, softmax, bias = params
         value = embeddings @ softmax * scale
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, share * value[column], len(y)) + bias, -50, 50)))
+        p = 1 / (1 + np.exp(-np.clip(_sums(row, share, value, column, len(y)) + bias, -50, 50)))
         error = (p - y) * weight
-        pull = np.bincount(column, share * error[row], 1 << BUCKET_BITS) * scale
+        pull = _sums(column, share, error, row, 1 << BUCKET_BITS) * scale
         gradients = [np.outer(pull, softmax) + 1e-7 * embeddings, embeddings.T @ pull + 1e-4 * softmax, np.array([error.sum()])]
         for i, (p_, g, (m, v)) in enumerate(zip(params, gradients, moments, strict=True)):
             m += 0.1 * (g - m)
@@ -121,8 +130,20 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
     if len(counts) < 2 or len(set(y)) < 2:
         share = np.clip(y.mean(), 0.01, 0.99) if len(y) else 0.5
         return SubwordModel(np.zeros(1 << BUCKET_BITS), float(np.log(share / (1 - share))))
-    buckets, shares = ([np.frombuffer(x, t) for x in got[c].to_pylist()] for c, t in (("buckets", "<u4"), ("shares", "<f4")))
-    return _fit(buckets, shares, y, np.where(y == 1, counts[1] / (y == 1).sum(), counts[0] / (y == 0).sum()))
+    weight = np.where(y == 1, counts[1] / (y == 1).sum(), counts[0] / (y == 0).sum())
+    sizes = np.concatenate([np.asarray(pc.binary_length(c)) for c in got["buckets"].chunks]) // 4
+    column, share = _values(got["buckets"], np.int32), _values(got["shares"], np.float32)
+    del got
+    return _fit(column, share, sizes, y, weight)
+
+
+def _values(cells: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers in all cells end to end, without a copy for each cell."""
+    parts = []
+    for c in cells.chunks:
+        ends = np.frombuffer(c.buffers()[1], np.int32)[c.offset : c.offset + len(c) + 1]
+        parts.append(np.frombuffer(c.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(kind) if len(c) else np.zeros(0, kind))
+    return np.concatenate(parts)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
