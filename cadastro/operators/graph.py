@@ -96,5 +96,7 @@ def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
         )
         if step.isEmpty():
             return visited
-        visited = visited.unionByName(step).checkpoint()
+        visited = visited.unionByName(step)
+        if depth % 10 == 0:  # keep the plan of a long chain short
+            visited = visited.checkpoint()
         frontier = step

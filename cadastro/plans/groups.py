@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadastro.operators.graph import connected_components, reachable
 from cadastro.operators.skew import join_splitting_hot_keys
+from cadastro.session import ensure_checkpoint_dir
 from cadastro.sources import tables
 
 
@@ -26,7 +27,7 @@ def corporate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected groups of companies linked by shareholdings, with their size."""
     nodes = tables.read_table(spark, base_dir, "empresas").select(F.col("cnpj_basico").alias("node")).distinct()
     links = holdings(tables.read_table(spark, base_dir, "socios"))
-    labels = connected_components(nodes, links)
+    labels = connected_components(nodes, links).checkpoint()
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("tamanho"))
     # A giant group makes its label a hot key; its single size row is broadcast.
     return join_splitting_hot_keys(labels, sizes, "component", "inner").select(
@@ -40,12 +41,15 @@ def ultimate_controllers(spark: SparkSession, base_dir: str) -> DataFrame:
     A company without holders controls itself (level 0); chains that only
     loop reach no top and give no row.
     """
-    edges = holdings(tables.read_table(spark, base_dir, "socios")).where(F.col("src") != F.col("dst"))
+    ensure_checkpoint_dir(spark)
+    edges = holdings(tables.read_table(spark, base_dir, "socios")).where(F.col("src") != F.col("dst")).checkpoint()
     companies = tables.read_table(spark, base_dir, "empresas").select(F.col("cnpj_basico").alias("origem")).distinct()
+    held = edges.select(F.col("src").alias("node")).distinct().checkpoint()
+    # Most companies have no holder and need no search.
     starts = companies.withColumn("node", F.col("origem"))
-    seen = reachable(starts, edges)
-    held = edges.select(F.col("src").alias("node")).distinct()
-    tops = seen.join(held, "node", "left_anti")
+    alone = starts.join(held, "node", "left_anti").withColumn("niveis", F.lit(0))
+    seen = reachable(starts.join(held, "node", "left_semi"), edges)
+    tops = seen.join(held, "node", "left_anti").unionByName(alone)
     return tops.select(
         F.col("origem").alias("cnpj_basico"), F.col("node").alias("controlador_final"), F.col("niveis").cast("int")
     )

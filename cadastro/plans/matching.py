@@ -1,9 +1,9 @@
 """Entity resolution for partners and near-duplicate company names.
 
-Both link records through shared blocking keys and take connected
-components over the record-key graph.  No pair of records inside a block is
-ever generated: a key shared by a million rows is one hub with a million
-edges, not a trillion pairs.
+Both compare distinct names, so a name with a million rows is one name.
+Partner names are linked through the keys they share: a key is a hub of the
+graph, and no pairs are made.  Company names are paired only when they share a
+string one letter shorter, which few names can.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadastro.functions.text import fold_accents_upper
 from cadastro.operators.graph import connected_components
+from cadastro.operators.skew import join_splitting_hot_keys
 from cadastro.session import ensure_checkpoint_dir
 from cadastro.sources import tables
 
@@ -26,26 +27,65 @@ def name_tokens(c) -> Column:
     return F.filter(F.split(F.trim(cleaned), " "), lambda w: w != "")
 
 
-def _resolve(records: DataFrame, record_id: str, keys: DataFrame) -> DataFrame:
-    """Connected components over record -> key edges; returns record id -> group id.
+def deletion_variants(key) -> Column:
+    """The key itself and every string obtained by deleting one character."""
+    k = F.col(key) if isinstance(key, str) else key
+    deleted = F.transform(
+        F.sequence(F.lit(1), F.length(k)),
+        lambda i: F.concat(F.substring(k, F.lit(1), i - 1), F.substring(k, i + 1, F.length(k))),
+    )
+    return F.when(F.length(k) > 0, F.array_distinct(F.concat(F.array(k), deleted))).otherwise(F.array(k))
+
 
-    Only keys held by two or more records can link anything, so the graph is
-    built from those alone (a combinable count per key finds them); every
-    other record is a group of its own.
+def _linked_groups(keys: DataFrame) -> DataFrame:
+    """Groups of ids that share keys, directly or through others.
+
+    ``keys`` has ``id`` and ``chave``, both text.  Returns ``id`` and
+    ``grupo`` (the smallest id of the group) for ids that share a key.
     """
-    shared = keys.groupBy("chave").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("chave")
-    linking = keys.join(shared, "chave", "left_semi")
-    edges = linking.select(F.concat(F.lit("r:"), F.col(record_id)).alias("src"), F.concat(F.lit("k:"), "chave").alias("dst"))
-    nodes = edges.select(F.col("src").alias("node"))
-    labels = connected_components(nodes, edges).where(F.col("node").startswith("r:"))
-    # Group id: the smallest record id of the component.
-    first = labels.groupBy("component").agg(F.min("node").alias("_grupo"))
-    linked = labels.join(first, "component").select(
-        F.expr("substring(node, 3)").alias(record_id), F.expr("substring(_grupo, 3)").alias("grupo")
+    keys = keys.checkpoint()
+    shared = keys.groupBy("chave").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
+    # Ids sort before keys, so the least node of a component is an id.
+    edges = keys.join(shared, "chave", "left_semi").select(
+        F.concat(F.lit("0"), "id").alias("src"), F.concat(F.lit("1"), "chave").alias("dst")
+    )
+    labels = connected_components(edges.select(F.col("src").alias("node")), edges)
+    return labels.where(F.col("node").startswith("0")).select(
+        F.expr("substring(node, 2)").alias("id"), F.expr("substring(component, 2)").alias("grupo")
     )
-    return records.select(record_id).join(linked, record_id, "left").select(
-        record_id, F.coalesce("grupo", F.col(record_id)).alias("grupo")
+
+
+def _person_keys() -> Column:
+    """Keys of a name within its tax number; names sharing one are one person.
+
+    These are the joined words, the first and last word joined, and, for names
+    that don't begin with an initial, the joined words with one letter deleted.
+    The last kind also holds a final A or O of the first name, as PAULO and
+    PAULA are two people and not a typo.
+    """
+    first, joined = F.try_element_at("palavras", F.lit(1)), F.array_join("palavras", "")
+    outer = F.when(F.size("palavras") >= 2, F.concat(first, F.try_element_at("palavras", F.lit(-1))))
+    ending = F.regexp_extract(first, "[AO]\\z", 0)
+    typos = F.when(
+        F.length(first) >= 3, F.transform(deletion_variants(joined), lambda v: F.concat(ending, F.lit("-"), v))
+    ).otherwise(F.array().cast("array<string>"))
+    texts = F.array_distinct(F.array_compact(F.concat(F.array(joined, outer), typos)))
+    return F.transform(texts, lambda t: F.concat_ws("|", "documento", F.xxhash64(t).cast("string")))
+
+
+def _with_initials(names: DataFrame) -> DataFrame:
+    """Give groups that only know an initial ("L. DIAS") to the one person with
+    that number, initial and last name; with two such persons they stay apart."""
+    described = names.where(F.size("palavras") >= 2).select(
+        "grupo",
+        F.length(F.try_element_at("palavras", F.lit(1))).alias("letras"),
+        F.concat_ws("|", "documento", F.substring(F.try_element_at("palavras", F.lit(1)), 1, 1), F.try_element_at("palavras", F.lit(-1))).alias("inicial"),
     )
+    only = lambda c: F.when(F.min(c) == F.max(c), F.min(c))
+    full = described.where("letras > 1").groupBy("inicial").agg(only("grupo").alias("pessoa")).where("pessoa is not null")
+    initials = described.groupBy("grupo").agg(F.max("letras").alias("letras"), only("inicial").alias("inicial")).where("letras = 1")
+    moved = initials.join(full, "inicial").select("grupo", "pessoa")
+    return names.join(moved, "grupo", "left").withColumn("grupo", F.coalesce("pessoa", "grupo")).drop("pessoa")
 
 
 def partner_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,44 +93,40 @@ def partner_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Rows with the same masked tax number are the same person when their
     names agree once accents, case, spacing and punctuation are removed
-    ("LORENA DIAS" = "LorenaDias"), or when first and last names agree
-    (middle names abbreviated or dropped: "LORENA C. SILVA" = "Lorena
-    Silva" = "LORENASILVA").  Each row emits its keys (number plus joined
-    words, number plus first and last word joined); rows sharing a key are
-    linked, and persons are the connected groups.  Rows without a tax number
-    stay on their own.  Returns each distinct partner row with ``pessoa_id``
-    and the number of rows of that person.
+    ("LORENA DIAS" = "LorenaDias"), when first and last names agree
+    ("LORENA C. SILVA" = "Lorena Silva"), when one typo sets them apart
+    ("LORENNA DIAS"), or when the first name is an initial that fits one
+    person only ("L. DIAS").  Persons are the connected groups.  Rows without
+    a tax number stay on their own.  Returns each distinct partner row with
+    ``pessoa_id`` and the number of rows of that person.
     """
-    s = (
+    ensure_checkpoint_dir(spark)
+    columns = ["cnpj_basico", "nome_do_socio_ou_razao_social", "cnpj_ou_cpf_do_socio"]
+    rows = (
         tables.read_table(spark, base_dir, "socios")
         .where((F.col("identificador_de_socio") == "2") & F.col("nome_do_socio_ou_razao_social").isNotNull())
-        .select("cnpj_basico", "nome_do_socio_ou_razao_social", "cnpj_ou_cpf_do_socio")
+        .select(*columns)
         .distinct()
-        .withColumn("_id", F.sha2(F.concat_ws("\u0001", "cnpj_basico", "nome_do_socio_ou_razao_social", F.coalesce("cnpj_ou_cpf_do_socio", F.lit(""))), 256))
+        .withColumn("palavras", name_tokens("nome_do_socio_ou_razao_social"))
+        .withColumn("id", F.concat(F.col("cnpj_ou_cpf_do_socio"), F.lit("|"), F.array_join("palavras", " ")))
+        .checkpoint()
     )
-    # Keys, the graph and the final join all start from these rows: store them once.
-    ensure_checkpoint_dir(spark)
-    s = s.checkpoint()
-    tokens = name_tokens("nome_do_socio_ou_razao_social")
-    doc = F.col("cnpj_ou_cpf_do_socio")
-    compact = F.concat_ws("|", doc, F.array_join(tokens, ""))
-    first_last = F.when(
-        F.size(tokens) >= 2, F.concat_ws("|", doc, F.concat(F.element_at(tokens, 1), F.element_at(tokens, -1)))
+    # The links are found between distinct names, however many rows each has.
+    names = (
+        rows.where("id is not null")
+        .groupBy("id", F.col("cnpj_ou_cpf_do_socio").alias("documento"), "palavras")
+        .agg(F.count(F.lit(1)).alias("linhas"))
     )
-    keys = s.where(doc.isNotNull()).select("_id", F.explode(F.array_compact(F.array(compact, first_last))).alias("chave"))
-    groups = _resolve(s, "_id", keys)
-    sizes = groups.groupBy("grupo").agg(F.count(F.lit(1)).alias("linhas_da_pessoa"))
-    return (
-        s.join(groups, "_id")
-        .join(sizes, "grupo")
-        .select(
-            "cnpj_basico",
-            "nome_do_socio_ou_razao_social",
-            "cnpj_ou_cpf_do_socio",
-            F.col("grupo").alias("pessoa_id"),
-            "linhas_da_pessoa",
-        )
+    groups = _linked_groups(names.select("id", F.explode(_person_keys()).alias("chave")))
+    grouped = names.join(groups, "id", "left").withColumn("grupo", F.coalesce("grupo", "id"))
+    persons = _with_initials(grouped.checkpoint()).checkpoint()
+    sizes = persons.groupBy("grupo").agg(F.sum("linhas").alias("linhas_da_pessoa"))
+    persons = persons.join(sizes, "grupo").select("id", F.sha2("grupo", 256).alias("pessoa_id"), "linhas_da_pessoa")
+    numbered = join_splitting_hot_keys(rows.where("id is not null"), persons, "id")
+    alone = rows.where("id is null").select(
+        *columns, F.sha2(F.concat_ws("\u0001", *columns[:2]), 256).alias("pessoa_id"), F.lit(1).cast("long").alias("linhas_da_pessoa")
     )
+    return numbered.select(*columns, "pessoa_id", "linhas_da_pessoa").unionByName(alone)
 
 
 def company_name_key(c) -> Column:
@@ -104,50 +140,65 @@ def company_name_key(c) -> Column:
     return F.array_join(F.array_sort(words), " ")
 
 
-def deletion_variants(key) -> Column:
-    """The key itself and every string obtained by deleting one character."""
-    k = F.col(key) if isinstance(key, str) else key
-    deleted = F.transform(
-        F.sequence(F.lit(1), F.length(k)),
-        lambda i: F.concat(F.substring(k, F.lit(1), i - 1), F.substring(k, i + 1, F.length(k))),
-    )
-    return F.array_distinct(F.concat(F.array(k), deleted))
-
-
 def company_name_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Groups of distinct companies whose legal names are nearly the same.
+    """Pairs of distinct companies whose legal names are nearly the same.
 
     Names are compared by their key: accent-free upper-case words without
-    punctuation, legal-form words and numbers, in sorted order.  Two
-    companies are near when deleting at most one character from each key
-    makes the keys equal (one typo, a plural "S", a merged word), and groups
-    are the connected companies.  Companies with equal keys are grouped
-    first (one aggregation); then each distinct key emits itself and its
-    one-character deletions, and keys sharing any of them are linked through
-    that shared string, so no pair is ever enumerated and the graph has one
-    node per distinct name, not per company.  Every company of a group of
-    two or more is listed with the group's representative (its smallest
-    root) and the group size.
+    punctuation, legal-form words and numbers, in sorted order.  Two keys are
+    near when deleting at most one character from each makes them equal (one
+    typo, a plural "S", two swapped letters).
+
+    Companies with equal keys count as one name, which its smallest root
+    stands for: each other company is paired with that root (``distancia`` 0),
+    and two near names give one pair of their roots (``distancia`` 1 or 2
+    edits).  ``empresas`` and ``empresas_semelhantes`` count the companies of
+    either name, so a common name costs a row per company and not per pair.
     """
-    c = (
+    ensure_checkpoint_dir(spark)
+    companies = (
         tables.read_table(spark, base_dir, "empresas")
-        .where(F.col("razao_social_nome_empresarial").isNotNull())
-        .select("cnpj_basico", "razao_social_nome_empresarial")
+        .select("cnpj_basico", company_name_key("razao_social_nome_empresarial").alias("chave"))
+        .where("cnpj_basico is not null and chave <> ''")
         .distinct()
-        .withColumn("chave", company_name_key("razao_social_nome_empresarial"))
-        .where(F.col("chave") != "")
+        .checkpoint()
     )
-    names = c.select(F.col("chave").alias("nome_chave")).distinct()
-    variants = names.select("nome_chave", F.explode(deletion_variants("nome_chave")).alias("chave"))
-    name_groups = _resolve(names, "nome_chave", variants).withColumnRenamed("nome_chave", "chave")
-    groups = (
-        c.join(name_groups, "chave")
-        .groupBy("grupo")
-        .agg(F.min("cnpj_basico").alias("cnpj_basico_semelhante"), F.count(F.lit(1)).alias("tamanho_grupo"))
-        .where(F.col("tamanho_grupo") >= 2)
+    names = (
+        companies.groupBy("chave")
+        .agg(F.min("cnpj_basico").alias("raiz"), F.count(F.lit(1)).alias("empresas"))
+        .withColumn("id", F.xxhash64("chave"))
+        .checkpoint()
     )
-    return (
-        c.join(name_groups, "chave")
-        .join(groups, "grupo")
-        .select("cnpj_basico", "razao_social_nome_empresarial", "cnpj_basico_semelhante", "chave", "tamanho_grupo")
+    equal = join_splitting_hot_keys(companies, names.where("empresas >= 2"), "chave").where("cnpj_basico <> raiz")
+    equal = equal.select(
+        F.col("raiz").alias("cnpj_basico"),
+        F.col("cnpj_basico").alias("cnpj_basico_semelhante"),
+        "chave",
+        F.col("chave").alias("chave_semelhante"),
+        "empresas",
+        F.col("empresas").alias("empresas_semelhantes"),
+        F.lit(0).alias("distancia"),
+    )
+    # Only hashes are shuffled to find candidates.  Few distinct names can
+    # share one shortened string: it and those with one more letter.
+    hashes = F.transform(deletion_variants("chave"), lambda v: F.xxhash64(v))
+    shortened = names.select("id", F.explode(hashes).alias("curta"))
+    other = shortened.withColumnRenamed("id", "outro")
+    candidates = shortened.join(other, "curta").where("id < outro").select("id", "outro").distinct()
+    a = names.select("id", F.struct("raiz", "chave", "empresas").alias("a"))
+    b = names.select(F.col("id").alias("outro"), F.struct("raiz", "chave", "empresas").alias("b"))
+    near = (
+        candidates.join(a, "id")
+        .join(b, "outro")
+        .where((F.col("a.raiz") != F.col("b.raiz")) & F.arrays_overlap(deletion_variants(F.col("a.chave")), deletion_variants(F.col("b.chave"))))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .select(
+            F.col("a.raiz").alias("cnpj_basico"),
+            F.col("b.raiz").alias("cnpj_basico_semelhante"),
+            F.col("a.chave").alias("chave"),
+            F.col("b.chave").alias("chave_semelhante"),
+            F.col("a.empresas").alias("empresas"),
+            F.col("b.empresas").alias("empresas_semelhantes"),
+            F.levenshtein("a.chave", "b.chave").alias("distancia"),
+        )
     )
+    return equal.unionByName(near)

@@ -17,18 +17,13 @@ from pyspark.sql import functions as F
 from cadastro.plans.companies import one_per_company
 from cadastro.plans.establishments import distinct_frame
 from cadastro.plans.feed import events_frame
+from cadastro.session import ensure_checkpoint_dir
 from cadastro.sources import tables
 
 SIZE_LABELS = ["01", "03", "05"]
 SEED = 42
 
 
-def _categorical(column: str) -> tuple[list, str]:
-    idx = StringIndexer(inputCol=column, outputCol=f"{column}_idx", handleInvalid="keep", stringOrderType="frequencyDesc")
-    enc = OneHotEncoder(inputCols=[f"{column}_idx"], outputCols=[f"{column}_vec"], handleInvalid="keep")
-    return [idx, enc], f"{column}_vec"
-
-
 def size_features(companies: DataFrame) -> DataFrame:
     capital = F.col("capital_social_da_empresa")
     return companies.select(
@@ -138,31 +133,37 @@ def closure_features(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def closure_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Risk of closure for every active establishment.
+def closure_risk(data: DataFrame) -> DataFrame:
+    """Score the active rows of :func:`closure_features` by their risk of closure.
 
-    A logistic regression learns closed ('08') against active ('02') on 80%
+    A logistic regression learns closed (``label`` 1) against active (0) on 80%
     of establishments (seeded hash split); the held-out 20% give the area
     under the ROC curve reported beside each score.
     """
-    data = closure_features(spark, base_dir)
-    stages, vectors = [], []
-    for c in ("uf_cat", "porte_cat", "divisao_cat"):
-        s, v = _categorical(c)
-        stages += s
-        vectors.append(v)
+    ensure_checkpoint_dir(data.sparkSession)
+    data = data.checkpoint()
+    categories = ["uf_cat", "porte_cat", "divisao_cat"]
+    indexed, vectors = [f"{c}_idx" for c in categories], [f"{c}_vec" for c in categories]
     numeric = ["ano_inicio", "log_capital", "matriz", "n_secundarias", "tem_email", "eventos", "suspensoes"]
-    assembler = VectorAssembler(inputCols=[*numeric, *vectors], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    bucket = F.xxhash64(F.lit(SEED), "cnpj_basico", "cnpj_ordem") % 5
-    train, test = data.where(bucket != 0), data.where(bucket == 0)
-    model = Pipeline(stages=[*stages, assembler, lr]).fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(test))
-    active = data.where(F.col("label") == 0.0)
-    return model.transform(active).select(
+    stages = [
+        StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=vectors, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*numeric, *vectors], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+    ]
+    held = F.xxhash64(F.lit(SEED), "cnpj_basico", "cnpj_ordem") % 5 == 0
+    model = Pipeline(stages=stages).fit(data.where(~held))
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
+    auc = evaluator.evaluate(model.transform(data.where(held)))
+    return model.transform(data.where("label = 0")).select(
         "cnpj_basico",
         "cnpj_ordem",
         "uf",
         vector_to_array("probability")[1].alias("risco_baixa"),
         F.lit(float(auc)).alias("auc_validacao"),
     )
+
+
+def closure_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk of closure for every active establishment (see :func:`closure_risk`)."""
+    return closure_risk(closure_features(spark, base_dir))

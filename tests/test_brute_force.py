@@ -299,6 +299,9 @@ def test_partner_resolution_matches_pairwise_union(spark, data_root):
             ks.add(r[2] + "|" + "".join(w))
             if len(w) >= 2:
                 ks.add(r[2] + "|" + w[0] + w[-1])
+            if w and len(w[0]) >= 3:
+                ending, joined = w[0][-1] if w[0][-1] in "AO" else "", "".join(w)
+                ks |= {f"{r[2]}|{ending}-{v}" for v in [joined, *(joined[:i] + joined[i + 1 :] for i in range(len(joined)))]}
         keys[r] = ks
     parent = {r: r for r in rows}
 
@@ -315,6 +318,16 @@ def test_partner_resolution_matches_pairwise_union(spark, data_root):
     for members in by_key.values():
         for m in members[1:]:
             parent[find(m)] = find(members[0])
+    # Groups that only know an initial join the one person it fits.
+    initial = lambda r: (r[2], words(r[1])[0][0], words(r[1])[-1])
+    spelt = [r for r in rows if r[2] is not None and len(words(r[1])) >= 2]
+    full = [r for r in spelt if len(words(r[1])[0]) > 1]
+    fits, known = collections.defaultdict(set), {find(r) for r in full}
+    for r in full:
+        fits[initial(r)].add(find(r))
+    for r in spelt:
+        if find(r) not in known and len(fits[initial(r)]) == 1:
+            parent[find(r)] = next(iter(fits[initial(r)]))
     want = collections.defaultdict(set)
     for r in rows:
         want[find(r)].add(r)
@@ -324,11 +337,34 @@ def test_partner_resolution_matches_pairwise_union(spark, data_root):
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
 
 
-def test_company_near_duplicates_group_by_name_key(spark, tmp_path):
+def test_partner_typos_and_initials(spark, tmp_path):
+    from cadastro.plans import matching
+    from cadastro.schemas import SOCIOS_COLUMNS, raw_schema
+
+    # Made-up partners: company root, kind, name, masked number.
+    people = [
+        ("00000001", "2", "LORENA DIAS", "***111111**"),
+        ("00000002", "2", "LORENNA DIAS", "***111111**"),
+        ("00000003", "2", "L. DIAS", "***111111**"),
+        ("00000004", "2", "MARIO COSTA", "***111111**"),
+        ("00000005", "2", "MARIA COSTA", "***111111**"),
+        ("00000006", "2", "M. COSTA", "***111111**"),
+        ("00000007", "2", "LORENA DIAS", "***222222**"),
+        ("00000008", "2", "LORENA DIAS", None),
+        ("00000009", "2", "...", "***111111**"),
+    ]
+    rows = [p + (None,) * (len(SOCIOS_COLUMNS) - 4) for p in people]
+    spark.createDataFrame(rows, raw_schema(SOCIOS_COLUMNS)).write.parquet(str(tmp_path / "socios.parquet"))
+    got = {int(r[0]): (r[3], r[4]) for r in matching.partner_entity_resolution(spark, str(tmp_path)).collect()}
+    assert got[1] == got[2] == got[3] and got[1][1] == 3
+    assert len({got[i][0] for i in (1, 4, 5, 6, 7, 8, 9)}) == 7
+
+
+def test_company_near_duplicates_are_real_pairs(spark, tmp_path):
     from cadastro.plans import matching
     from cadastro.schemas import EMPRESAS_COLUMNS, raw_schema
 
-    # Made-up companies: four spellings of one name, one different business.
+    # Made-up companies: four spellings of one name, a plural, and a chain of typos.
     names = [
         ("00000005", " ACADEMIA PEDRA BRANCA LTDA.  "),
         ("00000002", "Academia Pedra Branca S/A"),
@@ -338,13 +374,17 @@ def test_company_near_duplicates_group_by_name_key(spark, tmp_path):
         ("00000006", None),
         ("00000007", "RESTAURANTE SOL NASCENTE LTDA"),
         ("00000008", "RESTAURANTES SOL NASCENTE"),
+        ("00000011", "BRASIL"),
+        ("00000012", "BRASIM"),
+        ("00000013", "BRATIM"),
+        ("00000014", "CRATIM"),
+        ("00000015", "CRATEM"),
     ]
     rows = [(k, n) + (None,) * (len(EMPRESAS_COLUMNS) - 2) for k, n in names]
     spark.createDataFrame(rows, raw_schema(EMPRESAS_COLUMNS)).write.parquet(str(tmp_path / "empresas.parquet"))
-    got = {r[0]: (r[2], r[4]) for r in matching.company_name_near_duplicates(spark, str(tmp_path)).collect()}
-    want = {k: ("00000002", 4) for k in ("00000005", "00000002", "00000009", "00000003")}
-    want.update({k: ("00000007", 2) for k in ("00000007", "00000008")})
-    assert got == want
+    got = sorted((int(r[0]), int(r[1]), *r[4:]) for r in matching.company_name_near_duplicates(spark, str(tmp_path)).collect())
+    same = [(2, 3, 4, 4, 0), (2, 5, 4, 4, 0), (2, 9, 4, 4, 0)]
+    assert got == same + [(7, 8, 1, 1, 1)] + [(i, i + 1, 1, 1, 1) for i in range(11, 15)]
 
 
 def test_status_merge_is_order_and_batch_independent(spark, data_root):
@@ -420,29 +460,18 @@ def test_company_near_duplicates_match_the_deletion_rule(spark, data_root):
     def variants(k):
         return {k} | {k[:i] + k[i + 1 :] for i in range(len(k))}
 
-    parent = {x: x for x in keyed}
-
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    owners = collections.defaultdict(list)
-    for root, k in keyed.items():
+    companies = collections.defaultdict(list)
+    for root, k in sorted(keyed.items()):
+        companies[k].append(root)
+    want = {(roots[0], r) for roots in companies.values() for r in roots[1:]}
+    owners = collections.defaultdict(set)
+    for k, roots in companies.items():
         for v in variants(k):
-            owners[v].append(root)
-    for roots in owners.values():
-        for r in roots[1:]:
-            a, b = find(r), find(roots[0])
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    groups = collections.defaultdict(set)
-    for x in keyed:
-        groups[find(x)].add(x)
-    want = {x: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for x in g}
-    got = {r[0]: (r[2], r[4]) for r in matching.company_name_near_duplicates(spark, base).collect()}
-    assert got == want
+            owners[v].add(roots[0])
+    for near in owners.values():
+        want |= {(a, b) for a in near for b in near if a < b}
+    got = [(r[0], r[1]) for r in matching.company_name_near_duplicates(spark, base).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
 
 
 def test_hot_key_join_equals_plain_join(spark):

@@ -40,3 +40,19 @@ def test_closure_risk_scores_every_active_establishment(spark, data_root):
     assert len(rows) == active == len({(r[0], r[1]) for r in rows})
     assert all(0.0 <= r["risco_baixa"] <= 1.0 for r in rows)
     assert len({r["auc_validacao"] for r in rows}) == 1 and 0.0 <= rows[0]["auc_validacao"] <= 1.0
+
+
+def test_closure_risk_learns_a_planted_effect(spark):
+    # Made-up establishments: suspended ones are closed far more often.
+    rows = spark.range(4000).selectExpr(
+        "lpad(id, 8, '0') AS cnpj_basico", "'0001' AS cnpj_ordem", "'SP' AS uf", "id % 2 AS s", "abs(xxhash64(id)) % 10 AS r"
+    )
+    data = rows.selectExpr(
+        "cnpj_basico", "cnpj_ordem", "uf", "double(r < IF(s = 1, 8, 2)) AS label", "2000D AS ano_inicio", "3D AS log_capital",
+        "1D AS matriz", "0D AS n_secundarias", "1D AS tem_email", "double(s) AS eventos", "double(s) AS suspensoes",
+        "uf AS uf_cat", "'01' AS porte_cat", "'47' AS divisao_cat",
+    )
+    scored = models.closure_risk(data).join(data.select("cnpj_basico", "suspensoes"), "cnpj_basico")
+    assert scored.agg({"auc_validacao": "min"}).first()[0] > 0.7
+    averages = {r[0]: r[1] for r in scored.groupBy("suspensoes").agg({"risco_baixa": "avg"}).collect()}
+    assert averages[1.0] > 0.7 and averages[0.0] < 0.3
