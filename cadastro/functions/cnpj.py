@@ -11,14 +11,6 @@ FIRST_DIGIT_WEIGHTS = [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2]
 SECOND_DIGIT_WEIGHTS = [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2]
 
 
-def _check_digit(digits: list[Column], weights: list[int]) -> Column:
-    total = digits[0] * weights[0]
-    for d, w in zip(digits[1:], weights[1:]):
-        total = total + d * w
-    r = total % 11
-    return F.when(r < 2, F.lit(0)).otherwise(11 - r)
-
-
 def _weighted_sum(digit_texts: Column, weights: list[int]) -> Column:
     """Sum of digit times weight over an array of one-character texts, as one
     compact array expression (no per-digit copies of the input)."""
@@ -32,8 +24,8 @@ def _digit(total: Column) -> Column:
 
 
 def with_expected_check_digits(df, basico: str, ordem: str, out: str = "dv_esperado"):
-    """Add ``out`` (see :func:`expected_check_digits`) in stages: the digits
-    are split once and the first check digit feeds the second."""
+    """Add ``out``: the two expected check digits as text, or null when the
+    number is malformed (root not 8 digits or establishment number not 4)."""
     well_formed = F.col(basico).rlike("^[0-9]{8}\\z") & F.col(ordem).rlike("^[0-9]{4}\\z")
     number = F.concat(F.col(basico), F.col(ordem))
     staged = df.withColumn("_dv_digitos", F.when(well_formed, F.slice(F.split(number, ""), 1, 12)))
@@ -47,16 +39,3 @@ def with_expected_check_digits(df, basico: str, ordem: str, out: str = "dv_esper
     return staged.withColumn(out, F.concat(F.col("_dv1").cast("string"), F.col("_dv2").cast("string"))).drop(
         "_dv_digitos", "_dv1", "_dv2"
     )
-
-
-def expected_check_digits(basico, ordem) -> Column:
-    """Two expected check digits as text, or null when the number is malformed
-    (root not 8 digits or establishment number not 4 digits)."""
-    b = F.col(basico) if isinstance(basico, str) else basico
-    o = F.col(ordem) if isinstance(ordem, str) else ordem
-    well_formed = b.rlike("^[0-9]{8}\\z") & o.rlike("^[0-9]{4}\\z")
-    number = F.concat(b, o)
-    digits = [F.substring(number, i + 1, 1).cast("int") for i in range(12)]
-    first = _check_digit(digits, FIRST_DIGIT_WEIGHTS)
-    second = _check_digit(digits + [first], SECOND_DIGIT_WEIGHTS)
-    return F.when(well_formed, F.concat(first.cast("string"), second.cast("string")))

@@ -98,10 +98,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 __all__ = [
     "build_session",
     "checkpoint_root",
@@ -109,5 +105,4 @@ __all__ = [
     "ensure_checkpoint_dir",
     "run_concurrently",
     "local_path",
-    "is_local_path",
 ]

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cadastro.functions.cnpj import expected_check_digits
+from cadastro.functions.cnpj import with_expected_check_digits
 from cadastro.functions.contacts import clean_cep, clean_email, clean_phone
 from cadastro.functions.parse import compact_date, compact_date_class, decimal_comma_double, format_thousands
 from cadastro.functions.text import fold_accents_upper, fold_accents_upper_py, squeeze_upper
@@ -54,7 +54,7 @@ def test_contacts(spark):
 def test_check_digits(spark):
     # 11.222.333/0001-81 is the usual published example of a valid number.
     df = spark.createDataFrame([("11222333", "0001"), ("1122233", "0001"), ("11222333", "01")], "b string, o string")
-    assert [r[0] for r in df.select(expected_check_digits("b", "o")).collect()] == ["81", None, None]
+    assert [r[0] for r in with_expected_check_digits(df, "b", "o").select("dv_esperado").collect()] == ["81", None, None]
 
 
 def test_name_normalisation(spark):
