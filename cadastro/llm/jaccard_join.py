@@ -10,6 +10,8 @@ that no tree, and no task, has to hold more than a bounded number of sets:
    of 5 minima each, so two sets at similarity 0.8 share none with a
    probability of 1e-7, and more similar ones with less.  In a band each
    node is tied to the smallest one only, never to all others.
+   A single common band ties them, so two nodes that share one are always in
+   the same group.
 3. Each group of tied nodes is joined by a tree.  A group larger than a block
    is cut into blocks; the largest component of every block sends one member
    to be joined with those of the other blocks, and all nodes that are still
@@ -34,8 +36,6 @@ from cadastro.session import ensure_checkpoint_dir
 from cadastro.sources.tables import read_table
 
 BANDS, ROWS = 40, 5
-# Two equal bands of 40 are expected at a similarity of 0.55; at 0.8 it is 13.
-LEAST_BANDS = 2
 # Sets joined by one tree.
 BLOCK_SETS = 4096
 
@@ -112,9 +112,7 @@ def _tied(nodes: DataFrame) -> DataFrame:
     """Groups of nodes tied by common bands: ``node``, ``component``."""
     bands = nodes.select("node", F.explode("bands").alias("band"))
     least = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last").drop("last")
-    ties = (
-        bands.join(least, "band").where("node != pivot").groupBy("node", "pivot").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_BANDS)
-    )
+    ties = bands.join(least, "band").where("node != pivot").select("node", "pivot").distinct()
     return connected_components(ties.select("node"), ties, "node", "pivot")
 
 

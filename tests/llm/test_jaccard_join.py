@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 
+from cadastro.llm import jaccard_join
 from cadastro.llm.jaccard_join import near_duplicate_components
 from cadastro.llm.signature_tree import connect_similar
 
@@ -57,6 +58,12 @@ def test_equals_comparing_all_pairs_whatever_the_block_size(spark):
         assert sorted(map(tuple, got), key=str) == expected(rows)
 
 
+def test_nodes_with_one_common_band_are_tied(spark):
+    # Nodes 2 and 3 share two bands, and in each the least node is another one.
+    nodes = spark.createDataFrame([(0, [10, 90]), (1, [91, 20]), (2, [10, 20]), (3, [10, 20])], "node long, bands array<long>")
+    assert {x.component for x in jaccard_join._tied(nodes).collect()} == {0}
+
+
 def test_tree_finds_every_link_among_sets_near_the_threshold():
     r = np.random.default_rng(5)
     base = r.integers(0, 2**63, 400, dtype=np.uint64)
