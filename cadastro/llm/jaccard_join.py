@@ -13,14 +13,19 @@ that no tree, and no task, has to hold more than a bounded number of sets:
    A single common band ties them, so two nodes that share one are always in
    the same group.
 3. Each group of tied nodes is joined by a tree.  A group larger than a block
-   is cut into blocks; the largest component of every block sends one member
-   to be joined with those of the other blocks, and all nodes that are still
-   outside the group's main component then visit every block.  Whichever pair
-   is similar, one of the two has then met the other.
+   is cut into blocks, and the largest component of every block sends one
+   member to be joined with those of the other blocks.
+4. What is still apart in such a group is compared in places: the whole group
+   is one, or each band key with the nodes that hold it, whichever copies fewer
+   texts.  Nodes outside a place's main component are cut into half blocks,
+   and so is the main component; every two half blocks of which one is outside
+   are joined as a unit of their own.  Whichever pair is similar and not yet
+   connected has then met.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastro.llm.records import group_count
+from cadastro.llm.records import GROUP_BYTES, group_count
 from cadastro.llm.signature_tree import connect_similar
 from cadastro.llm.text_blocks import TextBlock, column, distinct, mix, ngrams, slices
 from cadastro.operators.graph import connected_components
@@ -38,6 +43,8 @@ from cadastro.sources.tables import read_table
 BANDS, ROWS = 40, 5
 # Sets joined by one tree.
 BLOCK_SETS = 4096
+# Bytes of text for each shingle, roughly.
+SHINGLE_BYTES = 7
 
 _random = np.random.default_rng(7)
 _TIMES = _random.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -116,9 +123,43 @@ def _tied(nodes: DataFrame) -> DataFrame:
     return connected_components(ties.select("node"), ties, "node", "pivot")
 
 
-def _connect_blocks(join, members: DataFrame, block_sets: int) -> DataFrame:
+def _units_apart(members: DataFrame, nodes: DataFrame, block_sets: int) -> DataFrame:
+    """Units in which all nodes meet that share a band and are not yet connected.
+
+    ``members`` has ``node``, ``component`` and ``known`` (the label of what is
+    connected).  A unit, named by ``component`` and ``block``, has about
+    ``block_sets`` nodes at most, however large the group is.
+    """
+    half = max(1, block_sets // 2)
+    group = F.struct(F.lit(True).alias("whole"), F.col("component").alias("key"))
+    bands = F.transform("bands", lambda b: F.struct(F.lit(False).alias("whole"), b.alias("key")))
+    held = members.join(nodes.select("node", "bands"), "node").select("component", "node", "known", F.explode(F.array_append(bands, group)).alias("place"))
+    labels = held.groupBy("component", "place", "known").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+    places = (
+        labels.groupBy("component", "place")
+        .agg(F.max_by("known", F.struct("n", "known")).alias("main"), F.max("n").alias("inner"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("labels"), F.bit_xor("nodes").alias("nodes"))
+        .where("labels > 1")
+        .groupBy("component", "place.whole", "n", "nodes")  # bands with the same nodes are one place
+        .agg(F.min("place").alias("place"), F.first("main").alias("main"), F.first("inner").alias("inner"))
+        .withColumn("outs", F.ceil((F.col("n") - F.col("inner")) / half))
+        .withColumn("ins", F.ceil(F.col("inner") / half))
+        .withColumn("copies", (F.col("n") - F.col("inner")) * (F.col("outs") + F.col("ins") - 1) + F.col("inner") * F.col("outs"))
+        .checkpoint()
+    )
+    copies = lambda whole: F.coalesce(F.sum(F.when(F.col("whole") == whole, F.col("copies"))), F.lit(0))
+    better = places.groupBy("component").agg((copies(True) <= copies(False)).alias("whole"))
+    chosen = places.join(better, ["component", "whole"]).select("component", "place", "main", "outs", "ins")
+    met = held.join(chosen, ["component", "place"])
+    # Half blocks are numbered from 0, those outside the main component first.
+    mine = F.when(F.col("known") == F.col("main"), F.col("outs") + F.pmod(F.xxhash64("node", F.lit(2)), "ins")).otherwise(F.pmod(F.xxhash64("node", F.lit(2)), "outs"))
+    last = F.when(F.col("mine") < F.col("outs"), F.col("outs") + F.col("ins")).otherwise(F.col("outs")) - 1
+    met = met.withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).where("mine != other")
+    return met.select("component", "node", "known", F.xxhash64("place", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"))
+
+
+def _connect_blocks(join, members: DataFrame, nodes: DataFrame, block_sets: int) -> DataFrame:
     """Join groups that are cut into several blocks; ``members`` has ``node``,
-    ``component``, ``block``, ``blocks`` and ``root`` (connected within the block)."""
+    ``component``, ``block`` and ``root`` (connected within the block)."""
     edges = members.select("node", "root")
     sizes = members.groupBy("component", "block", "root").agg(F.count(F.lit(1)).alias("n"))
     leads = sizes.groupBy("component", "block").agg(F.max_by("root", F.struct("n", "root")).alias("node")).select("component", "node").checkpoint()
@@ -132,12 +173,8 @@ def _connect_blocks(join, members: DataFrame, block_sets: int) -> DataFrame:
         upper = leads.join(found.select("node", "root"), "node").groupBy("component", "block", "root").agg(F.count(F.lit(1)).alias("n"))
         leads = upper.groupBy("component", "block").agg(F.max_by("root", F.struct("n", "root")).alias("node")).select("component", "node").checkpoint()
     merged = connected_components(members.select("node"), edges, "node", "root").withColumnRenamed("component", "known")
-    members = members.drop("root").join(merged, "node").checkpoint()
-    main = members.groupBy("component", "known").agg(F.count(F.lit(1)).alias("n")).groupBy("component").agg(F.max_by("known", F.struct("n", "known")).alias("main"))
-    outside = members.join(main, "component").where("known != main").drop("main")
-    visits = outside.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    visited = visits.select("component", "block").distinct()
-    again = join(members.join(visited, ["component", "block"], "left_semi").unionByName(visits.select(members.columns)).distinct())
+    apart = _units_apart(members.select("node", "component").join(merged, "node").checkpoint(), nodes, block_sets)
+    again = join(apart.checkpoint())
     final = merged.select("node", F.col("known").alias("root")).unionByName(again.select("node", "root"))
     return connected_components(members.select("node"), final, "node", "root").withColumnRenamed("component", "root")
 
@@ -157,16 +194,18 @@ def near_duplicate_components(
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketch = texts.mapInArrow(_sketch(words), "id bigint, n_shingles bigint, node bigint, bands array<bigint>").checkpoint()
-    nodes = sketch.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+    nodes = sketch.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
     tied = _tied(nodes).checkpoint()
     blocks = tied.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("blocks"))
     members = tied.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("known", F.col("node"))
-    groups = group_count(texts, "text")
-    first = nodes.select("node", "id")
+    least_groups = group_count(texts, "text")
+    first = nodes.select("node", "id", "size")
 
     def join(chosen: DataFrame) -> DataFrame:
         """Connect the chosen nodes within each unit, a component's block."""
         wanted = chosen.select("node", "known", F.xxhash64("component", "block").alias("unit")).join(first, "node")
+        # More groups than the table's texts need where texts are copied to many units.
+        groups = max(least_groups, math.ceil((wanted.agg(F.sum("size")).first()[0] or 0) * SHINGLE_BYTES / GROUP_BYTES))
         # A node whose documents all lack an id is found by the null id.
         found = texts.join(wanted, texts["id"].eqNullSafe(wanted["id"])).select("text", "node", "known", "unit")
         home = F.pmod("unit", F.lit(groups)).alias("home")
@@ -175,7 +214,7 @@ def near_duplicate_components(
     roots = join(members).select("node", "root").checkpoint()
     large = members.where("blocks > 1")
     if not large.isEmpty():
-        merged = _connect_blocks(join, large.drop("known").join(roots, "node"), block_sets)
+        merged = _connect_blocks(join, large.drop("known").join(roots, "node"), nodes, block_sets)
         roots = roots.join(merged.select("node"), "node", "left_anti").unionByName(merged.select("node", "root"))
     rooted = sketch.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))

@@ -41,7 +41,7 @@ def made_up_rows(seed=1):
 
 
 def expected(rows):
-    sets = [shingles(t) for _, t in rows]
+    sets = [set(map(hash, shingles(t))) for _, t in rows]
     label = components(sets)
     least = {}
     for (i, _), c in zip(rows, label):
@@ -58,6 +58,35 @@ def test_equals_comparing_all_pairs_whatever_the_block_size(spark):
         assert sorted(map(tuple, got), key=str) == expected(rows)
 
 
+def made_up_clause_documents(documents, seed=3):
+    """Invented documents that each hold some of 60 clauses, in the same order; a
+    few leave out or add one clause of the document before."""
+    r = random.Random(seed)
+    clauses = [" ".join(f"w{r.randrange(10**6)}" for _ in range(20)) for _ in range(60)]
+    rows, held = [], set()
+    for i in range(documents):
+        held = held ^ {r.randrange(60)} if i % 10 == 9 else set(r.sample(range(60), r.randint(15, 40)))
+        rows.append((i, " ".join(clauses[c] for c in sorted(held))))
+    return rows
+
+
+def test_documents_of_shared_clauses_keep_every_link_in_bounded_units(spark, monkeypatch):
+    rows = made_up_clause_documents(500)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    units, made = [], jaccard_join._units_apart
+
+    def watched(*args):
+        out = made(*args)
+        units.extend(x["count"] for x in out.groupBy("component", "block").count().collect())
+        return out
+
+    monkeypatch.setattr(jaccard_join, "_units_apart", watched)
+    want = expected(rows)
+    for block_sets in (4096, 60):
+        assert sorted(map(tuple, near_duplicate_components(docs, block_sets=block_sets).collect()), key=str) == want
+    assert units and max(units) <= 1.6 * 60
+
+
 def test_nodes_with_one_common_band_are_tied(spark):
     # Nodes 2 and 3 share two bands, and in each the least node is another one.
     nodes = spark.createDataFrame([(0, [10, 90]), (1, [91, 20]), (2, [10, 20]), (3, [10, 20])], "node long, bands array<long>")
