@@ -7,7 +7,9 @@ q-grams are counted in overlapping bands of diagonals; only bands that reach
 the passage's bound are aligned, in a band of the edit matrix.
 
 Items are cut into overlapping passages, so that a part of a long item is
-found too.  Letters A-Z count as a-z and white space as a space.
+found too.  Short passages, with fewer edits allowed, lie so close together
+that every excerpt of 70 bytes holds one, wherever in the item it starts.
+Letters A-Z count as a-z and white space as a space.
 """
 
 from __future__ import annotations
@@ -26,7 +28,11 @@ from cadastro.sources.tables import read_table
 Q = 8
 # Bytes of a passage; an item of up to one and a half times that is one passage.
 PASSAGE = 120
-# Edits allowed in 100 bytes.
+# Bytes of a short passage and from one to the next: any excerpt of
+# EXCERPT + EXCERPT_STEP - 1 = 70 bytes holds a whole one.
+EXCERPT, EXCERPT_STEP = 56, 15
+EXCERPT_EDITS = 2
+# Edits allowed in 100 bytes of the other passages.
 EDIT_PERCENT = 10
 # Shorter items would be found in innocent texts and are left out.
 LEAST_BYTES = 32
@@ -52,7 +58,7 @@ class PassageIndex:
     """The passages of some benchmark items and the places of their q-grams."""
 
     def __init__(self, items: list[tuple[int | None, str]]):
-        self.items, self.passages = [], []
+        self.items, self.passages, short = [], [], []
         for item, text in items:
             block = TextBlock(pa.array([text], pa.string()), lower=True)
             data = _plain(block.data, block.white)[:-1]
@@ -62,8 +68,15 @@ class PassageIndex:
             for at in sorted({*range(0, last, PASSAGE // 2), last}):
                 self.items.append(item)
                 self.passages.append(data[at : at + PASSAGE] if last else data)
+                short.append(False)
+            last = len(data) - EXCERPT
+            for at in sorted({*range(0, last, EXCERPT_STEP), last}) if last > 0 else ():
+                self.items.append(item)
+                self.passages.append(data[at : at + EXCERPT])
+                short.append(True)
+        self.short = np.array(short, bool)
         self.sizes = np.array([len(p) for p in self.passages], np.int64)
-        self.edits = self.sizes * EDIT_PERCENT // 100
+        self.edits = np.where(self.short, EXCERPT_EDITS, self.sizes * EDIT_PERCENT // 100)
         self.least = np.maximum(1, self.sizes - Q + 1 - Q * self.edits)
         grams = [_grams(p) for p in self.passages]
         hashes = np.concatenate(grams or [np.zeros(0, np.uint64)])
@@ -156,7 +169,9 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """``id``, ``item_id`` and ``edits`` for each document and item found in it.
 
-    ``edits`` is the fewest among the item's passages found.  Documents without
+    ``edits`` is the fewest among the item's passages found, short ones counting
+    only where no other is.  Verbatim excerpts of 70 bytes or more are always
+    found.  Documents without
     a passage, or without text, give no row; each of several equal rows gives its own.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -165,14 +180,15 @@ def find_benchmark_passages(
 
         def found(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                least: dict[tuple, int] = {}
+                least: dict[tuple, tuple[bool, int]] = {}
                 for a, b in slices(batch["text"]):
                     for text, passage, edits in index.search(TextBlock(batch["text"][a:b], lower=True)):
                         key = (a + text, index.items[passage])
-                        least[key] = min(edits, least.get(key, edits))
+                        this = (bool(index.short[passage]), edits)
+                        least[key] = min(this, least.get(key, this))
                 rows, items = [k[0] for k in least], [k[1] for k in least]
                 ids = batch["id"].take(pa.array(rows, pa.int64()))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(items, pa.int64()), pa.array(list(least.values()), pa.int64())], ["id", "item_id", "edits"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(items, pa.int64()), pa.array([e for _, e in least.values()], pa.int64())], ["id", "item_id", "edits"])
 
         parts.append(texts.mapInArrow(found, "id bigint, item_id bigint, edits bigint"))
     out = parts[0]

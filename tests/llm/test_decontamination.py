@@ -43,6 +43,21 @@ def test_finds_edited_passages_and_leaves_others_alone(spark, monkeypatch):
         assert clean.columns == d.columns and clean.count() == len(docs) - len(expected) - 1
 
 
+def test_finds_excerpts_wherever_they_start(spark):
+    r = random.Random(4)
+    items = [(i, made_up_text(r, r.choice([16, 25, 40, 70])).replace("é", "e")) for i in range(40)]
+    docs = []
+    for i in range(600):
+        text = items[i % 40][1]
+        at = r.randrange(max(1, len(text) - 69))
+        docs.append((i, made_up_text(r, 30) + " | " + text[at : at + 70] + " | " + made_up_text(r, 30)))
+    long = {i for i, t in items if len(t) >= 70}
+    clean = [(1000 + i, made_up_text(r, 200)) for i in range(300)]
+    found = find_benchmark_passages(spark.createDataFrame(docs + clean, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(x.id, x.item_id) for x in found.collect()}
+    assert {(i, i % 40) for i, _ in docs if i % 40 in long} <= got <= {(i, i % 40) for i, _ in docs}
+
+
 def test_every_verbatim_item_in_the_tables(spark, data_root):
     docs, items = (read_table(spark, f"{data_root}/sf0.01", t) for t in ("documents", "benchmark"))
     texts = {r.doc_id: r.text.lower() for r in docs.collect()}
