@@ -31,7 +31,7 @@ MOST_REPEATED_PERCENT = 50
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 FEATURES = [*COUNTS, "symbols_per_word", "dup_lines_share", "repeat_share", "chars_per_word", "words_per_line", "upper_share", "digit_share", "stop_share", "distinct_share", "accent_share"]
-_FALLING = ("symbols_per_word", "dup_lines_share", "repeat_share")
+_FALLING = ("n_symbols", "n_dup_lines", "n_repeat_words", "symbols_per_word", "dup_lines_share", "repeat_share")
 MONOTONE = np.array([-1 if f in _FALLING else 0 for f in FEATURES])
 
 

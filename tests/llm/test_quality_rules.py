@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cadastro.llm.boosted_trees import fit
-from cadastro.llm.quality_rules import MONOTONE, _features, judge_quality, train_quality_model
+from cadastro.llm.quality_rules import FEATURES, MONOTONE, _features, judge_quality, train_quality_model
 from cadastro.sources.tables import read_table
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
@@ -31,6 +31,20 @@ def test_counts_equal_plain_python(spark, data_root):
     assert got == [counts(t) for t in texts]
 
 
+def test_more_symbols_or_repeats_never_raise_a_score(spark, data_root):
+    docs = read_table(spark, f"{data_root}/sf0.01", "documents").select("doc_id", "text").orderBy("doc_id").toArrow()
+    x = _features(docs["text"].combine_chunks())
+    falling = ["n_symbols", "n_dup_lines", "n_repeat_words"]
+    # Made-up labels that call the documents with the most symbols and repeats good.
+    high = np.any([x[:, FEATURES.index(f)] > np.quantile(x[:, FEATURES.index(f)], 0.7) for f in falling], axis=0)
+    labels = spark.createDataFrame(list(zip(docs["doc_id"].to_pylist(), high.astype(int).tolist())), "doc_id long, quality int")
+    model = train_quality_model(read_table(spark, f"{data_root}/sf0.01", "documents"), labels)
+    for at in map(FEATURES.index, falling):
+        more = x.copy()
+        more[:, at] += x[:, at].max() + 1
+        assert (model.predict(more) <= model.predict(x) + 1e-12).all()
+
+
 def test_trees_keep_their_constraints_and_learn():
     r = np.random.default_rng(0)
     x = r.random((4000, 3))
