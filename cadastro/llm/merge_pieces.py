@@ -7,8 +7,8 @@ is left to merge.  Characters outside the vocabulary become their bytes.
 
 No merge can cross a place whose two neighbouring bytes stand side by side in
 no piece.  Texts are cut there, and each different segment of an Arrow batch
-goes through the agenda once.  The sentencepiece library then encodes and
-decodes the same batch, and any difference stops the job.
+goes through the agenda once.  The sentencepiece library then encodes the same
+segments and decodes the same ids; any difference stops the job.
 
 Models whose normaliser changes more than spaces are refused.
 """
@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from math import inf
 from operator import add
 
 import numpy as np
@@ -30,9 +31,11 @@ from cadastro.llm.text_blocks import ranges, slices
 from cadastro.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
-# Text encoded at once, segments a worker remembers before it starts anew, and the
-# longest segment that it remembers.
-SLICE_BYTES, MEMORY_SEGMENTS, MEMORY_BYTES = 4_000_000, 500_000, 64
+# Text encoded and ids decoded at once, segments a worker remembers before it starts
+# anew, and the longest segment that it remembers.
+SLICE_BYTES, SLICE_IDS, MEMORY_SEGMENTS, MEMORY_BYTES = 2_000_000, 500_000, 300_000, 64
+# Longest segment, in characters, whose agenda is a plain list.
+SHORT = 50
 # Characters that a normaliser would change: ligature, wide letter, white space, repeats.
 _PROBE = "a  ﬁ Ａ　\t b "
 _loaded: dict[bytes, MergeVocabulary] = {}
@@ -62,6 +65,9 @@ class MergeVocabulary:
         for piece in pieces:
             raw = np.frombuffer(piece.encode(), np.uint8)
             self.joined[raw[:-1], raw[1:]] = True
+        if self.joined[0x0A].sum() > 64 or self.joined[:, 0x0A].any():
+            raise ValueError("the model merges line feeds")
+        self.before = len(library.encode("\n"))
         # What each id stands for in a decoded text.
         texts = [b"" if library.is_control(i) else " ⁇ ".encode() if library.is_unknown(i) else names[i].replace(SPACE, " ").encode() for i in range(size)]
         for value, i in self.byte_ids.items():
@@ -74,10 +80,35 @@ class MergeVocabulary:
 
     def merge(self, segment: str) -> list[int]:
         """Ids of a segment by the agenda of adjacent pairs."""
-        worth, symbols = self.worth, list(segment)
-        end = len(symbols)
+        symbols = list(segment)
+        symbols = self._merged(symbols) if len(symbols) <= SHORT else self._merged_long(symbols)
+        ids: list[int] = []
+        for symbol in symbols:
+            if symbol in self.ids:
+                ids.append(self.ids[symbol])
+            else:
+                ids += [self.byte_ids[b] for b in symbol.encode()] if self.byte_ids else [self.unknown_id]
+        return ids
+
+    def _merged(self, symbols: list[str]) -> list[str]:
+        """The agenda as a plain list with an entry for every pair: quickest for words."""
+        worth = self.worth.get
+        agenda = [worth(pair, inf) for pair in map(add, symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) < inf:
+            i = agenda.index(best)  # the leftmost among equals
+            piece = symbols[i] + symbols[i + 1]
+            symbols[i : i + 2] = [piece]
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = worth(piece + symbols[i + 1], inf)
+            if i:
+                agenda[i - 1] = worth(symbols[i - 1] + piece, inf)
+        return symbols
+
+    def _merged_long(self, symbols: list[str]) -> list[str]:
+        """The agenda as a heap, whose time grows hardly faster than the segment."""
+        worth, end = self.worth, len(symbols)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        # The least comes first: the best score, then the leftmost pair.
         agenda = [(worth[p], i, i + 1, p) for i, p in enumerate(map(add, symbols, symbols[1:])) if p in worth]
         heapify(agenda)
         while agenda:
@@ -96,13 +127,7 @@ class MergeVocabulary:
                 wider = symbols[previous] + piece
                 if wider in worth:
                     heappush(agenda, (worth[wider], previous, left, wider))
-        ids: list[int] = []
-        for symbol in filter(None, symbols):
-            if symbol in self.ids:
-                ids.append(self.ids[symbol])
-            else:
-                ids += [self.byte_ids[b] for b in symbol.encode()] if self.byte_ids else [self.unknown_id]
-        return ids
+        return [s for s in symbols if s]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each closed by the end id, and where each text's begin."""
@@ -117,7 +142,7 @@ class MergeVocabulary:
         edges = np.flatnonzero(cut)
         segments = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), data])
         distinct = segments.dictionary_encode()
-        found = [self._ids(s) for s in distinct.dictionary.to_pylist()]
+        found = self._found(distinct.dictionary.to_pylist())
         found.append([self.end_id])
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
@@ -127,15 +152,22 @@ class MergeVocabulary:
         ends = np.cumsum(sizes[codes])[np.flatnonzero(codes == len(found) - 1)]
         return ids, np.concatenate([[0], ends])
 
-    def _ids(self, segment: bytes) -> list[int]:
-        ids = self.known.get(segment)
-        if ids is None:
-            ids = self.merge(segment.decode())
-            if len(segment) <= MEMORY_BYTES:
-                if len(self.known) >= MEMORY_SEGMENTS:
-                    self.known.clear()
-                self.known[segment] = ids
-        return ids
+    def _found(self, segments: list[bytes]) -> list[list[int]]:
+        """Ids of distinct segments; the library checks those that are new."""
+        if len(self.known) > MEMORY_SEGMENTS:
+            self.known.clear()
+        new = [s for s in segments if s not in self.known]
+        texts = [s.decode() for s in new]
+        ids = [self.merge(t) for t in texts]
+        # A line feed merges with nothing, so a segment after it stands alone.
+        expected = self.library.encode(["\n" + t for t in texts], num_threads=1)
+        wrong = [t for t, i, e in zip(texts, ids, expected, strict=True) if i != e[self.before :]]
+        if wrong:
+            raise ValueError(f"the sentencepiece library encodes {wrong[0]!r} in another way")
+        found = dict(zip(new, ids, strict=True))
+        out = [self.known.get(s) or found[s] for s in segments]
+        self.known.update((s, i) for s, i in found.items() if len(s) <= MEMORY_BYTES)
+        return out
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The texts whose ids lie between consecutive ``bounds``."""
@@ -165,16 +197,22 @@ def _vocabulary(model: bytes) -> MergeVocabulary:
     return _loaded[model]
 
 
+def _cuts(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most ``SLICE_IDS`` ids, or one row."""
+    ends, at = np.cumsum(sizes, dtype=np.int64), 0
+    while at < len(ends):
+        done = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, done + SLICE_IDS, side="right")))
+        yield at, to
+        at = to
+
+
 def read_model(path: str) -> bytes:
     """The file's content, which travels to the tasks: they need not see the path."""
     with open(path, "rb") as f:
         return f.read()
 
 
-def _differs(what: str, ids: list) -> ValueError:
-    return ValueError(f"{what} differs from the sentencepiece library's, first at id {ids[0]}")
-
-
 def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``ids`` (closed by the end id) of every whole text.
 
@@ -186,13 +224,8 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
         vocabulary = _vocabulary(model)
         for batch in batches:
             for a, b in slices(batch["text"], SLICE_BYTES):
-                texts, names = batch["text"][a:b], batch["id"][a:b]
-                ids, bounds = vocabulary.encode(texts)
-                expected = vocabulary.library.encode([t or "" for t in texts.to_pylist()], add_eos=True, num_threads=1)
-                wrong = [names[i].as_py() for i, e in enumerate(expected) if not np.array_equal(ids[bounds[i] : bounds[i + 1]], e)]
-                if wrong:
-                    raise _differs("an encoded text", wrong)
-                yield pa.RecordBatch.from_arrays([names, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))], ["id", "ids"])
+                ids, bounds = vocabulary.encode(batch["text"][a:b])
+                yield pa.RecordBatch.from_arrays([batch["id"][a:b], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))], ["id", "ids"])
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(encode, "id bigint, ids array<int>")
@@ -204,14 +237,15 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
         for batch in batches:
-            lists = pc.fill_null(batch["ids"], pa.scalar([], batch["ids"].type))
-            bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))]).astype(np.int64)
-            texts = vocabulary.decode(lists.flatten().to_numpy(zero_copy_only=False), bounds)
-            expected = vocabulary.library.decode(lists.to_pylist(), num_threads=1) if len(texts) else []
-            wrong = [i for i, t, e in zip(batch["id"].to_pylist(), texts, expected, strict=True) if t != e]
-            if wrong:
-                raise _differs("a decoded text", wrong)
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["ids"], pa.array(texts, pa.string())], ["id", "ids", "text"])
+            for a, b in _cuts(pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy(zero_copy_only=False)):
+                names, lists = batch["id"][a:b], pc.fill_null(batch["ids"][a:b], pa.scalar([], batch["ids"].type))
+                bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]).astype(np.int64)
+                texts = vocabulary.decode(lists.flatten().to_numpy(), bounds)
+                expected = vocabulary.library.decode(lists.to_pylist(), num_threads=1)
+                if texts != expected:
+                    wrong = next(i for i, t, e in zip(names.to_pylist(), texts, expected, strict=True) if t != e)
+                    raise ValueError(f"the sentencepiece library decodes the ids of {wrong} in another way")
+                yield pa.RecordBatch.from_arrays([names, batch["ids"][a:b], pa.array(texts, pa.string())], ["id", "ids", "text"])
 
     return encoded.select("id", "ids").mapInArrow(decode, "id bigint, ids array<int>, text string")
 

@@ -36,6 +36,13 @@ def test_cutting_into_segments_changes_nothing(model):
         assert ids.tolist() == [*vocabulary.merge(text), vocabulary.end_id]
 
 
+def test_both_forms_of_the_agenda_agree(model):
+    vocabulary, rng = MergeVocabulary(model), random.Random(9)
+    for _ in range(2000):
+        segment = rng.choices("aaeinrst h", k=rng.randint(0, 45))
+        assert vocabulary._merged(list(segment)) == vocabulary._merged_long(list(segment))
+
+
 def test_whole_texts_come_back(spark, model):
     rows = [(i, t, "x", None) for i, t in enumerate(ODD)] + [(1, "again", None, None), (1, "again", None, None), (None, "no id", None, None)]
     back = decode_ids(encode_texts(spark.createDataFrame(rows, SCHEMA), model), model).collect()
