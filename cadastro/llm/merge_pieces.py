@@ -16,9 +16,10 @@ Models whose normaliser changes more than spaces are refused.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from math import inf
+from itertools import chain
 from operator import add
 
 import numpy as np
@@ -31,18 +32,19 @@ from cadastro.llm.text_blocks import ranges, slices
 from cadastro.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
-# Text encoded and ids decoded at once, segments a worker remembers before it starts
-# anew, and the longest segment that it remembers.
-SLICE_BYTES, SLICE_IDS, MEMORY_SEGMENTS, MEMORY_BYTES = 2_000_000, 500_000, 300_000, 64
-# Longest segment, in characters, whose agenda is a plain list.
+# Text encoded and ids decoded at once.
+SLICE_BYTES, SLICE_IDS = 8_000_000, 500_000
+# Longest segment, in characters, that is merged in step with others.
 SHORT = 50
+# Symbols are ids of pieces, or from here on characters; two of them make a pair's key.
+CHARS, PAIR = 1 << 24, 1 << 26
 # Characters that a normaliser would change: ligature, wide letter, white space, repeats.
 _PROBE = "a  ﬁ Ａ　\t b "
 _loaded: dict[bytes, MergeVocabulary] = {}
 
 
 class MergeVocabulary:
-    """A model's pieces, with the ids of the segments met so far."""
+    """A model's pieces and the pairs that make them."""
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -58,7 +60,17 @@ class MergeVocabulary:
         pieces = {n.replace(SPACE, " "): i for i, n in enumerate(names) if not special[i]}
         self.ids = pieces
         self.worth = {p: -library.get_score(i) for p, i in pieces.items()}
-        self.byte_ids = {int(names[i][3:5], 16): i for i in range(size) if library.is_byte(i)}
+        of_bytes = {int(names[i][3:5], 16): i for i in range(size) if library.is_byte(i)}
+        self.byte_ids = np.array([of_bytes[b] for b in range(256)]) if of_bytes else None
+        self.of_char = np.arange(sys.maxunicode + 1) + CHARS
+        for piece, i in pieces.items():
+            if len(piece) == 1:
+                self.of_char[ord(piece)] = i
+        # Every way to make a piece of two neighbours.
+        halves = [(p[:k], p[k:], p) for p in pieces for k in range(1, len(p))]
+        halves = [(a, b, p) for a, b, p in halves if (len(a) == 1 or a in pieces) and (len(b) == 1 or b in pieces)]
+        pairs = sorted((self.symbol(a) * PAIR + self.symbol(b), self.worth[p], pieces[p]) for a, b, p in halves)
+        self.pair_keys, self.pair_worth, self.pair_piece = (np.array(x) for x in zip(*pairs, strict=True))
         # Whether two bytes stand side by side in a piece, or in one character.
         self.joined = np.zeros((256, 256), bool)
         self.joined[:, 0x80:0xC0] = True
@@ -70,40 +82,81 @@ class MergeVocabulary:
         self.before = len(library.encode("\n"))
         # What each id stands for in a decoded text.
         texts = [b"" if library.is_control(i) else " ⁇ ".encode() if library.is_unknown(i) else names[i].replace(SPACE, " ").encode() for i in range(size)]
-        for value, i in self.byte_ids.items():
+        for value, i in of_bytes.items():
             texts[i] = bytes([value])
         self.spaced = np.array([not special[i] and names[i].startswith(SPACE) for i in range(size)])
         self.text_sizes = np.fromiter(map(len, texts), np.int64, size)
         self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
         self.text_bytes = np.frombuffer(b"".join(texts), np.uint8)
-        self.known: dict[bytes, list[int]] = {}
-
-    def merge(self, segment: str) -> list[int]:
-        """Ids of a segment by the agenda of adjacent pairs."""
-        symbols = list(segment)
-        symbols = self._merged(symbols) if len(symbols) <= SHORT else self._merged_long(symbols)
-        ids: list[int] = []
-        for symbol in symbols:
-            if symbol in self.ids:
-                ids.append(self.ids[symbol])
-            else:
-                ids += [self.byte_ids[b] for b in symbol.encode()] if self.byte_ids else [self.unknown_id]
-        return ids
-
-    def _merged(self, symbols: list[str]) -> list[str]:
-        """The agenda as a plain list with an entry for every pair: quickest for words."""
-        worth = self.worth.get
-        agenda = [worth(pair, inf) for pair in map(add, symbols, symbols[1:])]
-        while agenda and (best := min(agenda)) < inf:
-            i = agenda.index(best)  # the leftmost among equals
-            piece = symbols[i] + symbols[i + 1]
-            symbols[i : i + 2] = [piece]
-            del agenda[i]
-            if i < len(agenda):
-                agenda[i] = worth(piece + symbols[i + 1], inf)
-            if i:
-                agenda[i - 1] = worth(symbols[i - 1] + piece, inf)
-        return symbols
+
+    def merge(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all segments end to end, and how many each has.
+
+        All segments go through their agendas in step: every step merges the
+        best pair of each, found with array operations.  Very long ones would
+        need too many steps and have a heap each.
+        """
+        sizes = np.fromiter(map(len, segments), np.int64, len(segments))
+        long = np.flatnonzero(sizes > SHORT)
+        chars = np.frombuffer("".join(segments).encode("utf-32-le"), np.uint32)
+        in_step = np.repeat(sizes <= SHORT, sizes)
+        owner = np.repeat(np.arange(len(segments)), sizes)
+        done = [self._merged_in_step(self.of_char[chars[in_step]], owner[in_step])]
+        for i in long.tolist():
+            symbols = np.array([self.symbol(s) for s in self._merged_long(list(segments[i]))], np.int64)
+            done.append((symbols, np.full(len(symbols), i)))
+        symbols, owner = (np.concatenate(x) for x in zip(*done, strict=True))
+        symbols, owner = (x[np.argsort(owner, kind="stable")] for x in (symbols, owner))
+        # Characters that are no piece become their bytes, or the unknown piece.
+        plain = symbols < CHARS
+        rest = [chr(c) for c in (symbols[~plain] - CHARS).tolist()]
+        widths = np.ones(len(symbols), np.int64)
+        spelt = np.full(len(rest), self.unknown_id)
+        if self.byte_ids is not None:
+            spelt = self.byte_ids[np.frombuffer("".join(rest).encode(), np.uint8)]
+            widths[~plain] = [len(c.encode()) for c in rest]
+        ids = np.empty(int(widths.sum()), np.int32)
+        own = np.repeat(plain, widths)
+        ids[own], ids[~own] = symbols[plain], spelt
+        return ids, np.bincount(np.repeat(owner, widths), minlength=len(segments))
+
+    def symbol(self, text: str) -> int:
+        """A piece's id, or a number for a character that is no piece."""
+        return self.ids[text] if text in self.ids else CHARS + ord(text)
+
+    def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What merging neighbours is worth (the less, the sooner), and the piece it makes."""
+        keys = left * PAIR + right
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.pair_worth[at], np.inf), self.pair_piece[at]
+
+    def _merged_in_step(self, symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        done = []
+        worth, piece = np.full(len(symbols), np.inf), np.zeros(len(symbols), np.int64)
+        inner = np.flatnonzero(owner[1:] == owner[:-1])
+        worth[inner], piece[inner] = self._pairs(symbols[inner], symbols[inner + 1])
+        while len(symbols):
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            sizes = np.diff(first, append=len(owner))
+            best = np.minimum.reduceat(worth, first)
+            over = np.repeat(best == np.inf, sizes)
+            if over.any():
+                done.append((symbols[over], owner[over]))
+                symbols, owner, worth, piece = (x[~over] for x in (symbols, owner, worth, piece))
+                best, sizes = best[best < np.inf], sizes[best < np.inf]
+            hits = np.flatnonzero(worth == np.repeat(best, sizes))
+            left = hits[np.flatnonzero(np.diff(owner[hits], prepend=-1))]  # the leftmost among equals
+            symbols[left] = piece[left]
+            keep = np.ones(len(symbols), bool)
+            keep[left + 1] = False
+            symbols, owner, worth, piece = (x[keep] for x in (symbols, owner, worth, piece))
+            left -= np.arange(len(left))  # one symbol has gone before each later one
+            for at in (left, left[left > 0] - 1):
+                near = at[at + 1 < len(owner)]
+                worth[at] = np.inf
+                near = near[owner[near] == owner[near + 1]]
+                worth[near], piece[near] = self._pairs(symbols[near], symbols[near + 1])
+        return tuple(np.concatenate(x) for x in zip((symbols, owner), *done, strict=True))
 
     def _merged_long(self, symbols: list[str]) -> list[str]:
         """The agenda as a heap, whose time grows hardly faster than the segment."""
@@ -142,32 +195,25 @@ class MergeVocabulary:
         edges = np.flatnonzero(cut)
         segments = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), data])
         distinct = segments.dictionary_encode()
-        found = self._found(distinct.dictionary.to_pylist())
-        found.append([self.end_id])
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
+        flat, sizes = self._checked([s.decode() for s in distinct.dictionary.to_pylist()])
+        flat, sizes = np.append(flat, np.int32(self.end_id)), np.append(sizes, 1)
         # The segments of all texts in order, each text followed by the end id.
-        codes = np.insert(distinct.indices.to_numpy(), np.searchsorted(edges, bounds[1:]), len(found) - 1)
+        codes = np.insert(distinct.indices.to_numpy(), np.searchsorted(edges, bounds[1:]), len(sizes) - 1)
         ids = flat[ranges((np.cumsum(sizes) - sizes)[codes], sizes[codes])]
-        ends = np.cumsum(sizes[codes])[np.flatnonzero(codes == len(found) - 1)]
+        ends = np.cumsum(sizes[codes])[np.flatnonzero(codes == len(sizes) - 1)]
         return ids, np.concatenate([[0], ends])
 
-    def _found(self, segments: list[bytes]) -> list[list[int]]:
-        """Ids of distinct segments; the library checks those that are new."""
-        if len(self.known) > MEMORY_SEGMENTS:
-            self.known.clear()
-        new = [s for s in segments if s not in self.known]
-        texts = [s.decode() for s in new]
-        ids = [self.merge(t) for t in texts]
+    def _checked(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct segments, compared with the library's."""
+        ids, sizes = self.merge(segments)
         # A line feed merges with nothing, so a segment after it stands alone.
-        expected = self.library.encode(["\n" + t for t in texts], num_threads=1)
-        wrong = [t for t, i, e in zip(texts, ids, expected, strict=True) if i != e[self.before :]]
-        if wrong:
-            raise ValueError(f"the sentencepiece library encodes {wrong[0]!r} in another way")
-        found = dict(zip(new, ids, strict=True))
-        out = [self.known.get(s) or found[s] for s in segments]
-        self.known.update((s, i) for s, i in found.items() if len(s) <= MEMORY_BYTES)
-        return out
+        expected = self.library.encode(["\n" + s for s in segments], num_threads=1)
+        lengths = np.fromiter(map(len, expected), np.int64, len(expected))
+        flat = np.fromiter(chain.from_iterable(expected), np.int32, int(lengths.sum()))
+        own = ranges(np.cumsum(lengths) - lengths + self.before, lengths - self.before)
+        if not np.array_equal(sizes, lengths - self.before) or not np.array_equal(ids, flat[own]):
+            raise ValueError("the sentencepiece library encodes a text in another way")
+        return ids, sizes
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The texts whose ids lie between consecutive ``bounds``."""

@@ -33,14 +33,16 @@ def test_cutting_into_segments_changes_nothing(model):
     vocabulary = MergeVocabulary(model)
     for text in [" the  quick, brown fox", " 12a\n\nb", " aaaaaaa aaaa"]:
         ids, _ = vocabulary.encode(pa.array([text[1:]]))
-        assert ids.tolist() == [*vocabulary.merge(text), vocabulary.end_id]
+        assert ids.tolist() == [*vocabulary.merge([text])[0], vocabulary.end_id]
 
 
 def test_both_forms_of_the_agenda_agree(model):
     vocabulary, rng = MergeVocabulary(model), random.Random(9)
     for _ in range(2000):
-        segment = rng.choices("aaeinrst h", k=rng.randint(0, 45))
-        assert vocabulary._merged(list(segment)) == vocabulary._merged_long(list(segment))
+        segment = "".join(rng.choices("aaeinrst hé", k=rng.randint(1, 45)))
+        one_by_one = [vocabulary.symbol(s) for s in vocabulary._merged_long(list(segment))]
+        in_step, _ = vocabulary._merged_in_step(vocabulary.of_char[[ord(c) for c in segment]], np.zeros(len(segment), np.int64))
+        assert in_step.tolist() == one_by_one
 
 
 def test_whole_texts_come_back(spark, model):
