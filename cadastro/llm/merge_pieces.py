@@ -32,8 +32,10 @@ from cadastro.llm.text_blocks import ranges, slices
 from cadastro.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
-# Text encoded and ids decoded at once.
-SLICE_BYTES, SLICE_IDS = 8_000_000, 500_000
+# Text whose different segments are found together, and how much of it is written at once.
+SLICE_BYTES, OUTPUT_BYTES = 32_000_000, 2_000_000
+# Ids decoded at once.
+SLICE_IDS = 500_000
 # Longest segment, in characters, that is merged in step with others.
 SHORT = 50
 # Symbols are ids of pieces, or from here on characters; two of them make a pair's key.
@@ -182,8 +184,9 @@ class MergeVocabulary:
                     heappush(agenda, (worth[wider], previous, left, wider))
         return [s for s in symbols if s]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end, each closed by the end id, and where each text's begin."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some texts after the other: their ids end to end, each text's closed
+        by the end id, and where each text's begin."""
         texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), SPACE, " ")
         prefix = pc.if_else(pc.equal(texts, ""), pa.scalar("", pa.large_string()), pa.scalar(self.prefix, pa.large_string()))
         _, offsets, data = pc.binary_join_element_wise(prefix, texts, pa.scalar("", pa.large_string())).buffers()
@@ -197,11 +200,13 @@ class MergeVocabulary:
         distinct = segments.dictionary_encode()
         flat, sizes = self._checked([s.decode() for s in distinct.dictionary.to_pylist()])
         flat, sizes = np.append(flat, np.int32(self.end_id)), np.append(sizes, 1)
-        # The segments of all texts in order, each text followed by the end id.
-        codes = np.insert(distinct.indices.to_numpy(), np.searchsorted(edges, bounds[1:]), len(sizes) - 1)
-        ids = flat[ranges((np.cumsum(sizes) - sizes)[codes], sizes[codes])]
-        ends = np.cumsum(sizes[codes])[np.flatnonzero(codes == len(sizes) - 1)]
-        return ids, np.concatenate([[0], ends])
+        starts, at = np.cumsum(sizes) - sizes, np.searchsorted(edges, bounds)
+        codes = distinct.indices.to_numpy()
+        for a, b in slices(texts, OUTPUT_BYTES):
+            # The segments of these texts in order, each text followed by the end id.
+            some = np.insert(codes[at[a] : at[b]], at[a + 1 : b + 1] - at[a], len(sizes) - 1)
+            ends = np.cumsum(sizes[some])[np.flatnonzero(some == len(sizes) - 1)]
+            yield flat[ranges(starts[some], sizes[some])], np.concatenate([[0], ends])
 
     def _checked(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct segments, compared with the library's."""
@@ -270,8 +275,10 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
         vocabulary = _vocabulary(model)
         for batch in batches:
             for a, b in slices(batch["text"], SLICE_BYTES):
-                ids, bounds = vocabulary.encode(batch["text"][a:b])
-                yield pa.RecordBatch.from_arrays([batch["id"][a:b], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))], ["id", "ids"])
+                for ids, bounds in vocabulary.encode(batch["text"][a:b]):
+                    lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+                    yield pa.RecordBatch.from_arrays([batch["id"][a : a + len(lists)], lists], ["id", "ids"])
+                    a += len(lists)
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(encode, "id bigint, ids array<int>")

@@ -24,7 +24,7 @@ def test_ids_and_texts_equal_the_library(model):
     texts = ODD + ["".join(rng.choices("aeth inrs  \n.,1é▁日<>", k=rng.randint(0, 80))) for _ in range(2000)]
     vocabulary = MergeVocabulary(model)
     expected = vocabulary.library.encode([t or "" for t in texts], add_eos=True)
-    ids, bounds = vocabulary.encode(pa.array(texts, pa.string()))
+    ((ids, bounds),) = vocabulary.encode(pa.array(texts, pa.string()))
     assert [x.tolist() for x in np.split(ids, bounds[1:-1])] == expected
     assert vocabulary.decode(ids, bounds) == vocabulary.library.decode(expected)
 
@@ -32,7 +32,7 @@ def test_ids_and_texts_equal_the_library(model):
 def test_cutting_into_segments_changes_nothing(model):
     vocabulary = MergeVocabulary(model)
     for text in [" the  quick, brown fox", " 12a\n\nb", " aaaaaaa aaaa"]:
-        ids, _ = vocabulary.encode(pa.array([text[1:]]))
+        ((ids, _),) = vocabulary.encode(pa.array([text[1:]]))
         assert ids.tolist() == [*vocabulary.merge([text])[0], vocabulary.end_id]
 
 
