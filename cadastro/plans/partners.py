@@ -136,10 +136,11 @@ PARTNERS_PER_COMPANY_DISTRIBUTION_SQL = (
 )
 
 
-def multi_company_partners(spark: SparkSession, base_dir: str, min_companies: int = 2) -> DataFrame:
-    """Natural persons (normalised name + masked number) in several companies."""
+def persons_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``nome``, ``documento`` and ``cnpj_basico`` of every row naming a natural
+    person by name and number."""
     s = tables.read_table(spark, base_dir, "socios")
-    people = s.where(
+    return s.where(
         (F.col("identificador_de_socio") == "2")
         & F.col("nome_do_socio_ou_razao_social").isNotNull()
         & F.col("cnpj_ou_cpf_do_socio").isNotNull()
@@ -148,8 +149,13 @@ def multi_company_partners(spark: SparkSession, base_dir: str, min_companies: in
         F.col("cnpj_ou_cpf_do_socio").alias("documento"),
         "cnpj_basico",
     )
+
+
+def multi_company_partners(spark: SparkSession, base_dir: str, min_companies: int = 2) -> DataFrame:
+    """Natural persons (normalised name + masked number) in several companies."""
     return (
-        people.groupBy("nome", "documento")
+        persons_frame(spark, base_dir)
+        .groupBy("nome", "documento")
         .agg(F.countDistinct("cnpj_basico").alias("empresas"))
         .where(F.col("empresas") >= min_companies)
     )

@@ -9,7 +9,17 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ["empresas", "estabelecimentos", "socios", "atualizacoes_cadastrais", "linhas_exportacao", "cnaes"]
+TABLES = [
+    "empresas",
+    "estabelecimentos",
+    "socios",
+    "atualizacoes_cadastrais",
+    "linhas_exportacao",
+    "cnaes",
+    "declaracoes_iniciais",
+    "fichas_de_socios",
+    "empresas_em_papel",
+]
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +41,21 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def registry(spark, data_root, tmp_path):
+    """Writes made-up tables, given as lists of dicts, to a folder of their own;
+    columns left out are null and tables left out are empty."""
+
+    def write(**rows: list[dict]) -> str:
+        for table in TABLES:
+            schema = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").schema
+            values = [tuple(r.get(c) for c in schema.names) for r in rows.get(table, [])]
+            spark.createDataFrame(values, schema).write.parquet(f"{tmp_path}/{table}.parquet")
+        return str(tmp_path)
+
+    return write
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

@@ -5,10 +5,40 @@ import tempfile
 
 import pytest
 
-from cadastro.plans import companies, establishments, exports, feed, groups, joined, matching, partners, profiles, quality
+from cadastro.plans import (
+    activities,
+    companies,
+    deliveries,
+    establishments,
+    exports,
+    feed,
+    groups,
+    joined,
+    matching,
+    partners,
+    profiles,
+    quality,
+    releases,
+    successors,
+)
+from tests.conftest import TABLES
 
-TABLES = ["empresas", "estabelecimentos", "socios", "atualizacoes_cadastrais", "linhas_exportacao", "cnaes"]
-MODULES = [companies, establishments, exports, feed, groups, joined, matching, partners, profiles, quality]
+MODULES = [
+    activities,
+    companies,
+    deliveries,
+    establishments,
+    exports,
+    feed,
+    groups,
+    joined,
+    matching,
+    partners,
+    profiles,
+    quality,
+    releases,
+    successors,
+]
 
 
 def reports():

@@ -2,7 +2,20 @@
 
 import pytest
 
-from cadastro.plans import companies, establishments, exports, feed, groups, joined, partners, profiles, quality
+from cadastro.plans import (
+    activities,
+    companies,
+    deliveries,
+    establishments,
+    exports,
+    feed,
+    groups,
+    joined,
+    partners,
+    profiles,
+    quality,
+    successors,
+)
 from tests.conftest import duck, multiset
 
 CASES = [
@@ -65,6 +78,9 @@ CASES = [
     (exports.companies_by_size_partitions, exports.COMPANIES_BY_SIZE_PARTITIONS_SQL),
     (exports.ancient_dates_roundtrip, exports.ANCIENT_DATES_ROUNDTRIP_SQL),
     (exports.establishments_by_state_partitions, exports.ESTABLISHMENTS_BY_STATE_PARTITIONS_SQL),
+    (activities.activity_associations, activities.ACTIVITY_ASSOCIATIONS_SQL),
+    (successors.successor_companies, successors.SUCCESSOR_COMPANIES_SQL),
+    (deliveries.export_change_log, deliveries.EXPORT_CHANGE_LOG_SQL),
 ]
 
 
