@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadastro.functions.text import fold_accents_upper
 from cadastro.operators.graph import connected_components
+from cadastro.operators.similarity import similar_texts
 from cadastro.operators.skew import join_splitting_hot_keys
 from cadastro.session import ensure_checkpoint_dir
 from cadastro.sources import tables
@@ -202,3 +203,21 @@ def company_name_near_duplicates(spark: SparkSession, base_dir: str) -> DataFram
         )
     )
     return equal.unionByName(near)
+
+
+def paper_company_matches(spark: SparkSession, base_dir: str, semelhanca: float = 0.6) -> DataFrame:
+    """Registered company names that resemble those of companies known from paper only.
+
+    Names are compared by their key (see :func:`company_name_key`) and the runs
+    of three characters in it, rare ones counting more, so that several typing
+    errors leave a name recognisable.  One row per paper company and resembling
+    name; ``empresas`` counts the registered companies of that name.
+    """
+    ensure_checkpoint_dir(spark)
+    named = lambda table, column: (
+        tables.read_table(spark, base_dir, table).select("cnpj_basico", company_name_key(column).alias("texto")).where("texto <> ''").distinct().checkpoint()
+    )
+    paper, registered = named("empresas_em_papel", "razao_social"), named("empresas", "razao_social_nome_empresarial")
+    sizes = registered.groupBy(F.col("texto").alias("outro")).agg(F.count(F.lit(1)).alias("empresas"))
+    pairs = similar_texts(paper, registered, semelhanca).join(sizes, "outro")
+    return paper.join(pairs, "texto").select("cnpj_basico", F.col("outro").alias("nome"), "semelhanca", "empresas")
