@@ -56,8 +56,8 @@ def _linked_groups(keys: DataFrame) -> DataFrame:
     )
 
 
-def _person_keys() -> Column:
-    """Keys of a name within its tax number; names sharing one are one person.
+def name_forms() -> Column:
+    """Texts of which two spellings of one person's name share at least one.
 
     These are the joined words, the first and last word joined, and, for names
     that don't begin with an initial, the joined words with one letter deleted.
@@ -70,8 +70,12 @@ def _person_keys() -> Column:
     typos = F.when(
         F.length(first) >= 3, F.transform(deletion_variants(joined), lambda v: F.concat(ending, F.lit("-"), v))
     ).otherwise(F.array().cast("array<string>"))
-    texts = F.array_distinct(F.array_compact(F.concat(F.array(joined, outer), typos)))
-    return F.transform(texts, lambda t: F.concat_ws("|", "documento", F.xxhash64(t).cast("string")))
+    return F.array_distinct(F.array_compact(F.concat(F.array(joined, outer), typos)))
+
+
+def _person_keys() -> Column:
+    """Keys of a name within its tax number; names sharing one are one person."""
+    return F.transform(name_forms(), lambda t: F.concat_ws("|", "documento", F.xxhash64(t).cast("string")))
 
 
 def _with_initials(names: DataFrame) -> DataFrame:

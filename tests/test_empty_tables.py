@@ -7,6 +7,7 @@ import pytest
 
 from cadastro.plans import (
     activities,
+    cards,
     companies,
     deliveries,
     establishments,
@@ -15,6 +16,7 @@ from cadastro.plans import (
     groups,
     joined,
     matching,
+    networks,
     partners,
     profiles,
     quality,
@@ -25,6 +27,7 @@ from tests.conftest import TABLES
 
 MODULES = [
     activities,
+    cards,
     companies,
     deliveries,
     establishments,
@@ -33,6 +36,7 @@ MODULES = [
     groups,
     joined,
     matching,
+    networks,
     partners,
     profiles,
     quality,
