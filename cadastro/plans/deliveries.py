@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from cadastro.plans.oracle import capital_sql
 from cadastro.schemas import CAPITAL_COLUMN, EMPRESAS_COLUMNS, ESTABELECIMENTO_DATE_COLUMNS, ESTABELECIMENTOS_COLUMNS, RAW_COLUMNS
 from cadastro.session import ensure_checkpoint_dir
 from cadastro.sources import tables
-from cadastro.sources.export_lines import parse_export_lines
+from cadastro.sources.export_lines import fields_to_columns, parse_export_lines
 
 KEYS = {"empresas": ["cnpj_basico"], "estabelecimentos": ["cnpj_basico", "cnpj_ordem"]}
 # How columns that hold numbers or dates are read; equal values are no change.
@@ -92,3 +94,66 @@ _COMPANY_SOURCE, _COMPANY_CHANGES = _changes_sql("empresas", EMPRESAS_COLUMNS)
 _ESTABLISHMENT_SOURCE, _ESTABLISHMENT_CHANGES = _changes_sql("estabelecimentos", ESTABELECIMENTOS_COLUMNS)
 # A compact date has one spelling, so only capital needs typed comparison here.
 EXPORT_CHANGE_LOG_SQL = f"WITH {PARSED_LINES_SQL}, {_COMPANY_SOURCE}, {_ESTABLISHMENT_SOURCE} {_COMPANY_CHANGES} UNION ALL {_ESTABLISHMENT_CHANGES}"
+
+
+def _column_values(rows: DataFrame, table: str, side: str) -> DataFrame:
+    """Every value of every column, counted in ``registro`` or ``entrega``."""
+    cells = F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).alias("valor")) for c in RAW_COLUMNS[table]])
+    counts = [F.lit(int(side == s)).cast("bigint").alias(s) for s in ("registro", "entrega")]
+    return rows.select(F.lit(table).alias("tabela"), F.inline(cells), *counts)
+
+
+def delivery_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far every column of the delivered export lines is from the registry's.
+
+    ``distancia`` is 0 for equal shares of all values and 1 for no value in
+    common, which points at a shifted column; ``valores_novos`` counts the values
+    that the registry column lacks, such as unknown codes.  Shares of a side
+    without rows are null.
+    """
+    ensure_checkpoint_dir(spark)
+    parsed = parse_export_lines(tables.export_lines(spark, base_dir)).where("valido").select("tipo", "campos").checkpoint()
+    delivered = {r["tipo"]: r["count"] for r in parsed.groupBy("tipo").count().collect()}  # three kinds at most
+    sides, sizes = [], []
+    for table, columns in RAW_COLUMNS.items():
+        registry = tables.read_table(spark, base_dir, table)
+        sides += [_column_values(registry, table, "registro"), _column_values(fields_to_columns(parsed.where(F.col("tipo") == table), columns), table, "entrega")]
+        sizes += [(table, c, registry.count(), delivered.get(table, 0)) for c in columns]
+    expected = F.broadcast(spark.createDataFrame(sizes, "tabela string, coluna string, no_registro bigint, na_entrega bigint"))  # one row per column
+    values = reduce(DataFrame.unionByName, sides).groupBy("tabela", "coluna", "valor").agg(F.sum("registro").alias("registro"), F.sum("entrega").alias("entrega"))
+    share = lambda side, size: F.col(side) / F.nullif(F.col(size), F.lit(0))
+    old, new = share("registro", "no_registro"), share("entrega", "na_entrega")
+    found = values.join(expected, ["tabela", "coluna"]).groupBy("tabela", "coluna").agg(
+        F.max(F.when(F.col("valor").isNull(), F.col("registro"))).alias("nulos"),
+        F.max(F.when(F.col("valor").isNull(), F.col("entrega"))).alias("nulos_novos"),
+        F.count_if(F.col("valor").isNotNull() & (F.col("registro") == 0)).alias("valores_novos"),
+        (F.sum(F.abs(old - new)) / 2).alias("distancia"),
+    )
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    return expected.join(found, ["tabela", "coluna"], "left").select(
+        "tabela",
+        "coluna",
+        (zero("nulos") / F.nullif("no_registro", F.lit(0))).alias("nulos_registro"),
+        (zero("nulos_novos") / F.nullif("na_entrega", F.lit(0))).alias("nulos_entrega"),
+        zero("valores_novos").alias("valores_novos"),
+        "distancia",
+    )
+
+
+def _drift_sql(table: str, number: int, column: str) -> str:
+    return (
+        f"SELECT '{table}', '{column}', (SELECT avg(CAST({column} IS NULL AS INTEGER)) FROM {table}), "
+        f"(SELECT avg(CAST(campos[{number}] IS NULL AS INTEGER)) FROM {table}_e), "
+        f"(SELECT count(DISTINCT campos[{number}]) FROM {table}_e WHERE campos[{number}] NOT IN (SELECT {column} FROM {table} WHERE {column} IS NOT NULL)), "
+        f"(SELECT sum(abs(coalesce(a.p, 0) - coalesce(b.p, 0))) / 2 FROM "
+        f"(SELECT {column} AS v, count(*) / (SELECT count(*) FROM {table}) AS p FROM {table} GROUP BY 1) a FULL JOIN "
+        f"(SELECT campos[{number}] AS v, count(*) / (SELECT count(*) FROM {table}_e) AS p FROM {table}_e GROUP BY 1) b ON a.v IS NOT DISTINCT FROM b.v)"
+    )
+
+
+DELIVERY_DRIFT_REPORT_SQL = (
+    f"WITH {PARSED_LINES_SQL}, "
+    + ", ".join(f"{t}_e AS (SELECT campos FROM checked WHERE motivo IS NULL AND tipo = '{t}')" for t in RAW_COLUMNS)
+    + " "
+    + " UNION ALL ".join(_drift_sql(t, i, c) for t, columns in RAW_COLUMNS.items() for i, c in enumerate(columns, 1))
+)

@@ -10,6 +10,7 @@ from cadastro.plans import (
     cards,
     companies,
     deliveries,
+    documents,
     establishments,
     exports,
     feed,
@@ -30,6 +31,7 @@ MODULES = [
     cards,
     companies,
     deliveries,
+    documents,
     establishments,
     exports,
     feed,
@@ -80,7 +82,7 @@ def test_report_runs_on_empty_tables(spark, empty_base, report):
         assert [tuple(r) for r in rows] == [(0,) * 11]
     elif name in ("load_row_counts",):
         assert sorted(tuple(r) for r in rows) == [("empresas", 0, "0"), ("estabelecimentos", 0, "0"), ("socios", 0, "0")]
-    elif name in ("null_profile_raw_tables", "csv_type_inference"):
+    elif name in ("null_profile_raw_tables", "csv_type_inference", "delivery_drift_report"):
         assert len(rows) == 48
     elif name in ("compact_date_validity",):
         assert len(rows) == 4

@@ -81,6 +81,7 @@ CASES = [
     (activities.activity_associations, activities.ACTIVITY_ASSOCIATIONS_SQL),
     (successors.successor_companies, successors.SUCCESSOR_COMPANIES_SQL),
     (deliveries.export_change_log, deliveries.EXPORT_CHANGE_LOG_SQL),
+    (deliveries.delivery_drift_report, deliveries.DELIVERY_DRIFT_REPORT_SQL),
 ]
 
 
