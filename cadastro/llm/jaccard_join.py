@@ -86,7 +86,8 @@ def _sketch(words: int):
             m = np.array(minima, np.uint64).reshape(-1, BANDS, ROWS)
             keys = mix((m * _BAND).sum(axis=2, dtype=np.uint64) + _BAND[:, 0]).view(np.int64)
             bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), pa.array(keys.ravel()))
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), bands], ["id", "n_shingles", "node", "bands"])
+            found = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), bands]
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["row"], *found], ["id", "row", "n_shingles", "node", "bands"])
 
     return sketch
 
@@ -97,7 +98,7 @@ def _joined(words: int, percent: int):
         sets, kept = [], []
         seen = set()
         for i, s in enumerate(shingle_sets(column(table["text"]), words)):
-            # Rows that share the id of the wanted one may have other texts.
+            # Equal rows may come several times, and others by a chance of their hash.
             if len(s) and (units[i], nodes[i]) not in seen and _node(s) == nodes[i]:
                 seen.add((units[i], nodes[i]))
                 sets.append(s)
@@ -193,21 +194,22 @@ def near_duplicate_components(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sketch = texts.mapInArrow(_sketch(words), "id bigint, n_shingles bigint, node bigint, bands array<bigint>").checkpoint()
-    nodes = sketch.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
+    # Ids may be missing or shared, so a row is found again by its id and text together.
+    texts = texts.withColumn("row", F.xxhash64("id", "text"))
+    sketch = texts.mapInArrow(_sketch(words), "id bigint, row bigint, n_shingles bigint, node bigint, bands array<bigint>").checkpoint()
+    nodes = sketch.where("node is not null").groupBy("node").agg(F.min("row").alias("row"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
     tied = _tied(nodes).checkpoint()
     blocks = tied.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("blocks"))
     members = tied.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("known", F.col("node"))
     least_groups = group_count(texts, "text")
-    first = nodes.select("node", "id", "size")
+    first = nodes.select("node", "row", "size")
 
     def join(chosen: DataFrame) -> DataFrame:
         """Connect the chosen nodes within each unit, a component's block."""
         wanted = chosen.select("node", "known", F.xxhash64("component", "block").alias("unit")).join(first, "node")
         # More groups than the table's texts need where texts are copied to many units.
         groups = max(least_groups, math.ceil((wanted.agg(F.sum("size")).first()[0] or 0) * SHINGLE_BYTES / GROUP_BYTES))
-        # A node whose documents all lack an id is found by the null id.
-        found = texts.join(wanted, texts["id"].eqNullSafe(wanted["id"])).select("text", "node", "known", "unit")
+        found = texts.join(wanted, "row").select("text", "node", "known", "unit")
         home = F.pmod("unit", F.lit(groups)).alias("home")
         return found.select("*", home).groupBy("home").applyInArrow(_joined(words, percent), "node bigint, unit bigint, root bigint")
 
@@ -216,7 +218,7 @@ def near_duplicate_components(
     if not large.isEmpty():
         merged = _connect_blocks(join, large.drop("known").join(roots, "node"), nodes, block_sets)
         roots = roots.join(merged.select("node"), "node", "left_anti").unionByName(merged.select("node", "root"))
-    rooted = sketch.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = sketch.drop("bands", "row").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
     return rooted.join(least, "root", "left").select("id", "n_shingles", F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("least")).alias("component_id"))
 
