@@ -28,14 +28,22 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id.
+    """One row of each group of near copies: the one with the smallest id.
 
-    Of several rows with that id one stays; rows without an id all stay.
+    Every row is judged by its own text, also where ids are shared or missing
+    (these come last in a group).  Rows equal in all columns are one.  Texts
+    without words have no copies.
     """
-    groups = near_duplicate_components(docs)
-    first = groups.where("id = component_id").select(F.col("id").alias("doc_id")).distinct()
-    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = near_duplicate_components(rows, id_col="_row").select(F.col("id").alias("_row"), "component_id")
+    named = groups.join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = named.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    copies = groups.groupBy("_row").agg((F.count(F.lit(1)) > 1).alias("_repeated"))
+    kept = rows.join(first.join(copies, "_row").select("_row", "_repeated"), "_row")
+    # Only rows that do repeat are compared as a whole.
+    again = kept.where("_repeated").dropDuplicates(["_row"])
+    return kept.where("not _repeated").unionByName(again).select(docs.columns)
 
 
 def repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
