@@ -16,6 +16,7 @@ from cadastro.session import run_concurrently, work_dir
 from cadastro.sources import dialect, tables
 from cadastro.sources.export_lines import fields_to_columns, parse_export_lines
 from cadastro.sources.layouts import read_parquet, write_parquet
+from cadastro.sources.records import read_export
 
 TYPERS = {"empresas": type_companies, "estabelecimentos": type_establishments, "socios": type_partners}
 
@@ -118,7 +119,7 @@ def csv_roundtrip_companies(spark: SparkSession, base_dir: str, out_dir: str | N
     """Write typed companies as headerless ``;`` CSV and read them back unchanged."""
     target = out_dir or work_dir(spark, "empresas-csv")
     dialect.write_csv(tables.companies(spark, base_dir), target, header=False)
-    return dialect.read_csv(spark, target, EMPRESAS_TYPED, multi_line=True, header=False)
+    return read_export(spark, target, EMPRESAS_TYPED)
 
 
 CSV_ROUNDTRIP_COMPANIES_SQL = f"WITH {EMPRESAS_T} SELECT * FROM empresas_t"

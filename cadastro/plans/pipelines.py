@@ -18,7 +18,6 @@ from cadastro.plans.exports import TYPERS
 from cadastro.plans.reports import registry_reports
 from cadastro.schemas import RAW_COLUMNS, TYPED_SCHEMAS, raw_schema
 from cadastro.session import run_concurrently
-from cadastro.sources import dialect
 from cadastro.sources.layouts import (
     CSV_MULTI,
     CSV_SINGLE,
@@ -29,6 +28,7 @@ from cadastro.sources.layouts import (
     publish,
     read_parquet,
 )
+from cadastro.sources.records import read_export
 
 BY_SIZE = "parquet_by_porte"
 PARTITION_COLUMNS = {BY_SIZE: "porte_da_empresa"}
@@ -39,14 +39,12 @@ LAYOUTS = {
 }
 
 
-def load_export(spark: SparkSession, kind: str, path: str | list[str], multi_line: bool = True) -> DataFrame:
+def load_export(spark: SparkSession, kind: str, path: str | list[str]) -> DataFrame:
     """Read one table's export files and name its columns (all text).
 
-    Quoted fields may hold line breaks, so a file cannot be split and each is
-    read by one task.  ``multi_line=False`` splits large files of deliveries
-    that are known to have none.
+    Large files are read by many tasks, line breaks in quoted fields included.
     """
-    return dialect.read_csv(spark, path, raw_schema(RAW_COLUMNS[kind]), multi_line=multi_line)
+    return read_export(spark, path, raw_schema(RAW_COLUMNS[kind]))
 
 
 def etl_table(spark: SparkSession, kind: str, path: str | list[str], out_dir: str) -> tuple[DataFrame, dict[str, str]]:

@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 
 SEPARATOR = ";"
 QUOTE = '"'
-# Null marker of the reader: a control character that export text never holds.
-NULL_MARKER = "\u0000"
+# What the parser reports for an empty unquoted field; no field can hold a text
+# of control characters around a word by chance.
+NULL_MARKER = "\u0000\u0001null\u0001\u0000"
 
 
 def read_options(multi_line: bool = False, header: bool = False, mode: str = "PERMISSIVE", encoding: str = "UTF-8") -> dict:

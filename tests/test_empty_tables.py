@@ -22,6 +22,7 @@ from cadastro.plans import (
     profiles,
     quality,
     releases,
+    staff,
     successors,
 )
 from tests.conftest import TABLES
@@ -43,6 +44,7 @@ MODULES = [
     profiles,
     quality,
     releases,
+    staff,
     successors,
 ]
 

@@ -19,6 +19,28 @@ def test_line_breaks_in_names_pass_the_batch(spark, tmp_path):
     assert [r[1] for r in out.orderBy("cnpj_basico").collect()] == names
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    r = random.Random(6)
+    # Made-up fields with every mark of the dialect, some over very many lines.
+    field = lambda: r.choice([None, "", "x", '"', ";", "a\nb", '\n"\n', "\r\n", "\0", '";"', "\n" * 40, "e\r", "lines\n" * 300, "long" * 50])
+    rows = [(f"{i:08d}", *(field() for _ in range(6))) for i in range(3000)]
+    write = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    text = "\n".join(";".join(map(write, row)) for row in rows) + "\n\n"
+    (tmp_path / "one.csv").write_bytes(text.encode())
+    (tmp_path / "two.csv").write_bytes(b'"9";"A";;;;;\n\n"8";"open\n"";;\nend')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        lines = spark.read.text(f"{tmp_path}/one.csv")
+        assert lines.rdd.getNumPartitions() > 8
+        got = pipelines.load_export(spark, "empresas", f"{tmp_path}/*.csv").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    last = [tuple(x) for x in got if x[0] in ("8", "9")]
+    assert sorted((tuple(x) for x in got if len(x[0]) == 8), key=lambda x: x[0]) == rows
+    assert ("9", "A", None, None, None, None, None) in last and len(got) == 3002
+
+
 def test_bad_lines_are_kept_unchanged(spark, data_root, tmp_path):
     exports.raw_export_parse(spark, f"{data_root}/sf0.01", str(tmp_path))
     bad = spark.read.parquet(f"{tmp_path}/quarentena").select("arquivo", "numero_linha", "linha")

@@ -18,6 +18,7 @@ ODD_COMPANIES = [
     ("00000003", "linha\nquebrada", "2135", "50", None, None, None),
     ("00000004", "", "2062", None, 1e-7, "05", "UNIAO"),
     ("00000005", "AÇÃO", "2062", "49", 123456789.123, "00", '"'),
+    ("00000006", "\0", "\0\0", "x\0", None, None, None),
 ]
 
 
