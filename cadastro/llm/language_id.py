@@ -20,14 +20,15 @@ from pyspark.sql.types import StructType
 
 from cadastro.llm.records import packed, unpacked
 from cadastro.llm.text_blocks import TextBlock, slices
-from cadastro.llm.training_rows import held_out, sample_per_class
+from cadastro.llm.training_rows import held_out
+from cadastro.operators.lookup import join_reference
+from cadastro.session import ensure_checkpoint_dir
 from cadastro.sources.tables import read_table
 
 DIMENSIONS = 2048
 CENTROIDS = 3
-# Training texts per language, and languages, at most.
+# Training texts per language at most.
 TRAINING_ROWS = 1500
-LANGUAGES = 200
 # Share of a centroid's training texts that its limit leaves out.
 OUTLIERS = 0.005
 UNKNOWN = "und"
@@ -87,35 +88,60 @@ def _clusters(x: np.ndarray, k: int) -> np.ndarray:
     return centers[np.bincount((x @ centers.T).argmax(axis=1), minlength=len(centers)) > 0]
 
 
-def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows: int = TRAINING_ROWS) -> CentroidModel:
-    """Centroids from at most ``rows`` texts per language."""
-    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(F.col("text").isNotNull())
-    chosen, _ = sample_per_class(named.select("id", "lang"), "lang", "id", rows, LANGUAGES)
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Trigram counts of the texts that have a letter."""
+    for b in batches:
+        parts = list(trigram_counts(b["text"]))
+        x = pa.array([row.astype("<f2").tobytes() for counts, _ in parts for row in np.minimum(counts, 60_000)], pa.binary())
+        some = np.concatenate([s for _, s in parts] or [np.zeros(0, bool)])
+        yield pa.RecordBatch.from_arrays([b["lang"], b["place"], x], ["lang", "place", "x"]).filter(pa.array(some))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            parts = list(trigram_counts(b["text"]))
-            x = [row.astype("<f2").tobytes() for counts, _ in parts for row in np.minimum(counts, 60_000)]
-            yield pa.RecordBatch.from_arrays([b["lang"], pa.array(x, pa.binary())], ["lang", "x"]).filter(pa.array(np.concatenate([s for _, s in parts] or [np.zeros(0, bool)])))
-
-    texts = named.join(F.broadcast(chosen.select("id").distinct()), "id").select("text", "lang").where("lang is not null")
-    got = texts.mapInArrow(counted, "lang string, x binary").orderBy("lang", "x").toArrow()
-    if not got.num_rows:
-        return CentroidModel(np.zeros(0, object), np.zeros((0, DIMENSIONS), np.float32), np.zeros(0), np.ones(DIMENSIONS, np.float32))
-    languages = np.array(got["lang"].to_pylist(), object)
-    counts = np.frombuffer(b"".join(got["x"].to_pylist()), "<f2").reshape(len(languages), DIMENSIONS).astype(np.float32)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
-    x = _unit(np.log1p(counts) * weights)
-    names, centroids, limits = [], [], []
-    for language in sorted(set(languages)):
-        own = x[languages == language]
+
+def _matrix(x: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(x.to_pylist()), "<f2").reshape(len(x), DIMENSIONS).astype(np.float32)
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have each trigram, and how many there are (cell -1)."""
+    total = np.zeros(DIMENSIONS + 1, np.int64)
+    for b in batches:
+        total += np.append((_matrix(b["x"]) > 0).sum(axis=0), len(b))
+    cells = np.append(np.arange(DIMENSIONS), -1)
+    yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(total)], ["cell", "n"])
+
+
+def _centroids(weights: np.ndarray, rows: int):
+    def centroids(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("place", "ascending"), ("x", "ascending")])[:rows]
+        own = _unit(np.log1p(_matrix(table["x"])) * weights)
         centers = _clusters(own, CENTROIDS)
         cosines = own @ centers.T
-        for i in range(len(centers)):
-            names.append(language)
-            limits.append(np.quantile(cosines[cosines.argmax(axis=1) == i, i], OUTLIERS))
-        centroids.append(centers)
-    return CentroidModel(np.array(names, object), np.concatenate(centroids), np.array(limits), weights)
+        nearest = cosines.argmax(axis=1)
+        limits = [float(np.quantile(cosines[nearest == i, i], OUTLIERS)) for i in range(len(centers))]
+        return pa.table({"lang": table["lang"][: len(centers)], "number": range(len(centers)), "centroid": [c.astype("<f4").tobytes() for c in centers], "limit": limits})
+
+    return centroids
+
+
+def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows: int = TRAINING_ROWS) -> CentroidModel:
+    """Centroids of every labelled language, from at most ``rows`` of its texts.
+
+    Each language is clustered in a task of its own; only centroids come back.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    place = F.xxhash64(F.col(id_col)).alias("place")
+    named = docs.where(F.col(id_col).isNotNull()).select(place, F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
+    # A little more than needed is let through before the exact limit.
+    sizes = named.groupBy("lang").agg((F.lit(1_200_000 * rows) / F.count(F.lit(1)) + 50).alias("share"))
+    chosen = join_reference(named, sizes, "lang", "inner").where(F.pmod("place", F.lit(1_000_000)) < F.col("share"))
+    texts = chosen.select("lang", "place", "text").mapInArrow(_counted, "lang string, place bigint, x binary").checkpoint()
+    found = {r["cell"]: r["n"] for r in texts.mapInArrow(_frequencies, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).collect()}
+    with_it = np.array([found.get(i, 0) for i in range(DIMENSIONS)])
+    weights = np.log((1 + found.get(-1, 0)) / (1 + with_it)).astype(np.float32) + np.float32(0.1)
+    clustered = texts.groupBy("lang").applyInArrow(_centroids(weights, rows), "lang string, number bigint, centroid binary, limit double")
+    got = clustered.orderBy("lang", "number").toArrow()
+    centroids = np.frombuffer(b"".join(got["centroid"].to_pylist()), "<f4").reshape(-1, DIMENSIONS)
+    return CentroidModel(np.array(got["lang"].to_pylist(), object), centroids, got["limit"].to_numpy(), weights)
 
 
 def identify_language(docs: DataFrame, model: CentroidModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

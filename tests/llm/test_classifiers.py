@@ -55,3 +55,16 @@ def test_odd_rows_and_empty_tables(spark):
     assert identify_language(empty, model).count() == 0
     none = train_toxicity_model(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.score for r in score_toxicity(docs, none).collect()} == {0.5}
+
+
+def test_every_language_is_learned(spark):
+    """250 made-up languages, each with letters of its own order."""
+    r = np.random.default_rng(6)
+    alphabets = [r.permutation(list("abcdefghijklmnopqrstuvwxyz"))[:7] for _ in range(250)]
+    text = lambda a: " ".join("".join(r.choice(a, 5)) for _ in range(60))
+    rows = [(i, text(a), f"l{i % 250}") for i, a in enumerate(alphabets * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_language_model(docs.where("doc_id < 1000"))
+    assert len(set(model.languages)) == 250
+    new = identify_language(docs.where("doc_id >= 1000").withColumnRenamed("lang", "true"), model).collect()
+    assert np.mean([x.lang_pred == x.true for x in new]) > 0.95
