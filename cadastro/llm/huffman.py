@@ -11,17 +11,20 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Codes of up to 50,000 or so ids have this many bits at most; larger vocabularies
+# get longer ones, which a reader's 32-bit window holds up to 24.
 MOST_BITS = 16
 RUN = 512
 
 
-def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
-    """Optimal code lengths up to ``most`` bits for positive counts (package-merge)."""
+def code_lengths(counts: np.ndarray) -> np.ndarray:
+    """Optimal code lengths of limited size for positive counts (package-merge)."""
     n = len(counts)
     if n < 2:
         return np.ones(n, np.int64)
-    if n > 1 << most:
-        raise ValueError(f"{n} symbols need codes of more than {most} bits")
+    most = MOST_BITS if n <= 1 << MOST_BITS else n.bit_length() + 1
+    if most > 24:
+        raise ValueError(f"{n} symbols need codes of more than 24 bits")
     order = np.argsort(counts, kind="stable")
     items = counts[order].astype(np.float64)
     merged, levels = items, [np.ones(n, bool)]
@@ -48,19 +51,21 @@ class Code:
 
     lengths: np.ndarray  # by id, 0 for ids that never occur
     codes: np.ndarray
-    symbols: np.ndarray  # by the next MOST_BITS bits
+    symbols: np.ndarray  # by the next ``bits`` bits
+    bits: int
 
     @classmethod
     def of(cls, lengths: np.ndarray) -> Code:
+        bits = max(MOST_BITS, int(lengths.max(initial=0)))
         used = np.flatnonzero(lengths)
         order = used[np.argsort(lengths[used], kind="stable")]
-        spans = 1 << (MOST_BITS - lengths[order])
+        spans = 1 << (bits - lengths[order])
         starts = np.cumsum(spans) - spans
         codes = np.zeros(len(lengths), np.int64)
-        codes[order] = starts >> (MOST_BITS - lengths[order])
-        symbols = np.zeros(1 << MOST_BITS, np.int64)
+        codes[order] = starts >> (bits - lengths[order])
+        symbols = np.zeros(1 << bits, np.int64)
         symbols[: spans.sum()] = np.repeat(order, spans)
-        return cls(lengths, codes, symbols)
+        return cls(lengths, codes, symbols, bits)
 
     def encode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The packed bits as bytes, and the bit where every run of ids begins."""
@@ -83,7 +88,7 @@ class Code:
         at = runs.astype(np.int64)
         last = len(windows) - 1
         for i in range(RUN):
-            next_bits = (windows[np.minimum(at >> 3, last)] << (at & 7).astype(np.uint32)) >> np.uint32(32 - MOST_BITS)
+            next_bits = (windows[np.minimum(at >> 3, last)] << (at & 7).astype(np.uint32)) >> np.uint32(32 - self.bits)
             out[i] = self.symbols[next_bits]
             at += length_of[next_bits]
         return out.T.ravel()[:n]

@@ -13,7 +13,7 @@ from cadastro.sources.tables import read_table
 
 def test_code_is_optimal_and_reads_back():
     r = np.random.default_rng(8)
-    for n in (1, 2, 3, 300, 20_000):
+    for n in (1, 2, 3, 300, 20_000, 100_000):
         counts = r.integers(1, 1000, n)
         lengths = code_lengths(counts)
         heap = counts.tolist()
@@ -23,7 +23,7 @@ def test_code_is_optimal_and_reads_back():
             best += (pair := heapq.heappop(heap) + heapq.heappop(heap))
             heapq.heappush(heap, pair)
         cost = (lengths * counts).sum()
-        assert lengths.max() <= 16 and max(best, counts.sum() if n == 1 else 0) <= cost <= (1.01 if n > 10_000 else 1) * max(best, counts.sum())
+        assert lengths.max() <= (16 if n <= 65_536 else 18) and max(best, counts.sum() if n == 1 else 0) <= cost <= (1.01 if n > 10_000 else 1) * max(best, counts.sum())
         code = Code.of(lengths)
         ids = r.integers(0, n, 5000)
         bits, runs = code.encode(ids)
