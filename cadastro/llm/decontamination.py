@@ -34,7 +34,8 @@ EXCERPT, EXCERPT_STEP = 56, 15
 EXCERPT_EDITS = 2
 # Edits allowed in 100 bytes of the other passages.
 EDIT_PERCENT = 10
-# Shorter items would be found in innocent texts and are left out.
+# Shorter items are only found word for word, between other words' ends; those
+# under Q bytes would be found in innocent texts and are left out.
 LEAST_BYTES = 32
 # Bytes of benchmark text that are searched for in one pass over the documents.
 PASS_BYTES = 2_000_000
@@ -54,16 +55,30 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return code * np.uint64(0x2545F4914F6CDD1D)
 
 
+def _stands_alone(text: bytes, passage: bytes) -> bool:
+    """Whether the text holds the passage without cutting a word at either end."""
+    letter = lambda b: b.isalnum() or b >= b"\x80"
+    at = text.find(passage)
+    while at >= 0:
+        end = at + len(passage)
+        if not (letter(text[at - 1 : at] if at else b"") and letter(passage[:1])) and not (letter(text[end : end + 1]) and letter(passage[-1:])):
+            return True
+        at = text.find(passage, at + 1)
+    return False
+
+
 class PassageIndex:
     """The passages of some benchmark items and the places of their q-grams."""
 
     def __init__(self, items: list[tuple[int | None, str]]):
-        self.items, self.passages, short = [], [], []
+        self.items, self.passages, short, self.exact = [], [], [], set()
         for item, text in items:
             block = TextBlock(pa.array([text], pa.string()), lower=True)
             data = _plain(block.data, block.white)[:-1]
-            if len(data) < LEAST_BYTES:
+            if len(data) < Q:
                 continue
+            if len(data) < LEAST_BYTES:
+                self.exact.add(len(self.items))
             last = max(0, len(data) - PASSAGE) if len(data) > PASSAGE * 3 // 2 else 0
             for at in sorted({*range(0, last, PASSAGE // 2), last}):
                 self.items.append(item)
@@ -77,13 +92,14 @@ class PassageIndex:
         self.short = np.array(short, bool)
         self.sizes = np.array([len(p) for p in self.passages], np.int64)
         self.edits = np.where(self.short, EXCERPT_EDITS, self.sizes * EDIT_PERCENT // 100)
+        self.edits[list(self.exact)] = 0
         self.least = np.maximum(1, self.sizes - Q + 1 - Q * self.edits)
         grams = [_grams(p) for p in self.passages]
         hashes = np.concatenate(grams or [np.zeros(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.passage = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, np.int64)])[order]
+        self.passage = np.repeat(np.arange(len(grams), dtype=np.int32), [len(g) for g in grams])[order]
+        self.place = np.concatenate([np.arange(len(g), dtype=np.int16) for g in grams] or [np.zeros(0, np.int16)])[order]
         self.table = np.zeros(1 << 20, bool)
         self.table[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
         # Diagonals of one alignment differ by at most its edits, so they fit a band of
@@ -101,7 +117,7 @@ class PassageIndex:
         counts = np.searchsorted(self.hashes, grams[at], side="right") - low
         at, low, counts = at[counts > 0], low[counts > 0], counts[counts > 0]
         hits = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        passage = self.passage[hits]
+        passage = self.passage[hits].astype(np.int64)
         diagonal = np.repeat(at, counts) - self.place[hits] + int(self.sizes.max())
         bands = len(data) // self.half + int(self.sizes.max()) // self.half + 4
         lower = passage * bands + diagonal // self.half
@@ -125,6 +141,9 @@ class PassageIndex:
             edits = self._align(data, *tries[:2, part], first[part], end[part])
             good = edits <= self.edits[tries[0, part]]
             found += zip(tries[2, part][good].tolist(), tries[0, part][good].tolist(), edits[good].tolist(), strict=True)
+        if self.exact:
+            text = lambda i: data[block.bounds[i] : block.bounds[i + 1] - 1].tobytes()
+            found = [f for f in found if f[1] not in self.exact or _stands_alone(text(f[0]), self.passages[f[1]].tobytes())]
         return found
 
     def _align(self, data: np.ndarray, passage: np.ndarray, start: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -171,8 +190,9 @@ def find_benchmark_passages(
 
     ``edits`` is the fewest among the item's passages found, short ones counting
     only where no other is.  Verbatim excerpts of 70 bytes or more are always
-    found.  Documents without
-    a passage, or without text, give no row; each of several equal rows gives its own.
+    found.  Items of 8 to 31 bytes must occur whole, between other words' ends;
+    shorter ones are not looked for.  Documents without a passage, or without
+    text, give no row; each of several equal rows gives its own.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     parts = []

@@ -73,3 +73,12 @@ def test_empty_tables(spark):
     assert find_benchmark_passages(docs, none).count() == 0
     assert without_benchmark_passages(docs, none).count() == 1
     assert find_benchmark_passages(docs.limit(0), none).count() == 0
+
+
+def test_short_questions_are_found_word_for_word(spark):
+    # Made-up questions and documents.
+    benchmark = spark.createDataFrame([(1, "Who wrote Dom Casmur"), (2, "why"), (3, "capital of Peru?")], "item_id long, text string")
+    texts = ["who  wrote dom casmur", "He asked: who wrote Dom Casmur?", "who wrote dom casmurro", "who wrote dom casmor", "why", "The capital of Peru?Lima", "xcapital of Peru?", None, ""]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(1, texts[1])]
+    found = find_benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 0), (1, 1, 0), (5, 3, 0)]
