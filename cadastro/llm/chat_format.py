@@ -35,12 +35,14 @@ def expand_replies(conversations: DataFrame, conv_col: str = "conv_id", turn_col
     lies at ``loss_start`` (code points from 0).  Turns after the last reply
     make one more example without anything to train on, so no turn is lost.
     Turns are ordered by their number, null first, then by role and text; null
-    roles and texts count as empty, equal rows as several turns, and rows
-    without a conversation id as one conversation.
+    roles and texts count as empty, and equal rows as several turns.  A row
+    without a conversation id is a conversation of its own.
     """
     empty = F.lit("")
     turn = F.struct(F.col(turn_col).alias("turn"), F.coalesce(F.col(role_col), empty).alias("role"), F.coalesce(F.col(text_col), empty).alias("text"))
-    grouped = conversations.groupBy(F.col(conv_col).alias("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    rows = conversations.select(F.col(conv_col).alias("conv_id"), turn.alias("turn"))
+    grouped = rows.where("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    grouped = grouped.unionByName(rows.where("conv_id is null").select("conv_id", F.array("turn").alias("turns")))
     written = F.transform("turns", lambda t: F.concat(F.lit("<s>"), _role(t["role"]), F.lit("\n"), escape(t["text"]), F.lit("</s>")))
     count = F.size("turns")
     ends = F.filter(F.sequence(F.lit(1), count), lambda i: (F.element_at("turns", i)["role"] == trained_role) | (i == F.size("turns")))
@@ -71,7 +73,9 @@ def digest_examples(examples: DataFrame) -> DataFrame:
     loss mask, and the total size."""
     reply = unescape(F.col("text").substr(F.col("loss_start") + 1, F.col("loss_length")))
     full = F.max_by("text", "example")
-    got = examples.groupBy("conv_id").agg(
+    # Conversations without an id have one turn and so one example each.
+    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
+    got = examples.withColumn("alone", alone).groupBy("conv_id", "alone").agg(
         full.alias("full"), F.sort_array(F.collect_list(F.struct("example", reply.alias("reply")))).alias("replies"), F.sum(F.length("text")).alias("formatted_chars")
     )
     turns = read_turns(F.col("full"))

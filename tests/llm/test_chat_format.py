@@ -20,8 +20,8 @@ def made_up_conversations(seed=6):
 def test_turns_and_replies_read_back(spark):
     rows = made_up_conversations()
     conversations = defaultdict(list)
-    for conv, turn, role, text in rows:
-        conversations[conv].append((turn is not None, turn or 0, role or "", text or ""))
+    for i, (conv, turn, role, text) in enumerate(rows):
+        conversations[(None, i) if conv is None else conv].append((turn is not None, turn or 0, role or "", text or ""))
     expected = {}
     for conv, turns in conversations.items():
         turns.sort()
@@ -29,8 +29,10 @@ def test_turns_and_replies_read_back(spark):
         trained = "".join(t for *_, r, t in turns if r == "assistant")
         expected[conv] = (len(turns), hashlib.sha256(told.encode()).hexdigest(), len(trained), hashlib.sha256(trained.encode()).hexdigest())
     examples = expand_replies(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).cache()
-    got = {r.conv_id: tuple(r)[1:5] for r in digest_examples(examples).collect()}
-    assert got == expected
+    got = digest_examples(examples).collect()
+    assert {r.conv_id: tuple(r)[1:5] for r in got if r.conv_id is not None} == {c: e for c, e in expected.items() if isinstance(c, int)}
+    # Rows without an id are conversations of one turn.
+    assert sorted(tuple(r)[1:5] for r in got if r.conv_id is None) == sorted(e for c, e in expected.items() if isinstance(c, tuple))
     for e in examples.collect():
         assert e.text.count("<s>") == e.text.count("</s>") == e.example and "[INST]" not in e.text
 
