@@ -33,9 +33,9 @@ from cadastro.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
 # Text whose different segments are found together, and how much of it is written at once.
-SLICE_BYTES, OUTPUT_BYTES = 32_000_000, 2_000_000
-# Ids decoded at once.
-SLICE_IDS = 500_000
+SLICE_BYTES, OUTPUT_BYTES = 16_000_000, 1_000_000
+# Different segments merged in step, and ids decoded at once.
+TOGETHER, SLICE_IDS = 30_000, 500_000
 # Longest segment, in characters, that is merged in step with others.
 SHORT = 50
 # Symbols are ids of pieces, or from here on characters; two of them make a pair's key.
@@ -198,8 +198,9 @@ class MergeVocabulary:
         edges = np.flatnonzero(cut)
         segments = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), data])
         distinct = segments.dictionary_encode()
-        flat, sizes = self._checked([s.decode() for s in distinct.dictionary.to_pylist()])
-        flat, sizes = np.append(flat, np.int32(self.end_id)), np.append(sizes, 1)
+        different = distinct.dictionary
+        found = [self._checked([s.decode() for s in different[i : i + TOGETHER].to_pylist()]) for i in range(0, len(different), TOGETHER)]
+        flat, sizes = (np.concatenate(x) for x in zip(*found, (np.array([self.end_id], np.int32), np.ones(1, np.int64)), strict=True))
         starts, at = np.cumsum(sizes) - sizes, np.searchsorted(edges, bounds)
         codes = distinct.indices.to_numpy()
         for a, b in slices(texts, OUTPUT_BYTES):
@@ -264,12 +265,22 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``ids`` (closed by the end id) of every whole text.
+def _checked_texts(vocabulary: MergeVocabulary, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The texts of some ids, compared with the library's."""
+    texts = vocabulary.decode(ids, bounds)
+    if texts != vocabulary.library.decode([x.tolist() for x in np.split(ids, bounds[1:-1])], num_threads=1):
+        raise ValueError("the sentencepiece library decodes some ids in another way")
+    return pa.array(texts, pa.string())
+
+
+def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """``id`` and ``ids`` (closed by the end id) of every whole text, and with
+    ``decoded`` the ``text`` that these ids stand for.
 
     A null or empty text is the end id alone.  Rows with equal or null ids are
     separate documents; other columns are left out.
     """
+    names = ["id", "ids", "text"][: 2 + decoded]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
@@ -277,11 +288,12 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
             for a, b in slices(batch["text"], SLICE_BYTES):
                 for ids, bounds in vocabulary.encode(batch["text"][a:b]):
                     lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-                    yield pa.RecordBatch.from_arrays([batch["id"][a : a + len(lists)], lists], ["id", "ids"])
+                    back = [_checked_texts(vocabulary, ids, bounds)] if decoded else []
+                    yield pa.RecordBatch.from_arrays([batch["id"][a : a + len(lists)], lists, *back], names)
                     a += len(lists)
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(encode, "id bigint, ids array<int>")
+    return texts.mapInArrow(encode, "id bigint, ids array<int>" + ", text string" * decoded)
 
 
 def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -291,14 +303,10 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
         vocabulary = _vocabulary(model)
         for batch in batches:
             for a, b in _cuts(pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy(zero_copy_only=False)):
-                names, lists = batch["id"][a:b], pc.fill_null(batch["ids"][a:b], pa.scalar([], batch["ids"].type))
+                lists = pc.fill_null(batch["ids"][a:b], pa.scalar([], batch["ids"].type))
                 bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]).astype(np.int64)
-                texts = vocabulary.decode(lists.flatten().to_numpy(), bounds)
-                expected = vocabulary.library.decode(lists.to_pylist(), num_threads=1)
-                if texts != expected:
-                    wrong = next(i for i, t, e in zip(names.to_pylist(), texts, expected, strict=True) if t != e)
-                    raise ValueError(f"the sentencepiece library decodes the ids of {wrong} in another way")
-                yield pa.RecordBatch.from_arrays([names, batch["ids"][a:b], pa.array(texts, pa.string())], ["id", "ids", "text"])
+                texts = _checked_texts(vocabulary, lists.flatten().to_numpy(), bounds)
+                yield pa.RecordBatch.from_arrays([batch["id"][a:b], batch["ids"][a:b], texts], ["id", "ids", "text"])
 
     return encoded.select("id", "ids").mapInArrow(decode, "id bigint, ids array<int>, text string")
 
@@ -306,8 +314,7 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
 def piece_report(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all documents and decode them again: number of ids and digests of ids and text."""
     model = read_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    decoded = decode_ids(encode_texts(read_table(spark, base_dir, "documents"), model), model)
-    return decoded.select(
+    return encode_texts(read_table(spark, base_dir, "documents"), model, decoded=True).select(
         F.col("id").alias("doc_id"),
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),

@@ -47,7 +47,9 @@ def test_both_forms_of_the_agenda_agree(model):
 
 def test_whole_texts_come_back(spark, model):
     rows = [(i, t, "x", None) for i, t in enumerate(ODD)] + [(1, "again", None, None), (1, "again", None, None), (None, "no id", None, None)]
-    back = decode_ids(encode_texts(spark.createDataFrame(rows, SCHEMA), model), model).collect()
+    docs = spark.createDataFrame(rows, SCHEMA)
+    back = decode_ids(encode_texts(docs, model), model).collect()
+    assert sorted(map(str, back)) == sorted(map(str, encode_texts(docs, model, decoded=True).collect()))
     # The piece for a space is written as a space.
     assert sorted(((r["id"] is None, r["id"], r["text"]) for r in back), key=str) == sorted(((i is None, i, (t or "").replace("▁", " ")) for i, t, *_ in rows), key=str)
     assert all(r["ids"][-1] == 2 for r in back)
