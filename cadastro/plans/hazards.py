@@ -23,17 +23,21 @@ def grouped_number(c: str) -> Column:
     return decimal_comma_double(F.translate(c, ".", ""))
 
 
+def declared_traits() -> list[Column]:
+    """The traits as numbers, staff and revenue on a logarithmic scale."""
+    return [(F.log1p(grouped_number(t)) if t in ON_LOG_SCALE else grouped_number(t)).alias(t) for t in TRAITS]
+
+
 def observed_lifetimes(establishments: DataFrame, declarations: DataFrame, until: dt.date) -> DataFrame:
     """``dias``, ``fechou`` and the traits of every establishment with a whole declaration.
 
     Those not closed by ``until`` are counted as open until then.
     """
-    traits = [(F.log1p(grouped_number(t)) if t in ON_LOG_SCALE else grouped_number(t)).alias(t) for t in TRAITS]
     end = F.col("data_situacao_cadastral")
     closed = F.coalesce(F.col("situacao_cadastral") == CLOSED, F.lit(False))
     happened = closed & (end <= F.lit(until))
     days = F.datediff(F.when(happened, end).otherwise(F.lit(until)), "data_de_inicio_atividade")
-    rows = establishments.where(~closed | end.isNotNull()).join(declarations.select(*KEY, *traits).distinct(), KEY)
+    rows = establishments.where(~closed | end.isNotNull()).join(declarations.select(*KEY, *declared_traits()).distinct(), KEY)
     return rows.select(days.alias("dias"), happened.alias("fechou"), *TRAITS).dropna().where("dias >= 0")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cadastro.plans.companies import one_per_company
 from cadastro.plans.establishments import distinct_frame
 from cadastro.plans.feed import events_frame
+from cadastro.plans.hazards import TRAITS, declared_traits
 from cadastro.session import ensure_checkpoint_dir
 from cadastro.sources import tables
 
@@ -80,7 +81,8 @@ def porte_imputation_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def closure_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per active or closed establishment with company and feed features.
+    """One row per active or closed establishment with company and feed features,
+    and with what it declared at the end of its first year.
 
     Feed features count the establishment's distinct events other than
     closures (suspensions, unfit status, reactivations), so the label does
@@ -110,10 +112,13 @@ def closure_features(spark: SparkSession, base_dir: str) -> DataFrame:
             F.count_if(F.col("situacao_cadastral").isin("03", "04")).alias("suspensoes"),
         )
     )
+    declared = tables.read_table(spark, base_dir, "declaracoes_iniciais").select("cnpj_basico", "cnpj_ordem", *declared_traits(), "tipo_de_imovel").distinct()
+    declared = declared.withColumn("declarou", F.lit(1.0))
     secundarias = F.size(F.filter(F.split("cnae_fiscal_secundaria", ","), lambda x: F.trim(x) != ""))
     return (
         est.join(comp, "cnpj_basico", "left")
         .join(ev, ["cnpj_basico", "cnpj_ordem"], "left")
+        .join(declared, ["cnpj_basico", "cnpj_ordem"], "left")
         .select(
             "cnpj_basico",
             "cnpj_ordem",
@@ -126,6 +131,8 @@ def closure_features(spark: SparkSession, base_dir: str) -> DataFrame:
             F.col("correio_eletronico").isNotNull().cast("double").alias("tem_email"),
             F.coalesce(F.col("eventos"), F.lit(0)).cast("double").alias("eventos"),
             F.coalesce(F.col("suspensoes"), F.lit(0)).cast("double").alias("suspensoes"),
+            *[F.coalesce(c, F.lit(0.0)).alias(c) for c in [*TRAITS, "declarou"]],
+            F.coalesce("tipo_de_imovel", F.lit("?")).alias("imovel_cat"),
             F.coalesce("uf", F.lit("?")).alias("uf_cat"),
             F.coalesce("porte_da_empresa", F.lit("?")).alias("porte_cat"),
             F.coalesce(F.substring("cnae_fiscal_principal", 1, 2), F.lit("?")).alias("divisao_cat"),
@@ -142,9 +149,9 @@ def closure_risk(data: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(data.sparkSession)
     data = data.checkpoint()
-    categories = ["uf_cat", "porte_cat", "divisao_cat"]
+    categories = [c for c in data.columns if c.endswith("_cat")]
     indexed, vectors = [f"{c}_idx" for c in categories], [f"{c}_vec" for c in categories]
-    numeric = ["ano_inicio", "log_capital", "matriz", "n_secundarias", "tem_email", "eventos", "suspensoes"]
+    numeric = [c for c, kind in data.dtypes if kind == "double" and c != "label"]
     stages = [
         StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=vectors, handleInvalid="keep"),

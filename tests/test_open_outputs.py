@@ -39,7 +39,7 @@ def test_closure_risk_scores_every_active_establishment(spark, data_root):
     )
     assert len(rows) == active == len({(r[0], r[1]) for r in rows})
     assert all(0.0 <= r["risco_baixa"] <= 1.0 for r in rows)
-    assert len({r["auc_validacao"] for r in rows}) == 1 and 0.0 <= rows[0]["auc_validacao"] <= 1.0
+    assert len({r["auc_validacao"] for r in rows}) == 1 and 0.7 < rows[0]["auc_validacao"] <= 1.0
 
 
 def test_closure_risk_learns_a_planted_effect(spark):
