@@ -11,7 +11,9 @@ compared exactly by their 64-bit hashes.
 
 Documents are dealt into groups of bounded size ("homes").  A home sends each
 distinct hash once, so a passage found in a third of all documents costs one
-value per home, not one per document.
+value per home, not one per document.  Hashes are compared in as many parts as
+there are homes; a home sends rows only to the parts that its hashes fall into,
+so there are never more rows than hashes.
 """
 
 from __future__ import annotations
@@ -26,14 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cadastro.llm.records import group_count, group_of, packed, unpacked
-from cadastro.llm.text_blocks import HashSet, TextBlock, binary, column, ngrams, ranges, repeated, slices
+from cadastro.llm.text_blocks import HashSet, TextBlock, column, ngrams, ranges, repeated, slices
 from cadastro.sources.tables import read_table
 
 # Perfect difference sets: every shift modulo the period is a difference of two members.
 DIFFERENCE_COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
 
 _PART = "part int, home int, single binary, many binary"
-_WINDOWS = "part int, home int, hashes binary, ids binary, many binary"
+_WINDOWS = "part int, home int, hashes binary, base bigint, near binary, far binary, many binary"
 _REMOVED = "home int, all binary, later binary"
 _LATER = 2**63 - 1  # rows without an id count as later than all others
 
@@ -73,35 +75,53 @@ class _Windows:
         return at, ngrams(words, self.width)[at] if len(at) else np.zeros(0, np.uint64)
 
 
-def _parts(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """Cut points of sorted hashes by the part (a range of hashes) they belong to."""
-    step = -(-(2**64) // parts)
-    return np.searchsorted(hashes, np.array([min(i * step, 2**64 - 1) for i in range(1, parts)], np.uint64))
+def _parts(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parts (ranges of hashes) that sorted hashes fall into, and where each
+    one starts, followed by the end.  Parts without a hash cost nothing, so a
+    home's work follows its text, however many parts the corpus has."""
+    part = hashes // np.uint64(min(-(-(2**64) // parts), 2**64 - 1))
+    first, _ = repeated(part)
+    return part[first].astype(np.int32), np.append(first, len(hashes))
 
 
-def _pack40(h: np.ndarray) -> bytes:
-    """The low 40 bits; within one part they tell anchors apart well enough for a filter."""
-    return binary((h & np.uint64(0xFFFFFFFF)).astype(np.uint32)) + binary(((h >> np.uint64(32)) & np.uint64(0xFF)).astype(np.uint8))
+def _cells(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """A binary array whose cell i holds ``values[cuts[i] : cuts[i + 1]]``."""
+    width = values.nbytes // max(1, len(values))
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * width).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _unpack40(b: bytes) -> np.ndarray:
-    n = len(b) // 5
-    return np.frombuffer(b, np.uint32, n).astype(np.uint64) | (np.frombuffer(b, np.uint8, n, 4 * n).astype(np.uint64) << np.uint64(32))
+def _flat(cells: pa.ChunkedArray, kind: type, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all cells end to end (``width`` of them make one), and the cuts between cells."""
+    cells = column(cells)
+    _, offsets, data = cells.buffers()
+    if not len(cells) or data is None:
+        return np.zeros(0, kind), np.zeros(len(cells) + 1, np.int64)
+    cuts = np.frombuffer(offsets, np.int32)[cells.offset : cells.offset + len(cells) + 1].astype(np.int64)
+    values = np.frombuffer(data, np.uint8)[cuts[0] : cuts[-1]].view(kind)
+    return values, (cuts - cuts[0]) // (values.itemsize * width)
 
 
-def _low40(h: np.ndarray) -> np.ndarray:
-    return h & np.uint64(0xFFFFFFFFFF)
+def _picked(mask: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The cuts between cells once only the values in ``mask`` are left."""
+    total = np.zeros(len(mask) + 1, np.int64)
+    np.cumsum(mask, out=total[1:])
+    return total[cuts]
 
 
-def _rows(kind: str, columns: list) -> pa.Table:
-    names = [x.split()[0] for x in kind.split(", ")]
-    types = {"int": pa.int32(), "binary": pa.binary()}
-    return pa.table({n: pa.array(v, types[x.split()[1]]) for n, v, x in zip(names, columns, kind.split(", "), strict=True)})
+def _pack40(h: np.ndarray) -> np.ndarray:
+    """The low 40 bits; within one part they tell anchors apart well enough for a filter."""
+    return np.ascontiguousarray(h).view(np.uint8).reshape(-1, 8)[:, :5]
 
 
-def _joined(cells, read) -> np.ndarray:
-    parts = [read(x) for x in cells.to_pylist()]
-    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+def _unpack40(cells: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    packed_bytes, cuts = _flat(cells, np.uint8, 5)
+    wide = np.zeros((len(packed_bytes) // 5, 8), np.uint8)
+    wide[:, :5] = packed_bytes.reshape(-1, 5)
+    return wide.view(np.uint64).ravel(), cuts
+
+
+def _low40(h: np.ndarray) -> np.ndarray:
+    return h & np.uint64(0xFFFFFFFFFF)
 
 
 def _send_anchors(window: int, parts: int):
@@ -111,44 +131,33 @@ def _send_anchors(window: int, parts: int):
         h.sort()
         first, counts = repeated(h)
         h, many = h[first], counts > 1
-        out = [[], [], [], []]
-        for part, (a, b) in enumerate(_between(_parts(h, parts), len(h))):
-            if b > a:
-                for c, v in zip(out, (part, key[0].as_py(), _pack40(h[a:b][~many[a:b]]), _pack40(h[a:b][many[a:b]])), strict=True):
-                    c.append(v)
-        return _rows(_PART, out)
+        part, cuts = _parts(h, parts)
+        single, several = (_cells(_pack40(h[m]), _picked(m, cuts)) for m in (~many, many))
+        return pa.table({"part": part, "home": np.full(len(part), key[0].as_py(), np.int32), "single": single, "many": several})
 
     return send
 
 
-def _between(cuts: np.ndarray, n: int) -> list[tuple[int, int]]:
-    return list(zip([0, *cuts.tolist()], [*cuts.tolist(), n], strict=True))
-
-
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """Of each home's anchors in this part, those that another home has too."""
-    homes = table["home"].to_pylist()
-    single = [_unpack40(x) for x in table["single"].to_pylist()]
-    many = [_unpack40(x) for x in table["many"].to_pylist()]
-    every = np.sort(np.concatenate(single + many))
+    single, cuts = _unpack40(table["single"])
+    every = np.sort(np.concatenate([single, _unpack40(table["many"])[0]]))
     first, counts = repeated(every)
-    shared = HashSet(every[first[counts > 1]])
-    found = [x[shared.where(x)] for x in single]
-    keep = [i for i, x in enumerate(found) if len(x)]
-    return _rows("home int, shared binary", [[homes[i] for i in keep], [binary(found[i]) for i in keep]])
+    found = HashSet(every[first[counts > 1]]).where(single)
+    cuts = np.searchsorted(found, cuts)
+    keep = np.diff(cuts) > 0
+    return pa.table({"home": column(table["home"]).filter(pa.array(keep)), "shared": _cells(single[found], np.append(cuts[:-1][keep], len(found)))})
 
 
 def _send_windows(window: int, parts: int):
     def send(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return _rows(_WINDOWS, [[], [], [], [], []])
         w = _Windows(table, window)
-        shared = _joined(replies["shared"], lambda x: np.frombuffer(x, np.uint64))
+        shared = _flat(replies["shared"], np.uint64)[0]
         found = [(a, b, words, *w.anchors(b, words)) for a, b, words in w.blocks()]
-        every = np.sort(np.concatenate([x[4] for x in found]))
+        every = np.sort(np.concatenate([x[4] for x in found] or [np.zeros(0, np.uint64)]))
         first, counts = repeated(every)
         known = HashSet(np.concatenate([shared, _low40(every[first[counts > 1]])]))
-        hashes, docs = [], []
+        hashes, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for a, block, words, at, h in found:
             hit = at[known.where(_low40(h))]
             if not len(hit):
@@ -160,23 +169,28 @@ def _send_windows(window: int, parts: int):
             at = np.flatnonzero(np.cumsum(edge) > 0)
             hashes.append(ngrams(words, window)[at])
             docs.append(a + np.searchsorted(block.word_bounds, at, side="right") - 1)
-        if not hashes:
-            return _rows(_WINDOWS, [[], [], [], [], []])
         hashes, docs = np.concatenate(hashes), np.concatenate(docs)
         order = np.argsort(hashes, kind="stable")  # rows came in order of id, so each hash's first has the smallest
         hashes, docs = hashes[order], w.ids[docs[order]]
-        first, _ = repeated(hashes)
-        last = np.append(first[1:], len(hashes)) - 1
-        many, hashes, ids = docs[last] != docs[first], hashes[first], docs[first]
-        out = [[], [], [], [], []]
-        for part, (a, b) in enumerate(_between(_parts(hashes, parts), len(hashes))):
-            if b > a:
-                base = int(ids[a:b].min())
-                near = ids[a:b] - base
-                near = near.astype(np.uint32 if int(near.max()) < 2**32 else np.uint64)
-                for c, v in zip(out, (part, key[0].as_py(), binary(hashes[a:b]), base.to_bytes(8, "little", signed=True) + binary(near), binary(np.packbits(many[a:b]))), strict=True):
-                    c.append(v)
-        return _rows(_WINDOWS, out)
+        first, counts = repeated(hashes)
+        many, hashes, ids = docs[first + counts - 1] != docs[first], hashes[first], docs[first]
+        part, cuts = _parts(hashes, parts)
+        # Ids are sent as distances from the home's least one, mostly in 32 bits.
+        base = ids.min(initial=_LATER)
+        near = (ids - base).view(np.uint64)
+        far = (near >> np.uint64(32)).astype(np.uint32)
+        far_cells = _cells(far, cuts if far.any() else np.zeros_like(cuts))
+        return pa.table(
+            {
+                "part": part,
+                "home": np.full(len(part), key[0].as_py(), np.int32),
+                "hashes": _cells(hashes, cuts),
+                "base": np.full(len(part), base, np.int64),
+                "near": _cells(near.astype(np.uint32), cuts),
+                "far": far_cells,
+                "many": _cells(many, cuts),
+            }
+        )
 
     return send
 
@@ -184,33 +198,30 @@ def _send_windows(window: int, parts: int):
 def _removed_windows(table: pa.Table) -> pa.Table:
     """Tell each home which of its windows an earlier document holds: for
     ``all`` its documents, or for those ``later`` than its first."""
-    homes = table["home"].to_pylist()
-    hashes = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
-    ids, many = [], []
-    for h, x, m in zip(hashes, table["ids"].to_pylist(), table["many"].to_pylist(), strict=True):
-        near = np.frombuffer(x, np.uint32 if len(x) - 8 == 4 * len(h) else np.uint64, offset=8).astype(np.int64)
-        ids.append(near + int.from_bytes(x[:8], "little", signed=True))
-        many.append(np.unpackbits(np.frombuffer(m, np.uint8), count=len(h)).astype(bool))
-    every, owner = np.concatenate(hashes), np.concatenate(ids)
-    order = np.argsort(every)
-    every, owner = every[order], owner[order]
-    first, _ = repeated(every)
-    least, distinct = np.minimum.reduceat(owner, first), every[first]
-    out = [[], [], []]
-    for home, h, i, m in zip(homes, hashes, ids, many, strict=True):
-        elsewhere = least[np.searchsorted(distinct, h)] < i
-        later = m & ~elsewhere
-        if elsewhere.any() or later.any():
-            for c, v in zip(out, (home, binary(h[elsewhere]), binary(h[later])), strict=True):
-                c.append(v)
-    return _rows(_REMOVED, out)
+    hashes, cuts = _flat(table["hashes"], np.uint64)
+    near = _flat(table["near"], np.uint32)[0].astype(np.uint64)
+    far, far_cuts = _flat(table["far"], np.uint32)
+    near[np.repeat(np.diff(far_cuts) > 0, np.diff(cuts))] |= far.astype(np.uint64) << np.uint64(32)
+    ids = near.view(np.int64) + np.repeat(column(table["base"]).to_numpy(), np.diff(cuts))
+    order = np.argsort(hashes)
+    first, counts = repeated(hashes[order])
+    least = np.empty(len(ids), np.int64)
+    least[order] = np.repeat(np.minimum.reduceat(ids[order], first), counts)
+    elsewhere = least < ids
+    later = _flat(table["many"], bool)[0] & ~elsewhere
+    keep = np.diff(_picked(elsewhere | later, cuts)) > 0
+    out = {"home": column(table["home"]).filter(pa.array(keep))}
+    for name, mask in (("all", elsewhere), ("later", later)):
+        left = _picked(mask, cuts)
+        out[name] = _cells(hashes[mask], np.append(left[:-1][keep], left[-1]))
+    return pa.table(out)
 
 
 def _remove(window: int):
     def remove(key: tuple[pa.Scalar, ...], table: pa.Table, replies: pa.Table) -> pa.Table:
         w = _Windows(table, window)
-        everywhere = HashSet(_joined(replies["all"], lambda x: np.frombuffer(x, np.uint64)))
-        later = HashSet(_joined(replies["later"], lambda x: np.frombuffer(x, np.uint64)))
+        everywhere = HashSet(_flat(replies["all"], np.uint64)[0])
+        later = HashSet(_flat(replies["later"], np.uint64)[0])
         first_id = np.full(len(later.values), _LATER)
         n_words, n_removed, kept = [], [], []
         for a, block, words in w.blocks():

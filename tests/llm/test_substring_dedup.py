@@ -2,6 +2,9 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from cadastro.llm import substring_dedup
 from cadastro.llm.substring_dedup import remove_repeated_substrings, substring_dedup_report
 
@@ -67,3 +70,21 @@ def test_kept_text_keeps_its_white_space_and_other_columns(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_substrings(docs).count() == 0
+
+
+def test_work_of_a_home_does_not_grow_with_the_number_of_parts():
+    rows = made_up_rows()
+    home = pa.table({"id": pa.array([i for i, _ in rows], pa.int64()), "text": [t for _, t in rows]})
+    send = lambda parts: substring_dedup._send_anchors(13, parts)((pa.scalar(4),), home)
+    one, many = send(1), send(10**9)
+    count = lambda t: sum(len(x) for c in ("single", "many") for x in t[c].to_pylist()) // 5
+    assert one.num_rows == 1 and many["home"].unique().to_pylist() == [4]
+    assert many.num_rows <= count(many) == count(one)
+    assert np.all(np.diff(many["part"].to_numpy()) > 0)
+
+
+def test_ids_far_apart(spark):
+    run = " ".join(f"w{i}" for i in range(20))
+    ids = [-(2**62), -5, 2**62, None]
+    docs = spark.createDataFrame([(i, f"{run} {i}") for i in ids], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in remove_repeated_substrings(docs).collect()} == {ids[0]: 0, -5: 20, 2**62: 20, None: 20}
