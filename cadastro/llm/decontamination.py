@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastro.llm.text_blocks import TextBlock, slices
+from cadastro.llm.text_blocks import TextBlock, distinct, repeated, slices
 from cadastro.sources.tables import read_table
 
 Q = 8
@@ -97,14 +97,15 @@ class PassageIndex:
         grams = [_grams(p) for p in self.passages]
         hashes = np.concatenate(grams or [np.zeros(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[order]
+        first, counts = repeated(hashes[order])
+        self.hashes, self.first = hashes[order][first], np.append(first, len(hashes))
         self.passage = np.repeat(np.arange(len(grams), dtype=np.int32), [len(g) for g in grams])[order]
         self.place = np.concatenate([np.arange(len(g), dtype=np.int16) for g in grams] or [np.zeros(0, np.int16)])[order]
         self.table = np.zeros(1 << 20, bool)
         self.table[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
         # Diagonals of one alignment differ by at most its edits, so they fit a band of
-        # this width that starts at a multiple of half the width.
-        self.half = int(self.edits.max(initial=0)) + 1
+        # twice this width that starts at a multiple of it.
+        self.half = self.edits + 1
 
     def search(self, block: TextBlock) -> list[tuple[int, int, int]]:
         """(text, passage, edits) of every passage found, each text by itself."""
@@ -113,27 +114,34 @@ class PassageIndex:
         data = _plain(block.data, block.white)
         grams = _grams(data)
         at = np.flatnonzero(self.table[(grams >> np.uint64(44)).astype(np.int64)])
-        low = np.searchsorted(self.hashes, grams[at])
-        counts = np.searchsorted(self.hashes, grams[at], side="right") - low
-        at, low, counts = at[counts > 0], low[counts > 0], counts[counts > 0]
+        held = np.minimum(np.searchsorted(self.hashes, grams[at]), len(self.hashes) - 1)
+        same = self.hashes[held] == grams[at]
+        at, low, counts = at[same], self.first[held[same]], np.diff(self.first)[held[same]]
         hits = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         passage = self.passage[hits].astype(np.int64)
-        diagonal = np.repeat(at, counts) - self.place[hits] + int(self.sizes.max())
-        bands = len(data) // self.half + int(self.sizes.max()) // self.half + 4
-        lower = passage * bands + diagonal // self.half
-        # A band covers two half-widths: each hit counts for its own and for the one before.
-        keys, n = np.unique(np.concatenate([lower, lower - 1]), return_counts=True)
-        enough = n >= self.least[keys // bands]
-        passage, start = keys[enough] // bands, (keys[enough] % bands) * self.half - int(self.sizes.max())
+        before = 2 * int(self.sizes.max())  # no diagonal starts earlier than this before the data
+        diagonal = np.repeat(at, counts) - self.place[hits] + before
+        shift = (len(data) + before).bit_length()
+        half_bands = np.sort(passage << shift | diagonal // self.half[passage])
+        first, n = repeated(half_bands)
+        # A band is two neighbours; to hold enough hits, one of them has half as many.
+        keys = half_bands[first]
+        keys = keys[2 * n >= self.least[keys >> shift]]
+        keys = distinct(np.concatenate([keys, keys - 1]))
+        n = np.searchsorted(half_bands, keys + 2) - np.searchsorted(half_bands, keys)
+        keys = keys[n >= self.least[keys >> shift]]
+        keys = keys[np.argsort(self.sizes[keys >> shift], kind="stable")]  # alike ones are aligned together
+        passage = keys >> shift
+        start = (keys & ((1 << shift) - 1)) * self.half[passage] - before
         if not len(passage):
             return []
-        middle = np.clip(start + self.half + self.sizes[passage] // 2, 0, len(data) - 1)
+        middle = np.clip(start + self.half[passage] + self.sizes[passage] // 2, 0, len(data) - 1)
         texts = np.searchsorted(block.bounds, middle, side="right") - 1
         # A band at a text's edge can have its middle in the neighbour.
-        tries = np.unique(np.stack([np.tile(passage, 3), np.tile(start, 3), np.concatenate([texts - 1, texts, texts + 1])]), axis=1)
+        tries = np.stack([np.repeat(passage, 3), np.repeat(start, 3), (texts[:, None] + np.arange(-1, 2)).ravel()])
         tries = tries[:, (tries[2] >= 0) & (tries[2] < block.n)]
         first, end = block.bounds[tries[2]], block.bounds[tries[2] + 1] - 1
-        near = (tries[1] + 2 * self.half + self.sizes[tries[0]] > first) & (tries[1] < end)
+        near = (tries[1] + 2 * self.half[tries[0]] + self.sizes[tries[0]] > first) & (tries[1] < end)
         tries, first, end = tries[:, near], first[near], end[near]
         found = []
         for i in range(0, tries.shape[1], 2048):
@@ -154,7 +162,7 @@ class PassageIndex:
         letters = np.zeros((len(passage), int(size.max())), np.uint8)
         for row, p in enumerate(passage.tolist()):
             letters[row, : size[row]] = self.passages[p]
-        column = np.arange(2 * self.half, dtype=np.int16)
+        column = np.arange(2 * int(self.half[passage].max()), dtype=np.int16)
         place = start[:, None] + column
         cost = np.zeros(place.shape, np.int16)  # a stretch may begin on any diagonal
         best = np.full(len(passage), _NEVER)
