@@ -17,10 +17,10 @@ that no tree, and no task, has to hold more than a bounded number of sets:
    member to be joined with those of the other blocks.
 4. What is still apart in such a group is compared in places: the whole group
    is one, or each band key with the nodes that hold it, whichever copies fewer
-   texts.  Nodes outside a place's main component are cut into half blocks,
-   and so is the main component; every two half blocks of which one is outside
-   are joined as a unit of their own.  Whichever pair is similar and not yet
-   connected has then met.
+   texts.  Nodes outside a place's main component are cut into half blocks of
+   sets of about one size, and so is the main component; every two half blocks
+   of which one is outside, and whose sizes allow a link, are joined as a unit
+   of their own.  Whichever pair is similar and not yet connected has then met.
 """
 
 from __future__ import annotations
@@ -124,17 +124,20 @@ def _tied(nodes: DataFrame) -> DataFrame:
     return connected_components(ties.select("node"), ties, "node", "pivot")
 
 
-def _units_apart(members: DataFrame, nodes: DataFrame, block_sets: int) -> DataFrame:
-    """Units in which all nodes meet that share a band and are not yet connected.
+def _units_apart(members: DataFrame, nodes: DataFrame, block_sets: int, percent: int) -> DataFrame:
+    """Units in which all nodes meet that share a band, may be similar by their
+    sizes and are not yet connected.
 
     ``members`` has ``node``, ``component`` and ``known`` (the label of what is
     connected).  A unit, named by ``component`` and ``block``, has about
     ``block_sets`` nodes at most, however large the group is.
     """
     half = max(1, block_sets // 2)
+    # Similar sets are in the same size class or in neighbouring ones.
+    size_class = F.floor(F.log("size") / (max(math.log(100 / percent), 0.01) + 1e-9)).alias("class")
     group = F.struct(F.lit(True).alias("whole"), F.col("component").alias("key"))
     bands = F.transform("bands", lambda b: F.struct(F.lit(False).alias("whole"), b.alias("key")))
-    held = members.join(nodes.select("node", "bands"), "node").select("component", "node", "known", F.explode(F.array_append(bands, group)).alias("place"))
+    held = members.join(nodes.select("node", "bands", size_class), "node").select("component", "node", "known", "class", F.explode(F.array_append(bands, group)).alias("place"))
     labels = held.groupBy("component", "place", "known").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
     places = (
         labels.groupBy("component", "place")
@@ -149,16 +152,23 @@ def _units_apart(members: DataFrame, nodes: DataFrame, block_sets: int) -> DataF
     )
     copies = lambda whole: F.coalesce(F.sum(F.when(F.col("whole") == whole, F.col("copies"))), F.lit(0))
     better = places.groupBy("component").agg((copies(True) <= copies(False)).alias("whole"))
-    chosen = places.join(better, ["component", "whole"]).select("component", "place", "main", "outs", "ins")
-    met = held.join(chosen, ["component", "place"])
-    # Half blocks are numbered from 0, those outside the main component first.
-    mine = F.when(F.col("known") == F.col("main"), F.col("outs") + F.pmod(F.xxhash64("node", F.lit(2)), "ins")).otherwise(F.pmod(F.xxhash64("node", F.lit(2)), "outs"))
-    last = F.when(F.col("mine") < F.col("outs"), F.col("outs") + F.col("ins")).otherwise(F.col("outs")) - 1
-    met = met.withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).where("mine != other")
+    chosen = places.join(better, ["component", "whole"]).select("component", "place", "main")
+    met = held.join(chosen, ["component", "place"]).withColumn("out", F.col("known") != F.col("main")).drop("main").checkpoint()
+    # What a place holds: for each size class, inside and outside the main component, its half blocks.
+    dealt = met.groupBy("component", "place", "out", "class").agg(F.ceil(F.count(F.lit(1)) / half).alias("blocks"))
+    dealt = dealt.groupBy("component", "place").agg(F.collect_list(F.struct("out", "class", "blocks")).alias("dealt"))
+    met = met.join(dealt, ["component", "place"])
+    named = lambda out, size, block: (size * 2 + out.cast("bigint")) * 2**32 + block
+    own = F.filter("dealt", lambda d: (d["out"] == F.col("out")) & (d["class"] == F.col("class")))[0]["blocks"]
+    near = F.filter("dealt", lambda d: (F.abs(d["class"] - F.col("class")) <= 1) & (d["out"] | F.col("out")))
+    others = F.flatten(F.transform(near, lambda d: F.transform(F.sequence(F.lit(0).cast("bigint"), d["blocks"] - 1), lambda k: named(d["out"], d["class"], k))))
+    met = met.withColumn("mine", named(F.col("out"), F.col("class"), F.pmod(F.xxhash64("node", F.lit(2)), own))).withColumn("others", others)
+    # A half block meets itself in every unit; it is a unit alone only where no other is near.
+    met = met.withColumn("other", F.explode(F.when(F.size("others") > 1, F.array_remove("others", F.col("mine"))).otherwise(F.col("others"))))
     return met.select("component", "node", "known", F.xxhash64("place", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"))
 
 
-def _connect_blocks(join, members: DataFrame, nodes: DataFrame, block_sets: int) -> DataFrame:
+def _connect_blocks(join, members: DataFrame, nodes: DataFrame, block_sets: int, percent: int) -> DataFrame:
     """Join groups that are cut into several blocks; ``members`` has ``node``,
     ``component``, ``block`` and ``root`` (connected within the block)."""
     edges = members.select("node", "root")
@@ -174,7 +184,7 @@ def _connect_blocks(join, members: DataFrame, nodes: DataFrame, block_sets: int)
         upper = leads.join(found.select("node", "root"), "node").groupBy("component", "block", "root").agg(F.count(F.lit(1)).alias("n"))
         leads = upper.groupBy("component", "block").agg(F.max_by("root", F.struct("n", "root")).alias("node")).select("component", "node").checkpoint()
     merged = connected_components(members.select("node"), edges, "node", "root").withColumnRenamed("component", "known")
-    apart = _units_apart(members.select("node", "component").join(merged, "node").checkpoint(), nodes, block_sets)
+    apart = _units_apart(members.select("node", "component").join(merged, "node").checkpoint(), nodes, block_sets, percent)
     again = join(apart.checkpoint())
     final = merged.select("node", F.col("known").alias("root")).unionByName(again.select("node", "root"))
     return connected_components(members.select("node"), final, "node", "root").withColumnRenamed("component", "root")
@@ -216,7 +226,7 @@ def near_duplicate_components(
     roots = join(members).select("node", "root").checkpoint()
     large = members.where("blocks > 1")
     if not large.isEmpty():
-        merged = _connect_blocks(join, large.drop("known").join(roots, "node"), nodes, block_sets)
+        merged = _connect_blocks(join, large.drop("known").join(roots, "node"), nodes, block_sets, percent)
         roots = roots.join(merged.select("node"), "node", "left_anti").unionByName(merged.select("node", "root"))
     rooted = sketch.drop("bands", "row").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))

@@ -87,6 +87,19 @@ def test_documents_of_shared_clauses_keep_every_link_in_bounded_units(spark, mon
     assert units and max(units) <= 1.6 * 60
 
 
+def test_only_half_blocks_of_similar_sizes_meet(spark):
+    sizes = [1, 4, 5, *range(8, 400, 3)]
+    nodes = spark.createDataFrame([(i, [7], s) for i, s in enumerate(sizes)], "node long, bands array<long>, size long")
+    members = nodes.selectExpr("node", "0L as component", "if(node % 5 = 0, 0, node) as known")
+    units = {}
+    for x in jaccard_join._units_apart(members, nodes, 16, 80).collect():
+        units.setdefault(x.block, set()).add(x.node)
+    met = {(a, b) for u in units.values() for a in u for b in u if a < b}
+    apart = [(a, b) for b in range(len(sizes)) for a in range(b) if a % 5 or b % 5]
+    assert all(p in met for p in apart if 100 * sizes[p[0]] >= 80 * sizes[p[1]])
+    assert len(met) < 0.6 * len(apart)
+
+
 def test_nodes_with_one_common_band_are_tied(spark):
     # Nodes 2 and 3 share two bands, and in each the least node is another one.
     nodes = spark.createDataFrame([(0, [10, 90]), (1, [91, 20]), (2, [10, 20]), (3, [10, 20])], "node long, bands array<long>")
