@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 
+from cadastro.operators import cores
 from cadastro.operators.cores import core_numbers
 from cadastro.plans.hazards import TRAITS, closure_hazard_model, proportional_hazards
 from cadastro.plans.matching import company_name_key, paper_company_matches
@@ -40,6 +41,16 @@ def test_cores_equal_plain_peeling(spark):
     assert [r["ligacoes"] for r in got if r["node"] == "hub"] == [3001]
 
 
+def test_core_rounds_carry_only_numbers_of_nodes_with_several_links(spark, monkeypatch):
+    joined, join = [], cores.join_splitting_hot_keys
+    monkeypatch.setattr(cores, "join_splitting_hot_keys", lambda big, *a, **k: joined.append(big) or join(big, *a, **k))
+    links = [("x", "y"), ("y", "z"), ("z", "x"), *[("x", f"only-{i}") for i in range(50)], ("p", "q")]
+    got = {r["node"]: (r["ligacoes"], r["nucleo"]) for r in core_numbers(spark.createDataFrame(links, "a string, b string")).collect()}
+    assert got == {"x": (52, 2), "y": (2, 2), "z": (2, 2), "p": (1, 1), "q": (1, 1)} | {f"only-{i}": (1, 1) for i in range(50)}
+    rounds = [big for big in joined if dict(big.dtypes) == {"a": "bigint", "b": "bigint"}]
+    assert len(rounds) >= 3 and {big.count() for big in rounds} == {6}
+
+
 def test_network_of_partners(spark, data_root):
     base = f"{data_root}/odd"
     links = set()
