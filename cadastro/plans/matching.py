@@ -1,14 +1,14 @@
 """Entity resolution for partners and near-duplicate company names.
 
 Both compare distinct names, so a name with a million rows is one name.
-Partner names are linked through the keys they share: a key is a hub of the
-graph, and no pairs are made.  Company names are paired only when they share a
+Partner names that share a form are linked with the first name that has it, and
+no other pairs are made.  Company names are paired only when they share a
 string one letter shorter, which few names can.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastro.functions.text import fold_accents_upper
@@ -38,22 +38,20 @@ def deletion_variants(key) -> Column:
     return F.when(F.length(k) > 0, F.array_distinct(F.concat(F.array(k), deleted))).otherwise(F.array(k))
 
 
-def _linked_groups(keys: DataFrame) -> DataFrame:
-    """Groups of ids that share keys, directly or through others.
+def _linked_groups(names: DataFrame) -> DataFrame:
+    """Groups of names that share a form under one tax number, directly or through others.
 
-    ``keys`` has ``id`` and ``chave``, both text.  Returns ``id`` and
-    ``grupo`` (the smallest id of the group) for ids that share a key.
+    ``names`` has distinct ``id`` with ``documento`` and ``palavras``.  Returns
+    ``id`` and ``grupo`` (the smallest id of the group) for names that share a
+    form.  Names are numbered first, as each has dozens of forms.
     """
-    keys = keys.checkpoint()
-    shared = keys.groupBy("chave").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
-    # Ids sort before keys, so the least node of a component is an id.
-    edges = keys.join(shared, "chave", "left_semi").select(
-        F.concat(F.lit("0"), "id").alias("src"), F.concat(F.lit("1"), "chave").alias("dst")
-    )
-    labels = connected_components(edges.select(F.col("src").alias("node")), edges)
-    return labels.where(F.col("node").startswith("0")).select(
-        F.expr("substring(node, 2)").alias("id"), F.expr("substring(component, 2)").alias("grupo")
-    )
+    numbered = names.select("id", "documento", "palavras").withColumn("numero", F.monotonically_increasing_id()).checkpoint()
+    forms = numbered.select("numero", "documento", F.explode(F.transform(name_forms(), lambda t: F.xxhash64(t))).alias("forma"))
+    least = F.min("numero").over(Window.partitionBy("documento", "forma"))
+    edges = forms.select("numero", least.alias("menor")).where("numero <> menor").distinct().checkpoint()
+    labels = connected_components(edges.select(F.col("numero").alias("node")), edges, "numero", "menor")
+    members = numbered.select("id", F.col("numero").alias("node")).join(labels, "node").select("id", "component").checkpoint()
+    return members.join(members.groupBy("component").agg(F.min("id").alias("grupo")), "component").select("id", "grupo")
 
 
 def name_forms() -> Column:
@@ -73,11 +71,6 @@ def name_forms() -> Column:
     return F.array_distinct(F.array_compact(F.concat(F.array(joined, outer), typos)))
 
 
-def _person_keys() -> Column:
-    """Keys of a name within its tax number; names sharing one are one person."""
-    return F.transform(name_forms(), lambda t: F.concat_ws("|", "documento", F.xxhash64(t).cast("string")))
-
-
 def _with_initials(names: DataFrame) -> DataFrame:
     """Give groups that only know an initial ("L. DIAS") to the one person with
     that number, initial and last name; with two such persons they stay apart."""
@@ -112,26 +105,27 @@ def partner_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
         .where((F.col("identificador_de_socio") == "2") & F.col("nome_do_socio_ou_razao_social").isNotNull())
         .select(*columns)
         .distinct()
-        .withColumn("palavras", name_tokens("nome_do_socio_ou_razao_social"))
-        .withColumn("id", F.concat(F.col("cnpj_ou_cpf_do_socio"), F.lit("|"), F.array_join("palavras", " ")))
+        .withColumn("id", F.concat("cnpj_ou_cpf_do_socio", F.lit("|"), F.array_join(name_tokens("nome_do_socio_ou_razao_social"), " ")))
         .checkpoint()
     )
     # The links are found between distinct names, however many rows each has.
     names = (
         rows.where("id is not null")
-        .groupBy("id", F.col("cnpj_ou_cpf_do_socio").alias("documento"), "palavras")
+        .groupBy("id", F.col("cnpj_ou_cpf_do_socio").alias("documento"))
         .agg(F.count(F.lit(1)).alias("linhas"))
+        .withColumn("palavras", F.filter(F.split(F.expr("substring(id, length(documento) + 2)"), " "), lambda w: w != ""))
+        .checkpoint()
     )
-    groups = _linked_groups(names.select("id", F.explode(_person_keys()).alias("chave")))
+    groups = _linked_groups(names)
     grouped = names.join(groups, "id", "left").withColumn("grupo", F.coalesce("grupo", "id"))
     persons = _with_initials(grouped.checkpoint()).checkpoint()
     sizes = persons.groupBy("grupo").agg(F.sum("linhas").alias("linhas_da_pessoa"))
-    persons = persons.join(sizes, "grupo").select("id", F.sha2("grupo", 256).alias("pessoa_id"), "linhas_da_pessoa")
+    persons = persons.join(sizes, "grupo").select("id", "grupo", "linhas_da_pessoa")
     numbered = join_splitting_hot_keys(rows.where("id is not null"), persons, "id")
     alone = rows.where("id is null").select(
         *columns, F.sha2(F.concat_ws("\u0001", *columns[:2]), 256).alias("pessoa_id"), F.lit(1).cast("long").alias("linhas_da_pessoa")
     )
-    return numbered.select(*columns, "pessoa_id", "linhas_da_pessoa").unionByName(alone)
+    return numbered.select(*columns, F.sha2("grupo", 256).alias("pessoa_id"), "linhas_da_pessoa").unionByName(alone)
 
 
 def company_name_key(c) -> Column:
