@@ -90,13 +90,17 @@ def partner_card_matches(spark: SparkSession, base_dir: str) -> DataFrame:
         .checkpoint()
     )
 
-    words = lambda forms: F.explode(F.array_distinct(F.transform(F.concat(forms, F.filter("palavras", lambda w: F.length(w) > 1)), lambda f: F.xxhash64(f)))).alias("forma")
-    known = names.withColumn("nome_palavras", F.col("palavras"))
+    # Each name has dozens of forms, so only numbers and hashes are dealt out by form.
+    known = names.withColumn("nome_palavras", F.col("palavras")).withColumn("numero", F.monotonically_increasing_id()).checkpoint()
+    sought = cards.where("documento is not null").distinct().withColumn("ficha", F.monotonically_increasing_id()).checkpoint()
+    words = lambda forms: F.array_distinct(F.transform(F.concat(forms, F.filter("palavras", lambda w: F.length(w) > 1)), lambda f: F.xxhash64("documento", f)))
     met = (
-        cards.select("id_ficha", "documento", "palavras", F.col("nome").alias("nome_ficha"), words(fitting_forms(card=True)))
-        .join(known.select("documento", "pessoa_id", "nome", "nome_palavras", words(fitting_forms(card=False))), ["documento", "forma"])
-        .drop("forma")
+        sought.select("ficha", F.explode(words(fitting_forms(card=True))).alias("forma"))
+        .join(known.select("numero", F.explode(words(fitting_forms(card=False))).alias("forma")), "forma")
+        .select("ficha", "numero")
         .distinct()
+        .join(sought.select("ficha", "id_ficha", "documento", "palavras", F.col("nome").alias("nome_ficha")), "ficha")
+        .join(known.select("numero", "documento", "pessoa_id", "nome", "nome_palavras"), ["numero", "documento"])
     )
     pairs = met.select("id_ficha", "pessoa_id", (F.col("nome") == F.col("nome_ficha")).alias("identico"), *_compared()).checkpoint()
     weights, share = learn_weights(pairs, _paired_by_chance(cards.where(F.size("palavras") > 0), known), FEATURES)

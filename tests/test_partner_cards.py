@@ -3,6 +3,7 @@
 import random
 
 from cadastro.operators.linkage import learn_weights
+from cadastro.plans import matching
 from cadastro.plans.cards import partner_card_matches
 
 FIRST = ["LORENA", "PEDRO", "MARCOS", "HELENA", "OTAVIO", "SABRINA", "THIAGO", "WAGNER", "JULIANA", "FERNANDA"]
@@ -37,3 +38,18 @@ def test_weights_tell_chance_from_identity(spark):
     weights, share = learn_weights(frame(candidates), frame(strangers), ["x", "y"])
     assert abs(share - 0.5) < 0.1 and abs(weights["x"]["same"] - 2.25) < 0.3 and weights["y"]["other"] < -0.7
     assert learn_weights(frame([]), frame([]), ["x", "y"])[0] == {"x": {}, "y": {}}
+
+
+def test_forms_of_names_travel_as_numbers(spark, registry, monkeypatch):
+    # Made-up people; each name has dozens of forms, so texts beside them would be copied as often.
+    people = ["LORENA DIAS", "LORENNA DIAS", "PAULO MENDES"]
+    partners = [{"cnpj_basico": f"{i}", "identificador_de_socio": "2", "nome_do_socio_ou_razao_social": n, "cnpj_ou_cpf_do_socio": "***111222**"} for i, n in enumerate(people)]
+    base = registry(socios=partners, fichas_de_socios=[{"id_ficha": 1, "cnpj_basico": "0", "nome_do_socio": "PAULO MENDES", "cpf_do_socio": "***111222**"}])
+    linked, dealt = [], []
+    components, join = matching.connected_components, type(spark.range(1)).join
+    monkeypatch.setattr(matching, "connected_components", lambda nodes, edges, *ends: linked.append(edges) or components(nodes, edges, *ends))
+    monkeypatch.setattr(type(spark.range(1)), "join", lambda a, b, on=None, how=None: dealt.extend([a, b] if "forma" in a.columns and "numero" in b.columns else []) or join(a, b, on, how))
+    got = partner_card_matches(spark, base).collect()
+    assert [(r["id_ficha"], r["pessoa"]) for r in got] == [(1, "PAULO MENDES")]
+    assert linked and {t for e in linked for _, t in e.dtypes} == {"bigint"}
+    assert dealt and {t for d in dealt for _, t in d.dtypes} == {"bigint"}
