@@ -95,7 +95,7 @@ def run_registry_batch(spark: SparkSession, inputs: dict[str, str], out_dir: str
     reports = registry_reports(spark, typed["empresas"], typed["estabelecimentos"], typed["socios"])
     with proleptic_parquet_dates(spark):
         run_concurrently({name: partial(report.write.mode("overwrite").parquet, f"{out}/relatorios/{name}") for name, report in reports.items()})
-    counts = [count_layouts(spark, loaded[kind][1], TYPED_SCHEMAS[kind], kind) for kind in kinds]
+    counts = list(run_concurrently({kind: partial(count_layouts, spark, loaded[kind][1], TYPED_SCHEMAS[kind], kind) for kind in kinds}).values())
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

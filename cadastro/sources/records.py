@@ -19,10 +19,10 @@ _PART = ["_file", "_start"]
 
 
 def export_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """``value``: one record of headerless export files per row, without its last line feed.
+    """``value``: one record of export files per row, without its last line feed.
 
     A record is a line, or several if line feeds lie inside quotes.  Empty lines
-    are left out.  A quote that never closes takes the rest of its file.
+    are left out, headers are records too.  A quote that never closes takes the rest of its file.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
         "value",

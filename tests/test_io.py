@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cadastro.plans import exports, pipelines
 from cadastro.schemas import EMPRESAS_COLUMNS, EMPRESAS_TYPED, raw_schema
 from cadastro.sources import dialect, tables
-from cadastro.sources.layouts import read_parquet, write_parquet
+from cadastro.sources.layouts import count_layouts, read_parquet, write_parquet
 
 # Made-up company rows with every awkward text the export can hold.
 ODD_COMPANIES = [
@@ -83,6 +83,21 @@ def test_etl_from_export_files(spark, data_root):
     assert typed2.count() == raw.count()
 
 
+def test_large_csv_file_is_counted_by_many_tasks(spark):
+    df = spark.createDataFrame(ODD_COMPANIES * 50, EMPRESAS_TYPED)
+    path = tempfile.mkdtemp(prefix="cadastro-count-") + "/csv_single"
+    dialect.write_csv(df.coalesce(1), path, header=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        counted = count_layouts(spark, {"csv_single": path}, EMPRESAS_TYPED, "empresas")
+        assert counted.first()["linhas"] == df.count()
+        # The CSV reader takes a whole file in one task if fields may hold line breaks.
+        assert "FileScan csv" not in counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_raw_schema_reads_headerless_lines(spark):
     path = tempfile.mkdtemp(prefix="cadastro-lines-") + "/f.csv"
     with open(path, "w", encoding="utf-8") as fh:
